@@ -1,0 +1,197 @@
+"""Merging a new delivery into the monthly sales and customer orders tables.
+
+Each merge reads only the partitions its delivery touches, recomputes them exactly, and
+commits them atomically (see :mod:`invoice_marts.plans.store`). A delivery is identified
+by an id; merging an id that is already committed does nothing, so a merge rerun after a
+stop never counts a delivery twice.
+
+Monthly sales keep, per month, the distinct keys behind their exact distinct counts
+(sale invoices, cancelled invoices, buying customers) next to the published row, so a
+merge can add a delivery's keys without rereading earlier deliveries. Customer orders are
+partitioned by a hash bucket of the customer; a merge renumbers the orders of the buckets
+holding the delivery's customers and keeps every other bucket as it is.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from invoice_marts.contract import MONEY
+from invoice_marts.functions import abs_amount, is_cancellation, is_sale, month_start
+from invoice_marts.operators.deliveries import merge_order_rollups
+from invoice_marts.operators.orders import ORDER_COLUMNS, number_orders, order_rollup
+from invoice_marts.plans.store import PartitionedStore
+
+MONTHLY_COLUMNS = (
+    "transaction_month",
+    "gross_sales",
+    "cancellation_value",
+    "net_recorded_value",
+    "completed_orders",
+    "cancellation_documents",
+    "known_customers",
+)
+
+MONTHLY_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_month", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("gross_sales", MONEY),
+        T.StructField("cancellation_value", MONEY),
+        T.StructField("net_recorded_value", MONEY),
+        T.StructField("completed_orders", T.LongType()),
+        T.StructField("cancellation_documents", T.LongType()),
+        T.StructField("known_customers", T.LongType()),
+    ]
+)
+
+_ROW = "row"
+_KEY_KINDS = {"order": "completed_orders", "cancel": "cancellation_documents",
+              "customer": "known_customers"}
+
+ORDER_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("invoice", T.StringType()),
+        T.StructField("order_timestamp", T.TimestampNTZType()),
+        T.StructField("order_month", T.DateType()),
+        T.StructField("order_value", MONEY),
+        T.StructField("customer_order_number", T.LongType()),
+        T.StructField("customer_order_type", T.StringType()),
+        T.StructField("customer_bucket", T.IntegerType()),
+    ]
+)
+
+# Hash buckets of the customer orders table: the unit a merge rewrites.
+DEFAULT_CUSTOMER_BUCKETS = 64
+
+
+def _touched(df: DataFrame, col: str) -> list[str]:
+    """Distinct partition keys of a delivery (months or buckets: a bounded set)."""
+    return sorted(r[0] for r in df.select(F.col(col).cast("string")).distinct().collect())
+
+
+class MonthlySalesTable:
+    """The monthly sales report kept current by merging deliveries."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = PartitionedStore(spark, root, MONTHLY_STATE_SCHEMA, "transaction_month")
+
+    def table(self) -> DataFrame:
+        return (
+            self.store.read()
+            .where(F.col("kind") == _ROW)
+            .select(*MONTHLY_COLUMNS)
+            .orderBy("transaction_month")
+        )
+
+    def merge(self, delivery: DataFrame, delivery_id: str) -> bool:
+        """Merge one delivery of curated lines; False when it was already merged."""
+        snap = self.store.snapshot()
+        if delivery_id in snap.deliveries:
+            return False
+        lines = delivery.withColumn("transaction_month", month_start())
+        touched = _touched(lines, "transaction_month")
+        if not touched:
+            self.store.commit(delivery_id, self.store.spark.createDataFrame(
+                [], MONTHLY_STATE_SCHEMA), [], snap)
+            return True
+
+        month = F.col("transaction_month")
+        new_keys = (
+            lines.select(
+                month,
+                F.explode(
+                    F.array(
+                        F.when(is_sale(), F.struct(F.lit("order").alias("kind"),
+                                                   F.col("invoice").alias("key"))),
+                        F.when(is_cancellation(), F.struct(F.lit("cancel").alias("kind"),
+                                                           F.col("invoice").alias("key"))),
+                        F.when(is_sale() & F.col("customer_id").isNotNull(),
+                               F.struct(F.lit("customer").alias("kind"),
+                                        F.col("customer_id").alias("key"))),
+                    )
+                ).alias("k"),
+            )
+            .where(F.col("k").isNotNull())
+            .select(month, "k.kind", "k.key")
+        )
+        old = self.store.read(touched, snap)
+        keys = (
+            old.where(F.col("kind") != _ROW)
+            .select("transaction_month", "kind", "key")
+            .unionByName(new_keys)
+            .distinct()
+        )
+        counts = keys.groupBy("transaction_month").agg(
+            *[
+                F.count_if(F.col("kind") == kind).cast("long").alias(name)
+                for kind, name in _KEY_KINDS.items()
+            ]
+        )
+        money_cols = ("gross_sales", "cancellation_value", "net_recorded_value")
+        delivery_sums = lines.groupBy("transaction_month").agg(
+            F.sum(F.when(is_sale(), F.col("line_amount"))).alias("gross_sales"),
+            F.sum(F.when(is_cancellation(), abs_amount())).alias("cancellation_value"),
+            F.sum("line_amount").alias("net_recorded_value"),
+        )
+        sums = (
+            old.where(F.col("kind") == _ROW)
+            .select("transaction_month", *money_cols)
+            .unionByName(delivery_sums)
+            .groupBy("transaction_month")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in money_cols])
+        )
+        rows = sums.join(counts, on="transaction_month", how="left").select(
+            "transaction_month",
+            F.lit(_ROW).alias("kind"),
+            F.lit(None).cast("string").alias("key"),
+            *money_cols,
+            *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in _KEY_KINDS.values()],
+        )
+        state_keys = keys.select(
+            "transaction_month", "kind", "key",
+            *[F.lit(None).cast(MONEY).alias(c) for c in money_cols],
+            *[F.lit(None).cast("long").alias(n) for n in _KEY_KINDS.values()],
+        )
+        self.store.commit(delivery_id, rows.unionByName(state_keys), touched, snap)
+        return True
+
+
+class CustomerOrdersTable:
+    """The customer orders model kept current by merging deliveries."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_CUSTOMER_BUCKETS):
+        self.store = PartitionedStore(spark, root, ORDER_SCHEMA, "customer_bucket")
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
+
+    def table(self) -> DataFrame:
+        return self.store.read().select(*ORDER_COLUMNS)
+
+    def merge(self, delivery: DataFrame, delivery_id: str) -> bool:
+        """Merge one delivery; renumber only the buckets holding its customers."""
+        snap = self.store.snapshot()
+        if delivery_id in snap.deliveries:
+            return False
+        late = order_rollup(delivery).withColumn("customer_bucket", self._bucket())
+        touched = _touched(late, "customer_bucket")
+        if not touched:
+            self.store.commit(delivery_id, self.store.spark.createDataFrame([], ORDER_SCHEMA),
+                              [], snap)
+            return True
+        old = self.store.read(touched, snap).select(
+            "customer_id", "invoice", "order_timestamp", "order_value"
+        )
+        merged = merge_order_rollups(
+            old.withColumn("order_month", month_start("order_timestamp")),
+            late.drop("customer_bucket"),
+        )
+        numbered = number_orders(merged).withColumn("customer_bucket", self._bucket())
+        self.store.commit(delivery_id, numbered, touched, snap)
+        return True

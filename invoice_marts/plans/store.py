@@ -1,0 +1,164 @@
+"""A versioned table whose partitions are replaced atomically, one delivery at a time.
+
+Layout under the table root::
+
+    data/attempt=<id>/store_part=<key>/part-*.parquet  partition files, never overwritten
+    _commits/v<n>-<id>/part-*.parquet                one commit record per version
+
+A commit record lists, for every partition key, the folder that holds its current rows,
+plus the delivery that produced the version. Readers take the highest version whose record
+is complete (its row count equals the count it declares). A merge writes only the
+partitions its delivery touches, then writes the commit record last; until then readers
+keep seeing the previous version. A merge that stops midway leaves only unreferenced
+folders, and rerunning a delivery that is already committed does nothing.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PART = "store_part"
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("delivery_id", T.StringType(), False),
+        T.StructField("part_key", T.StringType(), False),
+        T.StructField("part_path", T.StringType(), False),
+        T.StructField("part_count", T.LongType(), False),
+        T.StructField("committed_at", T.TimestampNTZType(), False),
+    ]
+)
+
+# Bound on the number of partitions of one table, so commit records stay small enough to
+# read on the driver.
+MAX_PARTITIONS = 100_000
+
+
+@dataclass
+class Snapshot:
+    version: int
+    parts: dict[str, str]
+    deliveries: set[str]
+
+
+class PartitionedStore:
+    """A table of ``schema`` partitioned by the text of ``key_col``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key_col = key_col
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return (
+                self.spark.read.schema(COMMIT_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(f"{self.root}/_commits")
+            )
+        except Exception:
+            return None
+
+    def snapshot(self) -> Snapshot:
+        """The latest complete version (version 0 and no partitions for a new table)."""
+        commits = self._commits()
+        if commits is None:
+            return Snapshot(0, {}, set())
+        complete = (
+            commits.groupBy("version")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("part_count").alias("declared"))
+            .where(F.col("n") == F.col("declared"))
+        )
+        latest = complete.agg(F.max("version")).collect()[0][0]
+        if latest is None:
+            return Snapshot(0, {}, set())
+        rows = commits.where(F.col("version") == latest).limit(MAX_PARTITIONS + 1).collect()
+        deliveries = {
+            r[0]
+            for r in commits.join(complete.select("version"), on="version", how="left_semi")
+            .where(F.col("version") <= latest)
+            .select("delivery_id")
+            .distinct()
+            .collect()
+        }
+        parts = {r["part_key"]: r["part_path"] for r in rows if r["part_path"]}
+        return Snapshot(int(latest), parts, deliveries)
+
+    def read(self, keys: list[str] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
+        """Rows of the given partition keys (all when None) at a snapshot."""
+        snap = snapshot or self.snapshot()
+        wanted = snap.parts if keys is None else {k: snap.parts[k] for k in keys if k in snap.parts}
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*sorted(set(wanted.values())))
+
+    def commit(
+        self,
+        delivery_id: str,
+        new_rows: DataFrame,
+        touched: list[str],
+        snapshot: Snapshot | None = None,
+    ) -> Snapshot:
+        """Replace the ``touched`` partitions by ``new_rows`` and commit a new version.
+
+        ``new_rows`` must hold every row of the touched partitions after the merge. A
+        touched key without rows drops its partition.
+        """
+        snap = snapshot or self.snapshot()
+        attempt = uuid.uuid4().hex
+        data_dir = f"{self.root}/data/attempt={attempt}"
+        (
+            new_rows.select(*self.schema.fieldNames())
+            .withColumn(_PART, F.col(self.key_col).cast("string"))
+            .write.mode("errorifexists")
+            .partitionBy(_PART)
+            .parquet(data_dir)
+        )
+        written = _partition_folders(self.spark, data_dir)
+        parts = dict(snap.parts)
+        for key in touched:
+            if key in written:
+                parts[key] = written[key]
+            else:
+                parts.pop(key, None)
+        if len(parts) > MAX_PARTITIONS:
+            raise ValueError(f"more than {MAX_PARTITIONS} partitions in {self.root}")
+        version = snap.version + 1
+        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+        records = [
+            (version, delivery_id, key, path, len(parts) or 1, now) for key, path in parts.items()
+        ] or [(version, delivery_id, "", "", 1, now)]
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.root}/_commits/v{version:012d}-{attempt}")
+        return Snapshot(version, parts, snap.deliveries | {delivery_id})
+
+
+def _partition_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """``{key: folder}`` of the partition folders just written under ``data_dir``.
+
+    Listed through the Hadoop file system of the session, so it works on any storage Spark
+    writes to; values are unescaped as Spark escapes partition folder names.
+    """
+    from urllib.parse import unquote
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    found = {}
+    prefix = f"{_PART}="
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            found[unquote(name[len(prefix):])] = status.getPath().toString()
+    return found
