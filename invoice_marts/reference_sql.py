@@ -15,6 +15,7 @@ _PACKAGES = (
     "invoice_marts.operators",
     "invoice_marts.sources",
     "invoice_marts.plans",
+    "invoice_marts.streaming",
 )
 
 
