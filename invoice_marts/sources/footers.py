@@ -164,8 +164,8 @@ def difference_array(
     width = max((p for p, _, _, _ in fields), default=0)
 
     def compare(i: Column) -> Column:
-        f = F.element_at(F.col("footer_fields"), i.cast("int"))
-        c = F.element_at(contract, i)
+        f = F.try_element_at(F.col("footer_fields"), i.cast("int"))
+        c = F.try_element_at(contract, i)
         name_differs = ~f["name"].eqNullSafe(c["name"])
         type_differs = ~f["arrow_type"].eqNullSafe(c["arrow_type"])
         null_differs = ~f["nullable"].eqNullSafe(c["nullable"])
