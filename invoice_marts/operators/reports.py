@@ -8,7 +8,7 @@ reconciliation rules check the arithmetic, not a second copy of the rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_marts.contract import MISSING_DESCRIPTION
@@ -30,20 +30,74 @@ from invoice_marts.functions import (
 )
 
 
+def invoice_grain(lines: DataFrame, *keys: str | Column) -> DataFrame:
+    """Lines reduced to one row per ``(keys, invoice, customer_id)`` with class totals.
+
+    Every report measure is a sum, a minimum or maximum, or an exact distinct count of
+    invoices or customers over sale or cancellation lines. All of these can be taken from
+    this grain: sums add up, and an invoice or customer is counted when its grain row has a
+    line of the class. The grain is a plain hash aggregation, partially combined on every
+    task, so the distinct counts that follow run over roughly one row per document instead
+    of one per line (and without expanding every line once per distinct count).
+    """
+    sale, cancel, adjust = is_sale(), is_cancellation(), is_adjustment()
+    return lines.groupBy(*keys, "invoice", "customer_id").agg(
+        F.count(F.lit(1)).alias("g_rows"),
+        F.count_if(sale).alias("g_sale_rows"),
+        F.count_if(cancel).alias("g_cancel_rows"),
+        F.count_if(adjust).alias("g_adjust_rows"),
+        F.sum(F.when(sale, F.col("line_amount"))).alias("g_sale_value"),
+        F.sum(F.when(cancel, abs_amount())).alias("g_cancel_abs_value"),
+        F.sum("line_amount").alias("g_net_value"),
+        F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("g_sale_quantity"),
+        F.sum(F.when(cancel, abs_quantity())).alias("g_cancel_abs_quantity"),
+        F.min("invoice_timestamp").alias("g_first_ts"),
+        F.max("invoice_timestamp").alias("g_last_ts"),
+    )
+
+
+def _has(count_col: str) -> Column:
+    return F.col(count_col) > 0
+
+
+def _gross() -> Column:
+    return money(F.col("g_sale_value")).alias("gross_sales")
+
+
+def _cancellation_abs() -> Column:
+    return money(F.col("g_cancel_abs_value")).alias("cancellation_value")
+
+
+def _net() -> Column:
+    return money(F.col("g_net_value")).alias("net_recorded_value")
+
+
+def _orders_count() -> Column:
+    return distinct_when(_has("g_sale_rows"), "invoice").alias("completed_orders")
+
+
+def _documents_count() -> Column:
+    return distinct_when(_has("g_cancel_rows"), "invoice").alias("cancellation_documents")
+
+
+def _customers_count() -> Column:
+    return distinct_when(_has("g_sale_rows"), "customer_id").alias("known_customers")
+
+
 def kpi_summary(lines: DataFrame) -> DataFrame:
     """Headline totals in exactly one row, also for empty input."""
-    return lines.agg(
-        F.count(F.lit(1)).cast("long").alias("curated_rows"),
-        count_when(is_sale()).alias("sale_rows"),
-        count_when(is_cancellation()).alias("cancellation_rows"),
-        count_when(is_adjustment()).alias("adjustment_rows"),
-        money_when(is_sale()).alias("gross_sales"),
-        money(F.col("line_amount")).alias("net_recorded_value"),
-        distinct_when(is_sale(), "invoice").alias("completed_orders"),
-        distinct_when(is_cancellation(), "invoice").alias("cancellation_documents"),
-        distinct_when(is_sale(), "customer_id").alias("known_customers"),
-        F.min(wall_clock_date()).alias("first_transaction_date"),
-        F.max(wall_clock_date()).alias("last_transaction_date"),
+    return invoice_grain(lines).agg(
+        F.coalesce(F.sum("g_rows"), F.lit(0)).cast("long").alias("curated_rows"),
+        F.coalesce(F.sum("g_sale_rows"), F.lit(0)).cast("long").alias("sale_rows"),
+        F.coalesce(F.sum("g_cancel_rows"), F.lit(0)).cast("long").alias("cancellation_rows"),
+        F.coalesce(F.sum("g_adjust_rows"), F.lit(0)).cast("long").alias("adjustment_rows"),
+        _gross(),
+        _net(),
+        _orders_count(),
+        _documents_count(),
+        _customers_count(),
+        F.min(wall_clock_date("g_first_ts")).alias("first_transaction_date"),
+        F.max(wall_clock_date("g_last_ts")).alias("last_transaction_date"),
     ).select(
         "curated_rows",
         "sale_rows",
@@ -63,13 +117,13 @@ def kpi_summary(lines: DataFrame) -> DataFrame:
 
 def monthly_measures(lines: DataFrame, *keys: str) -> DataFrame:
     """Sales measures per ``keys`` (already present on ``lines``), shared by the trend reports."""
-    return lines.groupBy(*keys).agg(
-        money_when(is_sale()).alias("gross_sales"),
-        money_when(is_cancellation(), abs_amount()).alias("cancellation_value"),
-        money(F.col("line_amount")).alias("net_recorded_value"),
-        distinct_when(is_sale(), "invoice").alias("completed_orders"),
-        distinct_when(is_cancellation(), "invoice").alias("cancellation_documents"),
-        distinct_when(is_sale(), "customer_id").alias("known_customers"),
+    return invoice_grain(lines, *keys).groupBy(*keys).agg(
+        _gross(),
+        _cancellation_abs(),
+        _net(),
+        _orders_count(),
+        _documents_count(),
+        _customers_count(),
     )
 
 
@@ -100,7 +154,11 @@ def latest_descriptions(lines: DataFrame) -> DataFrame:
 
 
 def product_measures(lines: DataFrame) -> DataFrame:
-    """Per stock code measures over all its rows, with the sale-or-cancellation row count."""
+    """Per stock code measures over all its rows, with the sale-or-cancellation row count.
+
+    Aggregated straight from the lines: an invoice rarely repeats a stock code, so a
+    document-level grain would not make the input of the distinct counts any smaller.
+    """
     return lines.groupBy("stock_code").agg(
         long_sum_when(is_sale(), F.col("quantity").cast("long")).alias("quantity_sold"),
         money_when(is_sale()).alias("gross_sales"),
@@ -140,15 +198,9 @@ def product_performance(lines: DataFrame) -> DataFrame:
 def country_performance(lines: DataFrame) -> DataFrame:
     """Sales, orders, average order value, cancellations and customers per exact country."""
     return (
-        lines.groupBy("country")
-        .agg(
-            money_when(is_sale()).alias("gross_sales"),
-            distinct_when(is_sale(), "invoice").alias("completed_orders"),
-            distinct_when(is_cancellation(), "invoice").alias("cancellation_documents"),
-            money_when(is_cancellation(), abs_amount()).alias("cancellation_value"),
-            distinct_when(is_sale(), "customer_id").alias("known_customers"),
-            money(F.col("line_amount")).alias("net_recorded_value"),
-        )
+        invoice_grain(lines, "country")
+        .groupBy("country")
+        .agg(_gross(), _orders_count(), _documents_count(), _cancellation_abs(), _customers_count(), _net())
         .select(
             "country",
             "gross_sales",

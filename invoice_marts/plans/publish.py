@@ -19,7 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +57,9 @@ READBACK_SCHEMA = T.StructType(
 )
 
 
+T = TypeVar("T")
+
+
 class PublicationError(RuntimeError):
     """A written report did not read back as built; the run was not committed."""
 
@@ -65,6 +72,17 @@ class Publication:
     readback: DataFrame
 
 
+def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from driver threads and return their results by key.
+
+    Spark schedules jobs submitted from several threads side by side, so small independent
+    jobs overlap instead of queueing. The first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {key: pool.submit(task) for key, task in tasks.items()}
+        return {key: future.result() for key, future in futures.items()}
+
+
 def new_run_id() -> str:
     """16 hex digits, unique per run."""
     return uuid.uuid4().hex[:16]
@@ -81,11 +99,38 @@ def _same_schema(built: DataFrame, read: DataFrame) -> bool:
     ]
 
 
-def _same_rows(built: DataFrame, read: DataFrame) -> bool:
-    """Multiset equality, checked without collecting either side."""
-    if not _same_schema(built, read):
-        return False
-    return built.exceptAll(read).isEmpty() and read.exceptAll(built).isEmpty()
+def _row_texts(name: str, df: DataFrame, side: int) -> DataFrame:
+    """Each row of a report as JSON text, tagged with the report name and a side (+1/-1)."""
+    return df.select(
+        F.lit(name).alias("report_name"),
+        F.to_json(F.struct(*df.columns)).alias("row_text"),
+        F.lit(side).alias("side"),
+    )
+
+
+def compare_reports(built: dict[str, DataFrame], read: dict[str, DataFrame]) -> dict:
+    """Per report: rows read back and whether they equal the built rows as multisets.
+
+    All comparisons run as one job: every row of both sides becomes ``(report, text, +1 or
+    -1)`` and a row is matched when its sides cancel out. Only one small row per report is
+    collected.
+    """
+    texts = None
+    for name in built:
+        both = _row_texts(name, built[name], 1).unionByName(_row_texts(name, read[name], -1))
+        texts = both if texts is None else texts.unionByName(both)
+    balance = texts.groupBy("report_name", "row_text").agg(
+        F.sum("side").alias("balance"),
+        F.count_if(F.col("side") < 0).alias("read_rows"),
+    )
+    per_report = balance.groupBy("report_name").agg(
+        F.sum("read_rows").alias("row_count_read"),
+        F.count_if(F.col("balance") != 0).alias("unmatched"),
+    )
+    out = {name: (0, True) for name in built}
+    for r in per_report.collect():
+        out[r["report_name"]] = (int(r["row_count_read"]), r["unmatched"] == 0)
+    return out
 
 
 def publish_reports(
@@ -99,27 +144,27 @@ def publish_reports(
     run_id = run_id or new_run_id()
     run_dir = f"{output_root.rstrip('/')}/run={run_id}"
 
-    built = {
-        name: df.checkpoint(eager=True) for name, df in build_reports(lines).items()
-    }
+    # Each report is computed once and written to the checkpoint folder; the six jobs are
+    # submitted side by side so the scheduler can overlap them. The audit, the writes and
+    # the comparison then all read the same materialised rows.
+    built = concurrently(
+        {name: partial(df.checkpoint, eager=True) for name, df in build_reports(lines).items()}
+    )
     assert_reconciled(built)
 
     written_at: dict[str, dt.datetime] = {}
-    for name in REPORT_NAMES:
+
+    def write(name: str) -> None:
         built[name].write.mode("errorifexists").parquet(f"{run_dir}/{name}")
         written_at[name] = _now()
 
+    concurrently({name: partial(write, name) for name in REPORT_NAMES})
     read = {name: spark.read.parquet(f"{run_dir}/{name}") for name in REPORT_NAMES}
-    checks = []
-    for name in REPORT_NAMES:
-        checks.append(
-            (
-                name,
-                read[name].count(),
-                _same_schema(built[name], read[name]),
-                _same_rows(built[name], read[name]),
-            )
-        )
+    compared = compare_reports(built, read)
+    checks = [
+        (name, compared[name][0], _same_schema(built[name], read[name]), compared[name][1])
+        for name in REPORT_NAMES
+    ]
     readback = spark.createDataFrame(checks, READBACK_SCHEMA)
     readback.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/readback")
     bad = [c[0] for c in checks if not (c[2] and c[3])]

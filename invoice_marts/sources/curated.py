@@ -25,6 +25,7 @@ from invoice_marts.contract import (
 from invoice_marts.sources.footers import (
     default_contract_fields,
     difference_array,
+    footer_reader,
     read_footers,
 )
 from invoice_marts.sources.listing import file_listing
@@ -71,12 +72,45 @@ def validate_footers(footers: DataFrame, allow_nullable: bool = False) -> dict:
     return {"file_count": int(totals["file_count"]), "row_count": int(totals["row_count"])}
 
 
-def _listing_with_footers(spark: SparkSession, source: str) -> tuple[list[str], DataFrame]:
+def _check_local(footers: list[tuple], allow_nullable: bool) -> dict:
+    """The check of :func:`validate_footers` for footers already read on the driver."""
+    contract = [(n, t, b) for _, n, t, b in default_contract_fields()]
+    for path, rows, fields in sorted(footers, key=lambda f: f[0]):
+        actual = None if fields is None else [
+            (f["name"], f["arrow_type"], f["nullable"]) for f in fields
+        ]
+        if allow_nullable and actual is not None:
+            matches = [(n, t) for n, t, _ in actual] == [(n, t) for n, t, _ in contract]
+        else:
+            matches = actual == contract
+        if not matches:
+            raise SchemaMismatchError(
+                f"Parquet schema of {path} does not match the curated contract.\n"
+                f"Expected:\n{contract_schema_text()}\n"
+                f"Actual:\n{_footer_text(fields)}"
+            )
+    return {"file_count": len(footers), "row_count": sum(f[1] or 0 for f in footers)}
+
+
+def _validated_files(spark: SparkSession, source: str, allow_nullable: bool) -> tuple[list[str], dict]:
+    """List a source, check every footer and return the files with their totals.
+
+    Like Spark's own file listing, a source with few files is checked on the driver and a
+    larger one by a distributed job (threshold:
+    ``spark.sql.sources.parallelPartitionDiscovery.threshold``).
+    """
     listing = file_listing(spark, source)
     files = sorted(listing.inputFiles())
     if not files:
         raise DataSourceError(f"no Parquet files found under: {source}")
-    return files, read_footers(listing)
+    threshold = int(
+        spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+    )
+    if len(files) <= threshold:
+        read_one = footer_reader()
+        footers = [(path, *read_one(path)) for path in files]
+        return files, _check_local(footers, allow_nullable)
+    return files, validate_footers(read_footers(listing), allow_nullable)
 
 
 def curated_scan(
@@ -90,12 +124,9 @@ def curated_scan(
     """
     names = [sources] if isinstance(sources, str) else list(sources)
     files: list[str] = []
-    footers: DataFrame | None = None
     for source in names:
-        found, read = _listing_with_footers(spark, source)
+        found, _ = _validated_files(spark, source, allow_nullable)
         files.extend(found)
-        footers = read if footers is None else footers.unionByName(read)
-    validate_footers(footers, allow_nullable=allow_nullable)
     return spark.read.schema(CURATED_SCHEMA).parquet(*files).select(*CONTRACT_COLUMNS)
 
 
@@ -104,8 +135,7 @@ def inspect_curated_source(spark: SparkSession, source: str) -> DataFrame:
 
     Rows are counted from the Parquet footers, so nothing but metadata is read.
     """
-    _, footers = _listing_with_footers(spark, source)
-    totals = validate_footers(footers)
+    _, totals = _validated_files(spark, source, allow_nullable=False)
     return spark.createDataFrame(
         [
             (

@@ -35,43 +35,54 @@ DIFFERENCE_SCHEMA = T.StructType(
 )
 
 
-def read_footers(paths: DataFrame) -> DataFrame:
-    """``(file_path, footer_rows, footer_fields)`` for every ``path`` row, read on executors.
+def footer_reader():
+    """A self-contained function ``uri -> (rows, fields)`` reading one Parquet footer.
 
-    Only the footer of each file is read. A file whose footer cannot be read gets NULL
-    ``footer_rows`` and ``footer_fields``. The task code is self-contained so that it ships
-    with the task and executors need nothing installed beyond PySpark and PyArrow.
+    It is built inside a factory so that it ships with the task by value and executors need
+    nothing installed beyond PySpark and PyArrow. An unreadable footer gives ``(None,
+    None)``.
     """
 
-    def footer_batches(batches):
+    def read_one(uri):
         from urllib.parse import unquote, urlparse
 
-        import pandas as pd
         import pyarrow.parquet as pq
         from pyarrow import fs
 
-        def open_target(uri):
-            parsed = urlparse(uri)
+        parsed = urlparse(uri)
+        try:
             if parsed.scheme in ("", "file"):
-                return fs.LocalFileSystem(), unquote(parsed.path) if parsed.scheme else uri
-            if parsed.scheme in ("s3", "s3a", "s3n"):
-                return fs.S3FileSystem(), f"{parsed.netloc}{unquote(parsed.path)}"
-            return fs.FileSystem.from_uri(uri)
-
-        def read_one(uri):
-            try:
-                filesystem, path = open_target(uri)
-                with filesystem.open_input_file(path) as handle:
-                    parquet = pq.ParquetFile(handle)
-                    schema = parquet.schema_arrow
-                    rows = parquet.metadata.num_rows
-            except Exception:
-                return None, None
-            fields = [
-                {"name": f.name, "arrow_type": str(f.type), "nullable": bool(f.nullable)}
-                for f in schema
-            ]
-            return int(rows), fields
+                filesystem = fs.LocalFileSystem()
+                path = unquote(parsed.path) if parsed.scheme else uri
+            elif parsed.scheme in ("s3", "s3a", "s3n"):
+                filesystem = fs.S3FileSystem()
+                path = f"{parsed.netloc}{unquote(parsed.path)}"
+            else:
+                filesystem, path = fs.FileSystem.from_uri(uri)
+            with filesystem.open_input_file(path) as handle:
+                parquet = pq.ParquetFile(handle)
+                schema = parquet.schema_arrow
+                rows = parquet.metadata.num_rows
+        except Exception:
+            return None, None
+        fields = [
+            {"name": f.name, "arrow_type": str(f.type), "nullable": bool(f.nullable)}
+            for f in schema
+        ]
+        return int(rows), fields
+
+    return read_one
+
+
+def read_footers(paths: DataFrame) -> DataFrame:
+    """``(file_path, footer_rows, footer_fields)`` for every ``path`` row, read on executors.
+
+    Only the footer of each file is read, one small read per file spread over the tasks.
+    """
+    read_one = footer_reader()
+
+    def footer_batches(batches):
+        import pandas as pd
 
         for batch in batches:
             read = [read_one(uri) for uri in batch["path"]]
@@ -86,6 +97,13 @@ def read_footers(paths: DataFrame) -> DataFrame:
     return paths.select("path").mapInPandas(footer_batches, FOOTER_SCHEMA)
 
 
+def read_footers_locally(spark, uris: Sequence[str]) -> DataFrame:
+    """The same footers read on the driver, for sources with only a few files."""
+    read_one = footer_reader()
+    rows = [(uri, *read_one(uri)) for uri in uris]
+    return spark.createDataFrame(rows, FOOTER_SCHEMA)
+
+
 def contract_fields_from_table(contract: DataFrame) -> list[tuple[int, str, str, bool]]:
     """The contract table as ``(position, name, arrow_type, nullable)`` tuples.
 

@@ -122,3 +122,22 @@ def test_multiset_of_rows_is_layout_independent(spark, tmp_path):
     a = curated.curated_scan(spark, one)
     b = curated.curated_scan(spark, str(tmp_path / "many"))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_distributed_footer_check_agrees_with_the_driver_check(spark, tmp_path):
+    write_lines(str(tmp_path / "a" / "good.parquet"), TWO_ROWS)
+    write_lines(str(tmp_path / "b" / "good.parquet"), TWO_ROWS)
+    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        assert curated.curated_scan(spark, str(tmp_path)).count() == 4
+        (r,) = curated.inspect_curated_source(spark, str(tmp_path)).collect()
+        assert (r.file_count, r.row_count) == (2, 4)
+        schema = pa.schema([f for f in ARROW_CONTRACT if f.name != "country"])
+        bad_rows = [{k: v for k, v in row.items() if k != "country"} for row in TWO_ROWS]
+        write_lines(str(tmp_path / "c" / "bad.parquet"), bad_rows, schema)
+        with pytest.raises(SchemaMismatchError, match="bad.parquet"):
+            curated.curated_scan(spark, str(tmp_path))
+    finally:
+        spark.conf.set(key, before)
