@@ -25,6 +25,7 @@ from invoice_marts.contract import (
 from invoice_marts.sources.footers import (
     default_contract_fields,
     difference_array,
+    footer_differences,
     footer_reader,
     read_footers,
 )
@@ -182,3 +183,14 @@ def contract_null_violations(lines: DataFrame, contract: DataFrame) -> DataFrame
         F.col("null_rows").cast("long").alias("null_rows"),
         (F.col("null_rows") > 0).alias("violation"),
     )
+
+
+def file_contract_report(spark: SparkSession, source: str) -> DataFrame:
+    """Every difference between the footers of a source's files and the contract.
+
+    Unlike the strict scan, which stops at the first mismatch, this lists them all, one row
+    per file and differing position (see :func:`footer_differences`). Footers are read on
+    executors.
+    """
+    listing = file_listing(spark, source)
+    return footer_differences(read_footers(listing), default_contract_fields())

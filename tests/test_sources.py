@@ -141,3 +141,19 @@ def test_distributed_footer_check_agrees_with_the_driver_check(spark, tmp_path):
             curated.curated_scan(spark, str(tmp_path))
     finally:
         spark.conf.set(key, before)
+
+
+def test_file_contract_report_lists_every_difference(spark, tmp_path):
+    write_lines(str(tmp_path / "good.parquet"), TWO_ROWS)
+    schema = pa.schema([f for f in ARROW_CONTRACT if f.name != "country"])
+    bad_rows = [{k: v for k, v in row.items() if k != "country"} for row in TWO_ROWS]
+    write_lines(str(tmp_path / "bad.parquet"), bad_rows, schema)
+    rows = sorted(
+        (os.path.basename(r.file_path), r.column_position, r.problem, r.expected, r.actual)
+        for r in curated.file_contract_report(spark, str(tmp_path)).collect()
+    )
+    assert rows == [
+        ("bad.parquet", 8, "name", "country", "is_cancelled"),
+        ("bad.parquet", 9, "name", "is_cancelled", "line_amount"),
+        ("bad.parquet", 10, "missing", "line_amount", None),
+    ]
