@@ -41,6 +41,22 @@ def order_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_rollup_from_grain(grain: DataFrame) -> DataFrame:
+    """The same order rollup from a document grain (see ``reports.document_grain``).
+
+    A document straddling a month end has one grain row per month; they merge here.
+    """
+    return (
+        grain.where((F.col("g_sale_rows") > 0) & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "invoice")
+        .agg(
+            F.min("g_first_sale_ts").alias("order_timestamp"),
+            money(F.col("g_sale_value")).alias("order_value"),
+        )
+        .withColumn("order_month", month_start("order_timestamp"))
+    )
+
+
 def number_orders(orders: DataFrame) -> DataFrame:
     """Number each customer's orders by ``(order_timestamp, invoice)`` and label them.
 

@@ -51,8 +51,26 @@ def invoice_grain(lines: DataFrame, *keys: str | Column) -> DataFrame:
         F.sum("line_amount").alias("g_net_value"),
         F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("g_sale_quantity"),
         F.sum(F.when(cancel, abs_quantity())).alias("g_cancel_abs_quantity"),
+        F.sum(F.when(cancel, F.col("line_amount"))).alias("g_cancel_value"),
+        F.sum(F.when(adjust, F.col("line_amount"))).alias("g_adjust_value"),
+        F.count_if(F.col("description").isNull()).alias("g_missing_description"),
+        F.count_if(F.col("quantity") <= 0).alias("g_non_positive_quantity"),
+        F.count_if(F.col("unit_price") <= 0).alias("g_non_positive_price"),
         F.min("invoice_timestamp").alias("g_first_ts"),
         F.max("invoice_timestamp").alias("g_last_ts"),
+        F.min(F.when(sale, F.col("invoice_timestamp"))).alias("g_first_sale_ts"),
+    )
+
+
+def document_grain(lines: DataFrame) -> DataFrame:
+    """The grain shared by the headline, monthly, country and quality reports and the orders.
+
+    One row per ``(transaction_month, country, invoice, customer_id)``: normally one row per
+    document, since a document's lines share month, market and customer. Built once and
+    materialised, it lets those reports and the order model come from one scan of the lines.
+    """
+    return invoice_grain(
+        lines.withColumn("transaction_month", month_start()), "transaction_month", "country"
     )
 
 
@@ -86,7 +104,12 @@ def _customers_count() -> Column:
 
 def kpi_summary(lines: DataFrame) -> DataFrame:
     """Headline totals in exactly one row, also for empty input."""
-    return invoice_grain(lines).agg(
+    return kpi_from_grain(document_grain(lines))
+
+
+def kpi_from_grain(grain: DataFrame) -> DataFrame:
+    """Headline totals from an invoice grain (see :func:`invoice_grain`)."""
+    return grain.agg(
         F.coalesce(F.sum("g_rows"), F.lit(0)).cast("long").alias("curated_rows"),
         F.coalesce(F.sum("g_sale_rows"), F.lit(0)).cast("long").alias("sale_rows"),
         F.coalesce(F.sum("g_cancel_rows"), F.lit(0)).cast("long").alias("cancellation_rows"),
@@ -132,9 +155,23 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
 
     An invoice with lines in two months counts as an order in both.
     """
-    return monthly_measures(
-        lines.withColumn("transaction_month", month_start()), "transaction_month"
-    ).orderBy("transaction_month")
+    return monthly_from_grain(document_grain(lines))
+
+
+def grain_measures(grain: DataFrame, *keys: str) -> DataFrame:
+    """The trend measures per ``keys`` from an invoice grain that carries those keys."""
+    return grain.groupBy(*keys).agg(
+        _gross(),
+        _cancellation_abs(),
+        _net(),
+        _orders_count(),
+        _documents_count(),
+        _customers_count(),
+    )
+
+
+def monthly_from_grain(grain: DataFrame) -> DataFrame:
+    return grain_measures(grain, "transaction_month").orderBy("transaction_month")
 
 
 def latest_descriptions(lines: DataFrame) -> DataFrame:
@@ -197,10 +234,14 @@ def product_performance(lines: DataFrame) -> DataFrame:
 
 def country_performance(lines: DataFrame) -> DataFrame:
     """Sales, orders, average order value, cancellations and customers per exact country."""
+    return country_from_grain(document_grain(lines))
+
+
+def country_from_grain(grain: DataFrame) -> DataFrame:
     return (
-        invoice_grain(lines, "country")
-        .groupBy("country")
-        .agg(_gross(), _orders_count(), _documents_count(), _cancellation_abs(), _customers_count(), _net())
+        grain.groupBy("country")
+        .agg(_gross(), _orders_count(), _documents_count(), _cancellation_abs(),
+             _customers_count(), _net())
         .select(
             "country",
             "gross_sales",
@@ -257,6 +298,32 @@ def data_quality_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def quality_from_grain(grain: DataFrame) -> DataFrame:
+    """The one-row quality profile from the document grain (same values as from lines)."""
+
+    def total(col: str) -> Column:
+        return F.coalesce(F.sum(col), F.lit(0)).cast("long")
+
+    return grain.agg(
+        total("g_rows").alias("curated_rows"),
+        total("g_sale_rows").alias("sale_rows"),
+        total("g_cancel_rows").alias("cancellation_rows"),
+        total("g_adjust_rows").alias("adjustment_rows"),
+        total("g_missing_description").alias("missing_description_rows"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("g_rows"))), F.lit(0))
+        .cast("long")
+        .alias("missing_customer_id_rows"),
+        total("g_non_positive_quantity").alias("non_positive_quantity_rows"),
+        total("g_non_positive_price").alias("non_positive_price_rows"),
+        money(F.col("g_sale_value")).alias("sale_value"),
+        money(F.col("g_cancel_value")).alias("cancellation_value"),
+        money(F.col("g_adjust_value")).alias("adjustment_value"),
+        money(F.col("g_net_value")).alias("net_recorded_value"),
+        F.min("g_first_ts").alias("earliest_timestamp"),
+        F.max("g_last_ts").alias("latest_timestamp"),
+    )
+
+
 def ranked(df: DataFrame, rank_col: str, *order) -> DataFrame:
     """Add a 1-based ``rank_col`` in the given total order (for small, already-limited frames)."""
     return df.select(

@@ -10,7 +10,12 @@ from pyspark.sql import types as T
 
 from invoice_marts.contract import REPORT_NAMES
 from invoice_marts.operators import reports
-from invoice_marts.operators.orders import customer_orders
+from invoice_marts.operators.orders import (
+    customer_orders,
+    number_orders,
+    order_rollup_from_grain,
+)
+from invoice_marts.session import work_dir
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -22,30 +27,51 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 class ReportModels:
-    """The line model and the order model that every report reads.
+    """The models every report reads: the lines, a document grain and the order model.
 
-    The order model is numbered once (and materialised by the numbering step), so the
-    reports that need it share one computation.
+    The document grain is computed from one scan of the lines and materialised in the
+    checkpoint folder; the headline, monthly, country and quality reports and the order
+    model all derive from it. Only the product report reads the lines again. The order
+    model is numbered once and shared.
     """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
+        self._grain: DataFrame | None = None
         self._orders: DataFrame | None = None
 
+    @property
+    def grain(self) -> DataFrame:
+        if self._grain is None:
+            work_dir(self.lines.sparkSession)
+            self._grain = reports.document_grain(self.lines).checkpoint(eager=True)
+        return self._grain
+
     @property
     def orders(self) -> DataFrame:
         if self._orders is None:
-            self._orders = customer_orders(self.lines)
+            self._orders = number_orders(order_rollup_from_grain(self.grain))
         return self._orders
 
 
 _BUILDERS: dict[str, Callable[[ReportModels], DataFrame]] = {
-    "kpi_summary": lambda m: reports.kpi_summary(m.lines),
-    "monthly_sales": lambda m: reports.monthly_sales(m.lines),
+    "kpi_summary": lambda m: reports.kpi_from_grain(m.grain),
+    "monthly_sales": lambda m: reports.monthly_from_grain(m.grain),
     "product_performance": lambda m: reports.product_performance(m.lines),
-    "country_performance": lambda m: reports.country_performance(m.lines),
+    "country_performance": lambda m: reports.country_from_grain(m.grain),
     "customer_monthly": lambda m: reports.customer_monthly(m.orders),
-    "data_quality_summary": lambda m: reports.data_quality_summary(m.lines),
+    "data_quality_summary": lambda m: reports.quality_from_grain(m.grain),
+}
+
+
+# A single report built straight from the lines, without materialising shared models.
+_STANDALONE: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "kpi_summary": reports.kpi_summary,
+    "monthly_sales": reports.monthly_sales,
+    "product_performance": reports.product_performance,
+    "country_performance": reports.country_performance,
+    "customer_monthly": lambda lines: reports.customer_monthly(customer_orders(lines)),
+    "data_quality_summary": reports.data_quality_summary,
 }
 
 
@@ -53,8 +79,9 @@ def report_by_name(lines: DataFrame | ReportModels, name: str) -> DataFrame:
     """Build one report by name; an unknown name raises ``KeyError`` listing valid names."""
     if name not in _BUILDERS:
         raise KeyError(f"unknown report {name!r}; valid reports: {', '.join(REPORT_NAMES)}")
-    models = lines if isinstance(lines, ReportModels) else ReportModels(lines)
-    return _BUILDERS[name](models)
+    if isinstance(lines, ReportModels):
+        return _BUILDERS[name](lines)
+    return _STANDALONE[name](lines)
 
 
 def build_reports(lines: DataFrame | ReportModels) -> dict[str, DataFrame]:
