@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_marts.contract import MONEY
-from invoice_marts.functions import is_sale, money, month_start
+from invoice_marts.functions import is_sale, money, money_of_unscaled, month_start
 from invoice_marts.operators.sequence import hour_bucket, number_within_groups
 
 ORDER_COLUMNS = (
@@ -51,7 +51,7 @@ def order_rollup_from_grain(grain: DataFrame) -> DataFrame:
         .groupBy("customer_id", "invoice")
         .agg(
             F.min("g_first_sale_ts").alias("order_timestamp"),
-            money(F.col("g_sale_value")).alias("order_value"),
+            money_of_unscaled(F.col("g_sale_value")).alias("order_value"),
         )
         .withColumn("order_month", month_start("order_timestamp"))
     )
