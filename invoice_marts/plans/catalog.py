@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from invoice_marts.contract import REPORT_NAMES
 from invoice_marts.operators import reports
@@ -17,15 +16,6 @@ from invoice_marts.operators.orders import (
 )
 from invoice_marts.session import work_dir
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("report_position", T.IntegerType(), False),
-        T.StructField("report_name", T.StringType(), False),
-        T.StructField("row_count", T.LongType(), True),
-    ]
-)
-
-
 class ReportModels:
     """The models every report reads: the lines, a document grain and the order model.
 

@@ -8,16 +8,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings that suit the report jobs: adaptive execution re-plans shuffles at run time
-# (coalescing small partitions and splitting skewed join partitions).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: ``spark.checkpoint.dir``.
 

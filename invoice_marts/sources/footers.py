@@ -24,17 +24,6 @@ FOOTER_SCHEMA = T.StructType(
     ]
 )
 
-DIFFERENCE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("column_position", T.LongType()),
-        T.StructField("problem", T.StringType()),
-        T.StructField("expected", T.StringType()),
-        T.StructField("actual", T.StringType()),
-    ]
-)
-
-
 def footer_reader():
     """A self-contained function ``uri -> (rows, fields)`` reading one Parquet footer.
 
@@ -97,13 +86,6 @@ def read_footers(paths: DataFrame) -> DataFrame:
     return paths.select("path").mapInPandas(footer_batches, FOOTER_SCHEMA)
 
 
-def read_footers_locally(spark, uris: Sequence[str]) -> DataFrame:
-    """The same footers read on the driver, for sources with only a few files."""
-    read_one = footer_reader()
-    rows = [(uri, *read_one(uri)) for uri in uris]
-    return spark.createDataFrame(rows, FOOTER_SCHEMA)
-
-
 def contract_fields_from_table(contract: DataFrame) -> list[tuple[int, str, str, bool]]:
     """The contract table as ``(position, name, arrow_type, nullable)`` tuples.
 
