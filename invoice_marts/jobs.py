@@ -126,9 +126,21 @@ def anonymous_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.anonymous_sales_share(_lines(spark, data_dir))
 
 
+def product_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.product_country_sales(_lines(spark, data_dir))
+
+
 # Customers.
 
 
+def order_value_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_value_by_customer_type(_orders(spark, data_dir))
+
+
+def daily_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.daily_customer_orders(_orders(spark, data_dir))
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_summary(_orders(spark, data_dir))
 

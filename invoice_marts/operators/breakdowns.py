@@ -154,3 +154,21 @@ def anonymous_sales_share(lines: DataFrame) -> DataFrame:
                   F.col("gross_sales"), 2),
         )
     )
+
+
+def product_country_sales(lines: DataFrame) -> DataFrame:
+    """Units, value, orders and reach of each stock code in each exact market.
+
+    One row per ``(stock_code, country)`` with at least one sale line, for assortment
+    decisions per market.
+    """
+    return (
+        lines.where(is_sale())
+        .groupBy("stock_code", "country")
+        .agg(
+            F.sum(F.col("quantity").cast("long")).alias("quantity_sold"),
+            money(F.col("line_amount")).alias("gross_sales"),
+            F.count_distinct("invoice").cast("long").alias("completed_orders"),
+            F.count_distinct("customer_id").cast("long").alias("known_customers"),
+        )
+    )

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_marts.contract import MONEY
-from invoice_marts.functions import is_sale, money, money_of_unscaled, month_start
+from invoice_marts.functions import (
+    is_sale,
+    money,
+    money_of_unscaled,
+    month_start,
+    ratio,
+    wall_clock_date,
+)
 from invoice_marts.operators.sequence import hour_bucket, number_within_groups
 
 ORDER_COLUMNS = (
@@ -182,3 +189,36 @@ def top_customers(orders: DataFrame, n: int = 10) -> DataFrame:
         "total_order_value",
         "order_count",
     )
+
+
+def order_value_by_customer_type(orders: DataFrame) -> DataFrame:
+    """Orders, total and average order value of new and of repeat orders per order month."""
+    return (
+        orders.groupBy("order_month", "customer_order_type")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("orders"),
+            money(F.col("order_value")).alias("order_value"),
+        )
+        .select(
+            "order_month",
+            "customer_order_type",
+            "orders",
+            "order_value",
+            ratio(F.col("order_value"), F.col("orders"), 3).alias("average_order_value"),
+        )
+    )
+
+
+def daily_customer_orders(orders: DataFrame) -> DataFrame:
+    """Known-customer orders, new orders and active customers per calendar day."""
+    return (
+        orders.withColumn("order_date", wall_clock_date("order_timestamp"))
+        .groupBy("order_date")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("known_customer_orders"),
+            F.count_if(F.col("customer_order_type") == "new").cast("long").alias(
+                "new_customer_orders"
+            ),
+            F.count_distinct("customer_id").cast("long").alias("active_known_customers"),
+        )
+    )
