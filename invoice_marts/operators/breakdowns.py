@@ -21,22 +21,24 @@ from invoice_marts.functions import (
     ratio,
     wall_clock_date,
 )
-from invoice_marts.operators.reports import monthly_measures
+from invoice_marts.operators.reports import grain_measures, invoice_grain, monthly_measures
 from invoice_marts.operators.ranking import top_n
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
-    """Gross and net value, orders, cancellation documents and known customers per day."""
-    return (
-        lines.withColumn("transaction_date", wall_clock_date())
-        .groupBy("transaction_date")
-        .agg(
-            money_when(is_sale()).alias("gross_sales"),
-            money(F.col("line_amount")).alias("net_recorded_value"),
-            distinct_when(is_sale(), "invoice").alias("completed_orders"),
-            distinct_when(is_cancellation(), "invoice").alias("cancellation_documents"),
-            distinct_when(is_sale(), "customer_id").alias("known_customers"),
-        )
+    """Gross and net value, orders, cancellation documents and known customers per day.
+
+    Computed over the invoice grain, so the distinct counts see one row per document and
+    day; a document spanning midnight counts on both days.
+    """
+    day = lines.withColumn("transaction_date", wall_clock_date())
+    return grain_measures(invoice_grain(day, "transaction_date"), "transaction_date").select(
+        "transaction_date",
+        "gross_sales",
+        "net_recorded_value",
+        "completed_orders",
+        "cancellation_documents",
+        "known_customers",
     )
 
 
@@ -91,13 +93,10 @@ def invoice_summary(lines: DataFrame) -> DataFrame:
 
 def monthly_cancellation_rate(lines: DataFrame) -> DataFrame:
     """Cancellation document rate per month, defined as the headline rate."""
+    month = lines.withColumn("transaction_month", month_start())
     return (
-        lines.withColumn("transaction_month", month_start())
-        .groupBy("transaction_month")
-        .agg(
-            distinct_when(is_sale(), "invoice").alias("completed_orders"),
-            distinct_when(is_cancellation(), "invoice").alias("cancellation_documents"),
-        )
+        grain_measures(invoice_grain(month, "transaction_month"), "transaction_month")
+        .select("transaction_month", "completed_orders", "cancellation_documents")
         .withColumn("cancellation_document_rate_pct", cancellation_rate_pct())
     )
 
