@@ -44,7 +44,9 @@ def sales_by_country(countries: DataFrame) -> DataFrame:
     return rank_all(
         countries.select("country", "gross_sales"),
         "sales_rank",
-        [F.desc("gross_sales"), F.asc("country")],
+        leading="gross_sales",
+        descending=True,
+        tie_breakers=[F.asc("country")],
     )
 
 
