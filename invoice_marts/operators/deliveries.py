@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_marts.contract import CONTRACT_COLUMNS, MONEY
-from invoice_marts.functions import distinct_when, is_sale, money_when, month_start
+from invoice_marts.functions import distinct_when, money_of_unscaled, month_start
 from invoice_marts.operators.orders import number_orders, order_rollup
+from invoice_marts.operators.reports import invoice_grain
 
 _SOURCE = "_delivery"
 LOADED, LATE = 0, 1
@@ -27,12 +28,18 @@ def tagged_union(loaded: DataFrame, late: DataFrame) -> DataFrame:
 def late_batch_overlap(loaded: DataFrame, late: DataFrame) -> DataFrame:
     """Distinct lines present in both deliveries, with their occurrence counts in each.
 
-    One aggregation over the tagged union groups identical lines (NULL equal to NULL) and
-    counts them per delivery, so no join on ten nullable columns is needed.
+    A line can only repeat a late line if it carries the same invoice, so the loaded lines
+    are first narrowed to the invoices of the later delivery with a semi join (broadcast
+    when the late invoices are few, and pruned early by Spark's runtime filters), instead
+    of shuffling every loaded line. One aggregation over the tagged candidates then groups
+    identical lines (NULL equal to NULL) and counts them per delivery, so no join on ten
+    nullable columns is needed.
     """
+    late_invoices = late.select("invoice").distinct()
+    candidates = loaded.join(late_invoices, on="invoice", how="left_semi")
     from_late = F.col(_SOURCE) == LATE
     return (
-        tagged_union(loaded, late)
+        tagged_union(candidates, late)
         .groupBy(*CONTRACT_COLUMNS)
         .agg(
             F.count_if(from_late).cast("long").alias("late_occurrences"),
@@ -45,24 +52,25 @@ def late_batch_overlap(loaded: DataFrame, late: DataFrame) -> DataFrame:
 def monthly_sales_late_delta(loaded: DataFrame, late: DataFrame) -> DataFrame:
     """Per month, how gross, net and completed orders change once the late delivery lands.
 
-    "Before" and "after" come from the same pass: the before-measures are filtered to the
-    loaded delivery. Distinct orders after the merge count an invoice once even when both
-    deliveries carry it.
+    "Before" and "after" come from the same pass over an invoice grain tagged by delivery:
+    the before-measures are filtered to the loaded delivery. Distinct orders after the
+    merge count an invoice once even when both deliveries carry it.
     """
+    grain = invoice_grain(
+        tagged_union(loaded, late).withColumn("transaction_month", month_start()),
+        "transaction_month",
+        _SOURCE,
+    )
     before = F.col(_SOURCE) == LOADED
-    per_month = (
-        tagged_union(loaded, late)
-        .withColumn("transaction_month", month_start())
-        .groupBy("transaction_month")
-        .agg(
-            money_when(is_sale()).alias("gross_after"),
-            money_when(is_sale() & before).alias("gross_before"),
-            money_when(F.lit(True)).alias("net_after"),
-            money_when(before).alias("net_before"),
-            distinct_when(is_sale(), "invoice").alias("orders_after"),
-            distinct_when(is_sale() & before, "invoice").alias("orders_before"),
-            F.count_if(before).alias("_loaded_rows"),
-        )
+    sold = F.col("g_sale_rows") > 0
+    per_month = grain.groupBy("transaction_month").agg(
+        money_of_unscaled(F.col("g_sale_value")).alias("gross_after"),
+        money_of_unscaled(F.when(before, F.col("g_sale_value"))).alias("gross_before"),
+        money_of_unscaled(F.col("g_net_value")).alias("net_after"),
+        money_of_unscaled(F.when(before, F.col("g_net_value"))).alias("net_before"),
+        distinct_when(sold, "invoice").alias("orders_after"),
+        distinct_when(sold & before, "invoice").alias("orders_before"),
+        F.sum(F.when(before, F.col("g_rows")).otherwise(F.lit(0))).alias("_loaded_rows"),
     )
     return per_month.select(
         "transaction_month",
