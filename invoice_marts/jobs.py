@@ -46,34 +46,42 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add ``transaction_date``, ``transaction_month`` and ``row_class``; drop nothing."""
     return classify.classified_transactions(_lines(spark, data_dir))
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known-customer orders with their per-customer sequence number and new/repeat type."""
     return _orders(spark, data_dir)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals in exactly one row, also for empty input."""
     return reports.kpi_summary(_lines(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, absolute cancellation value, net value and distinct counts per calendar month."""
     return reports.monthly_sales(_lines(spark, data_dir))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, value, reach and cancellations per stock code with any sale or cancellation."""
     return reports.product_performance(_lines(spark, data_dir))
 
 
 def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, orders, average order value, cancellations and customers per exact country."""
     return reports.country_performance(_lines(spark, data_dir))
 
 
 def customer_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known-customer orders per order month, split into new and repeat."""
     return reports.customer_monthly(_orders(spark, data_dir))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row quality profile; ``cancellation_value`` here is the signed sum."""
     return reports.data_quality_summary(_lines(spark, data_dir))
 
 
@@ -84,10 +92,12 @@ def report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six rows ``(report_position, report_name, row_count)`` in publication order."""
     return catalog.report_row_counts(catalog.ReportModels(_lines(spark, data_dir)))
 
 
 def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven rows ``(check_id, check_name, actual, expected, passed)``."""
     return reconcile.reconciliation_checks(catalog.build_reports(_lines(spark, data_dir)))
 
 
@@ -95,38 +105,47 @@ def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and net value, orders, cancellation documents and known customers per day."""
     return breakdowns.daily_sales(_lines(spark, data_dir))
 
 
 def country_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly sales measures split by exact country text."""
     return breakdowns.country_monthly_sales(_lines(spark, data_dir))
 
 
 def product_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and value per stock code and month; adjustment-only codes included."""
     return breakdowns.product_monthly_sales(_lines(spark, data_dir))
 
 
 def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document: class counts, values, customers, markets and time range."""
     return breakdowns.invoice_summary(_lines(spark, data_dir))
 
 
 def monthly_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation document rate per month, defined as the headline rate."""
     return breakdowns.monthly_cancellation_rate(_lines(spark, data_dir))
 
 
 def top_cancelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` stock codes with the largest absolute cancellation value."""
     return breakdowns.top_cancelled_products(_lines(spark, data_dir))
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders (invoices with a sale line) counted by their number of sale lines."""
     return breakdowns.basket_size_distribution(_lines(spark, data_dir))
 
 
 def anonymous_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the gross sales and completed orders that come from anonymous buyers."""
     return breakdowns.anonymous_sales_share(_lines(spark, data_dir))
 
 
 def product_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, value, orders and reach of each stock code in each exact market."""
     return breakdowns.product_country_sales(_lines(spark, data_dir))
 
 
@@ -134,30 +153,37 @@ def product_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, total and average order value of new and of repeat orders per order month."""
     return orders.order_value_by_customer_type(_orders(spark, data_dir))
 
 
 def daily_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known-customer orders, new orders and active customers per calendar day."""
     return orders.daily_customer_orders(_orders(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime profile per known customer: orders, first and last order, value, months."""
     return orders.customer_summary(_orders(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by the month of their first order, followed through later months."""
     return orders.customer_cohort_retention(_orders(spark, data_dir))
 
 
 def customer_order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds between each order and the same customer's previous one (orders 2 and up)."""
     return orders.customer_order_intervals(_orders(spark, data_dir))
 
 
 def tied_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with several orders at one timestamp, where the invoice tie-break decides."""
     return orders.tied_customer_orders(_orders(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` known customers with the largest total order value."""
     return orders.top_customers(_orders(spark, data_dir))
 
 
@@ -165,26 +191,32 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five headline cards from the KPI summary row."""
     return dashboards.overview_cards(reports.kpi_summary(_lines(spark, data_dir)))
 
 
 def monthly_gross_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gross sales trend, one point per month present in the monthly report."""
     return dashboards.monthly_gross_sales(reports.monthly_sales(_lines(spark, data_dir)))
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market ranked by gross sales, ties broken by country text."""
     return dashboards.sales_by_country(reports.country_performance(_lines(spark, data_dir)))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` stock codes with the highest gross sales."""
     return dashboards.top_products(reports.product_performance(_lines(spark, data_dir)))
 
 
 def new_vs_repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two series per order month: sales of new and of repeat customers' orders."""
     return dashboards.new_vs_repeat_sales(reports.customer_monthly(_orders(spark, data_dir)))
 
 
 def quality_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six count cards of the data-quality summary as ``(metric, value)`` rows."""
     return dashboards.quality_cards(reports.data_quality_summary(_lines(spark, data_dir)))
 
 
@@ -192,42 +224,52 @@ def quality_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact country texts that share a normalised form with another exact text."""
     return diagnostics.country_label_variants(_lines(spark, data_dir))
 
 
 def adjustment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other-adjustment rows per month and reason."""
     return diagnostics.adjustment_breakdown(_lines(spark, data_dir))
 
 
 def dropped_adjustment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes all of whose rows are adjustments, which the product report leaves out."""
     return diagnostics.dropped_adjustment_codes(_lines(spark, data_dir))
 
 
 def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exact description per stock code with first and last use."""
     return diagnostics.product_description_history(_lines(spark, data_dir))
 
 
 def missing_description_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported stock codes whose description is NULL on every row."""
     return diagnostics.missing_description_products(_lines(spark, data_dir))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines identical in all ten columns (NULL equal to NULL) that occur more than once."""
     return diagnostics.duplicate_lines(_lines(spark, data_dir))
 
 
 def cancellation_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose cancellation flag disagrees with a ``C`` invoice prefix, per document."""
     return diagnostics.cancellation_flag_mismatches(_lines(spark, data_dir))
 
 
 def line_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose delivered ``line_amount`` differs from ``quantity * unit_price``."""
     return diagnostics.line_amount_mismatches(_lines(spark, data_dir))
 
 
 def multi_customer_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents naming more than one customer or more than one market."""
     return diagnostics.multi_customer_invoices(_lines(spark, data_dir))
 
 
 def month_spanning_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders whose sale lines fall in more than one calendar month."""
     return diagnostics.month_spanning_invoices(_lines(spark, data_dir))
 
 
@@ -235,14 +277,17 @@ def month_spanning_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct known buying customers per month."""
     return approximate.approx_monthly_known_customers(_lines(spark, data_dir))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct known customers per stock code with a sale (exactly 0 if none)."""
     return approximate.approx_product_reach(_lines(spark, data_dir))
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and approximate 50th, 90th and 99th percentile order value per month."""
     return approximate.order_value_quantiles(_orders(spark, data_dir))
 
 
@@ -250,14 +295,17 @@ def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated lines of one or more sources, validated against the contract."""
     return curated.curated_scan(spark, tables.table_path(data_dir, tables.LINES))
 
 
 def inspect_curated_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row describing a validated source: name, file count, row count and columns."""
     return curated.inspect_curated_source(spark, tables.table_path(data_dir, tables.LINES))
 
 
 def contract_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts in every non-nullable contract column, for leniently validated data."""
     lenient = curated.curated_scan(
         spark, tables.table_path(data_dir, tables.LINES), allow_nullable=True
     )
@@ -267,10 +315,12 @@ def contract_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects of a landing inventory that a curated read must include."""
     return listing.parquet_file_listing(tables.read_table(spark, data_dir, tables.LANDING_FILES))
 
 
 def schema_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every difference between a listed Parquet file's footer and the contract."""
     return landing.schema_contract_report(
         tables.read_table(spark, data_dir, tables.LANDING_FILES),
         tables.read_table(spark, data_dir, tables.CONTRACT),
@@ -278,6 +328,7 @@ def schema_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: input files, valid files, invalid files and footer rows of valid files."""
     return landing.dataset_summary(
         tables.read_table(spark, data_dir, tables.LANDING_FILES),
         tables.read_table(spark, data_dir, tables.CONTRACT),
@@ -294,7 +345,8 @@ def _publish_root(spark: SparkSession, data_dir: str) -> str:
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six audited reports as a new run; returns its manifest."""
-    return publish.publish_reports(spark, _lines(spark, data_dir), _publish_root(spark, data_dir)).manifest
+    root = _publish_root(spark, data_dir)
+    return publish.publish_reports(spark, _lines(spark, data_dir), root).manifest
 
 
 def published_readback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,10 +362,12 @@ def refresh_with_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_published_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run readers must use: the newest complete, committed run (at most one row)."""
     return publish.current_published_run(tables.read_table(spark, data_dir, tables.PUBLISH_RUNS))
 
 
 def publish_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run classified as failed, in progress, incomplete, current or superseded."""
     return publish.publish_run_status(tables.read_table(spark, data_dir, tables.PUBLISH_RUNS))
 
 
@@ -321,16 +375,21 @@ def publish_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.late_batch_overlap(_lines(spark, data_dir), tables.late_lines(spark, data_dir))
+    """Distinct lines present in both deliveries, with their occurrence counts in each."""
+    return deliveries.late_batch_overlap(
+        _lines(spark, data_dir), tables.late_lines(spark, data_dir)
+    )
 
 
 def monthly_sales_late_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how gross, net and completed orders change once the late delivery lands."""
     return deliveries.monthly_sales_late_delta(
         _lines(spark, data_dir), tables.late_lines(spark, data_dir)
     )
 
 
 def relabelled_orders_after_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders present before and after the late delivery whose sequence number changes."""
     return deliveries.relabelled_orders_after_late_batch(
         _lines(spark, data_dir), tables.late_lines(spark, data_dir)
     )
@@ -375,20 +434,26 @@ def _stream_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str
 
 
 def _delivery_sources(data_dir: str) -> list[str]:
-    return [tables.table_path(data_dir, tables.LINES), tables.table_path(data_dir, tables.LATE_LINES)]
+    return [
+        tables.table_path(data_dir, tables.LINES),
+        tables.table_path(data_dir, tables.LATE_LINES),
+    ]
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge arriving curated files into the monthly sales table; return the table."""
     table, checkpoint = _stream_dirs(spark, "monthly_sales", data_dir)
     return streams.streaming_monthly_sales(spark, _delivery_sources(data_dir), table, checkpoint)
 
 
 def streaming_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain numbered customer orders as lines arrive; return the orders table."""
     table, checkpoint = _stream_dirs(spark, "customer_orders", data_dir)
     return streams.streaming_customer_orders(spark, _delivery_sources(data_dir), table, checkpoint)
 
 
 def streaming_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running one-row quality profile: each batch's profile is added to the stored one."""
     table, checkpoint = _stream_dirs(spark, "data_quality", data_dir)
     return streams.streaming_data_quality_summary(
         spark, _delivery_sources(data_dir), table, checkpoint
@@ -396,6 +461,7 @@ def streaming_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def streaming_landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check landing listings as they arrive; keep every difference in a quarantine table."""
     quarantine, checkpoint = _stream_dirs(spark, "landing_validation", data_dir)
     landing_path = tables.table_path(data_dir, tables.LANDING_FILES)
     schema = spark.read.parquet(landing_path).schema

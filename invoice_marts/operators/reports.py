@@ -38,9 +38,10 @@ def invoice_grain(lines: DataFrame, *keys: str | Column) -> DataFrame:
     Every report measure is a sum, a minimum or maximum, or an exact distinct count of
     invoices or customers over sale or cancellation lines. All of these can be taken from
     this grain: sums add up, and an invoice or customer is counted when its grain row has a
-    line of the class. Values are kept as exact thousandths (``long``) until the report. The grain is a plain hash aggregation, partially combined on every
-    task, so the distinct counts that follow run over roughly one row per document instead
-    of one per line (and without expanding every line once per distinct count).
+    line of the class. Values are kept as exact thousandths (``long``) until the report.
+    The grain is a plain hash aggregation, partially combined on every task, so the
+    distinct counts that follow run over roughly one row per document instead of one per
+    line (and without expanding every line once per distinct count).
     """
     sale, cancel, adjust = is_sale(), is_cancellation(), is_adjustment()
     return lines.groupBy(*keys, "invoice", "customer_id").agg(

@@ -93,7 +93,9 @@ def _check_local(footers: list[tuple], allow_nullable: bool) -> dict:
     return {"file_count": len(footers), "row_count": sum(f[1] or 0 for f in footers)}
 
 
-def _validated_files(spark: SparkSession, source: str, allow_nullable: bool) -> tuple[list[str], dict]:
+def _validated_files(
+    spark: SparkSession, source: str, allow_nullable: bool
+) -> tuple[list[str], dict]:
     """List a source, check every footer and return the files with their totals.
 
     Like Spark's own file listing, a source with few files is checked on the driver and a

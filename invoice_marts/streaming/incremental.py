@@ -46,7 +46,9 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, **option
     return reader.parquet(source)
 
 
-def curated_stream(spark: SparkSession, sources: Sequence[str], files_per_batch: int = 1) -> DataFrame:
+def curated_stream(
+    spark: SparkSession, sources: Sequence[str], files_per_batch: int = 1
+) -> DataFrame:
     """Curated lines from several sources as one stream, with each row's file path."""
     stream = None
     for source in sources:
