@@ -193,22 +193,59 @@ def latest_descriptions(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_per_key(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Exact number of distinct non-NULL ``value`` per ``key``, by de-duplicating pairs.
+
+    The pairs are de-duplicated with a hash aggregation (combined on every task before
+    the shuffle) and then counted per key; unlike a distinct aggregate mixed with other
+    aggregates, no line is expanded once per distinct count.
+    """
+    return (
+        rows.where(F.col(value).isNotNull())
+        .select(key, value)
+        .distinct()
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).cast("long").alias(name))
+    )
+
+
 def product_measures(lines: DataFrame) -> DataFrame:
     """Per stock code measures over all its rows, with the sale-or-cancellation row count.
 
-    Aggregated straight from the lines: an invoice rarely repeats a stock code, so a
-    document-level grain would not make the input of the distinct counts any smaller.
+    Sums come from one aggregation of the lines; the two distinct counts from
+    de-duplicated ``(stock_code, invoice)`` and ``(stock_code, customer)`` pairs of the sale
+    lines. The three per-code tables are small and joined on the code.
     """
-    return lines.groupBy("stock_code").agg(
+    sums = lines.groupBy("stock_code").agg(
         long_sum_when(is_sale(), F.col("quantity").cast("long")).alias("quantity_sold"),
         money_when(is_sale()).alias("gross_sales"),
-        distinct_when(is_sale(), "invoice").alias("completed_orders"),
-        distinct_when(is_sale(), "customer_id").alias("known_customers"),
         long_sum_when(is_cancellation(), abs_quantity()).alias("cancelled_quantity"),
         money_when(is_cancellation(), abs_amount()).alias("cancellation_value"),
         money(F.col("line_amount")).alias("net_recorded_value"),
         count_when(~is_adjustment()).alias("_kept_rows"),
     )
+    sales = lines.where(is_sale())
+    orders = distinct_per_key(sales, "stock_code", "invoice", "completed_orders")
+    customers = distinct_per_key(sales, "stock_code", "customer_id", "known_customers")
+    return (
+        sums.join(orders, on="stock_code", how="left")
+        .join(customers, on="stock_code", how="left")
+        .select(
+            "stock_code",
+            "quantity_sold",
+            "gross_sales",
+            F.coalesce(F.col("completed_orders"), F.lit(0)).cast("long").alias(
+                "completed_orders"
+            ),
+            F.coalesce(F.col("known_customers"), F.lit(0)).cast("long").alias(
+                "known_customers"
+            ),
+            "cancelled_quantity",
+            "cancellation_value",
+            "net_recorded_value",
+            "_kept_rows",
+        )
+    )
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
