@@ -16,12 +16,18 @@ from invoice_marts.functions import (
     is_sale,
     long_sum_when,
     money,
+    money_of_unscaled,
     money_when,
     month_start,
     ratio,
     wall_clock_date,
 )
-from invoice_marts.operators.reports import grain_measures, invoice_grain, monthly_measures
+from invoice_marts.operators.reports import (
+    distinct_per_key,
+    grain_measures,
+    invoice_grain,
+    monthly_measures,
+)
 from invoice_marts.operators.ranking import top_n
 
 
@@ -59,35 +65,51 @@ def country_monthly_sales(lines: DataFrame) -> DataFrame:
 
 
 def product_monthly_sales(lines: DataFrame) -> DataFrame:
-    """Units and value per stock code and month; adjustment-only codes included."""
-    return (
-        lines.withColumn("transaction_month", month_start())
-        .groupBy("stock_code", "transaction_month")
-        .agg(
-            long_sum_when(is_sale(), F.col("quantity").cast("long")).alias("quantity_sold"),
-            money_when(is_sale()).alias("gross_sales"),
-            long_sum_when(is_cancellation(), abs_quantity()).alias("cancelled_quantity"),
-            money_when(is_cancellation(), abs_amount()).alias("cancellation_value"),
-            money(F.col("line_amount")).alias("net_recorded_value"),
-            distinct_when(is_sale(), "invoice").alias("completed_orders"),
-        )
+    """Units and value per stock code and month; adjustment-only codes included.
+
+    Sums come from one aggregation; completed orders from de-duplicated
+    ``(stock_code, month, invoice)`` triples of the sale lines.
+    """
+    month = lines.withColumn("transaction_month", month_start())
+    keys = ["stock_code", "transaction_month"]
+    sums = month.groupBy(*keys).agg(
+        long_sum_when(is_sale(), F.col("quantity").cast("long")).alias("quantity_sold"),
+        money_when(is_sale()).alias("gross_sales"),
+        long_sum_when(is_cancellation(), abs_quantity()).alias("cancelled_quantity"),
+        money_when(is_cancellation(), abs_amount()).alias("cancellation_value"),
+        money(F.col("line_amount")).alias("net_recorded_value"),
+    )
+    orders = distinct_per_key(month.where(is_sale()), keys, "invoice", "completed_orders")
+    return sums.join(orders, on=keys, how="left").select(
+        *keys,
+        "quantity_sold",
+        "gross_sales",
+        "cancelled_quantity",
+        "cancellation_value",
+        "net_recorded_value",
+        F.coalesce(F.col("completed_orders"), F.lit(0)).cast("long").alias("completed_orders"),
     )
 
 
 def invoice_summary(lines: DataFrame) -> DataFrame:
-    """One row per document: class counts, values, customers, markets and time range."""
-    return lines.groupBy("invoice").agg(
-        F.count(F.lit(1)).cast("long").alias("line_count"),
-        count_when(is_sale()).alias("sale_lines"),
-        count_when(is_cancellation()).alias("cancellation_lines"),
-        count_when(is_adjustment()).alias("adjustment_lines"),
-        money_when(is_sale()).alias("gross_sales"),
-        money(F.col("line_amount")).alias("net_recorded_value"),
+    """One row per document: class counts, values, customers, markets and time range.
+
+    Lines are first reduced to one row per ``(invoice, customer, country)`` (normally one per
+    document); the distinct customer and market counts then run on that small grain.
+    """
+    grain = invoice_grain(lines, "country")
+    return grain.groupBy("invoice").agg(
+        F.sum("g_rows").cast("long").alias("line_count"),
+        F.sum("g_sale_rows").cast("long").alias("sale_lines"),
+        F.sum("g_cancel_rows").cast("long").alias("cancellation_lines"),
+        F.sum("g_adjust_rows").cast("long").alias("adjustment_lines"),
+        money_of_unscaled(F.col("g_sale_value")).alias("gross_sales"),
+        money_of_unscaled(F.col("g_net_value")).alias("net_recorded_value"),
         F.count_distinct("customer_id").cast("long").alias("customer_count"),
         F.max(F.col("customer_id").isNull()).alias("has_anonymous_lines"),
         F.count_distinct("country").cast("long").alias("country_count"),
-        F.min("invoice_timestamp").alias("first_timestamp"),
-        F.max("invoice_timestamp").alias("last_timestamp"),
+        F.min("g_first_ts").alias("first_timestamp"),
+        F.max("g_last_ts").alias("last_timestamp"),
     )
 
 

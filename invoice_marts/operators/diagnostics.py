@@ -15,9 +15,11 @@ from invoice_marts.functions import (
     is_cancellation,
     is_sale,
     money,
+    money_of_unscaled,
     money_when,
     month_start,
     row_class,
+    unscaled,
 )
 
 
@@ -78,30 +80,43 @@ def cancellation_flag_mismatches(lines: DataFrame) -> DataFrame:
 
 
 def multi_customer_invoices(lines: DataFrame) -> DataFrame:
-    """Documents naming more than one customer or more than one market."""
+    """Documents naming more than one customer or more than one market.
+
+    Counted over a ``(invoice, customer, country)`` grain, normally one row per document.
+    """
     return (
-        lines.groupBy("invoice")
+        lines.groupBy("invoice", "customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("g_rows"))
+        .groupBy("invoice")
         .agg(
             F.count_distinct("customer_id").cast("long").alias("customer_count"),
             F.count_distinct("country").cast("long").alias("country_count"),
             F.max(F.col("customer_id").isNull()).alias("has_anonymous_lines"),
-            F.count(F.lit(1)).cast("long").alias("line_count"),
+            F.sum("g_rows").cast("long").alias("line_count"),
         )
         .where((F.col("customer_count") > 1) | (F.col("country_count") > 1))
     )
 
 
 def month_spanning_invoices(lines: DataFrame) -> DataFrame:
-    """Completed orders whose sale lines fall in more than one calendar month."""
-    return (
+    """Completed orders whose sale lines fall in more than one calendar month.
+
+    Sale lines are first reduced to one row per ``(invoice, month)``, so the months of an
+    invoice are counted as rows, without a distinct aggregate.
+    """
+    per_month = (
         lines.where(is_sale())
         .withColumn("_month", month_start())
-        .groupBy("invoice")
+        .groupBy("invoice", "_month")
+        .agg(F.sum(unscaled(F.col("line_amount"))).alias("_value"))
+    )
+    return (
+        per_month.groupBy("invoice")
         .agg(
             F.min("_month").alias("first_month"),
             F.max("_month").alias("last_month"),
-            F.count_distinct("_month").cast("long").alias("month_count"),
-            money(F.col("line_amount")).alias("gross_sales"),
+            F.count(F.lit(1)).cast("long").alias("month_count"),
+            money_of_unscaled(F.col("_value")).alias("gross_sales"),
         )
         .where(F.col("month_count") >= 2)
     )

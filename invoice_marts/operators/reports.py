@@ -193,18 +193,19 @@ def latest_descriptions(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_per_key(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def distinct_per_key(rows: DataFrame, key: str | list[str], value: str, name: str) -> DataFrame:
     """Exact number of distinct non-NULL ``value`` per ``key``, by de-duplicating pairs.
 
     The pairs are de-duplicated with a hash aggregation (combined on every task before
     the shuffle) and then counted per key; unlike a distinct aggregate mixed with other
     aggregates, no line is expanded once per distinct count.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     return (
         rows.where(F.col(value).isNotNull())
-        .select(key, value)
+        .select(*keys, value)
         .distinct()
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).cast("long").alias(name))
     )
 
