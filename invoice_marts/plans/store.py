@@ -68,29 +68,31 @@ class PartitionedStore:
             return None
 
     def snapshot(self) -> Snapshot:
-        """The latest complete version (version 0 and no partitions for a new table)."""
+        """The latest complete version (version 0 and no partitions for a new table).
+
+        One small aggregate per version finds the complete ones and the deliveries they
+        committed; then only the records of the latest complete version are read.
+        """
         commits = self._commits()
         if commits is None:
             return Snapshot(0, {}, set())
-        complete = (
+        versions = (
             commits.groupBy("version")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("part_count").alias("declared"))
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.max("part_count").alias("declared"),
+                F.first("delivery_id").alias("delivery_id"),
+            )
             .where(F.col("n") == F.col("declared"))
+            .select("version", "delivery_id")
+            .collect()
         )
-        latest = complete.agg(F.max("version")).collect()[0][0]
-        if latest is None:
+        if not versions:
             return Snapshot(0, {}, set())
+        latest = max(int(v["version"]) for v in versions)
         rows = commits.where(F.col("version") == latest).limit(MAX_PARTITIONS + 1).collect()
-        deliveries = {
-            r[0]
-            for r in commits.join(complete.select("version"), on="version", how="left_semi")
-            .where(F.col("version") <= latest)
-            .select("delivery_id")
-            .distinct()
-            .collect()
-        }
         parts = {r["part_key"]: r["part_path"] for r in rows if r["part_path"]}
-        return Snapshot(int(latest), parts, deliveries)
+        return Snapshot(latest, parts, {v["delivery_id"] for v in versions})
 
     def read(self, keys: list[str] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
         """Rows of the given partition keys (all when None) at a snapshot."""
