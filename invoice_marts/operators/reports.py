@@ -177,22 +177,6 @@ def monthly_from_grain(grain: DataFrame) -> DataFrame:
     return grain_measures(grain, "transaction_month").orderBy("transaction_month")
 
 
-def latest_descriptions(lines: DataFrame) -> DataFrame:
-    """Per stock code, the description at the latest timestamp; ties go to the greatest text.
-
-    Lines are first hash-aggregated to one row per ``(stock_code, description)``; the
-    sort-based pick of the latest text then runs over that small table only.
-    """
-    texts = (
-        lines.where(F.col("description").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(F.max("invoice_timestamp").alias("last_seen"))
-    )
-    return texts.groupBy("stock_code").agg(
-        F.max(F.struct("last_seen", "description"))["description"].alias("description")
-    )
-
-
 def distinct_per_key(rows: DataFrame, key: str | list[str], value: str, name: str) -> DataFrame:
     """Exact number of distinct non-NULL ``value`` per ``key``, by de-duplicating pairs.
 
@@ -211,25 +195,45 @@ def distinct_per_key(rows: DataFrame, key: str | list[str], value: str, name: st
 
 
 def product_measures(lines: DataFrame) -> DataFrame:
-    """Per stock code measures over all its rows, with the sale-or-cancellation row count.
-
-    Sums come from one aggregation of the lines; the two distinct counts from
-    de-duplicated ``(stock_code, invoice)`` and ``(stock_code, customer)`` pairs of the sale
-    lines. The three per-code tables are small and joined on the code.
+    """Per stock code measures, the latest description and the sale-or-cancellation rows.
+
+    - Sums and the latest description come from one aggregation per
+      ``(stock_code, description)`` (a small table: a code carries a few texts), folded
+      per code, where the latest text is picked (latest timestamp, then greatest text).
+    - The two distinct counts come from de-duplicated ``(stock_code, invoice)`` and
+      ``(stock_code, customer)`` pairs of the sale lines, each combined on every task before
+      its shuffle; no line is expanded once per distinct count.
     """
-    sums = lines.groupBy("stock_code").agg(
-        long_sum_when(is_sale(), F.col("quantity").cast("long")).alias("quantity_sold"),
-        money_when(is_sale()).alias("gross_sales"),
-        long_sum_when(is_cancellation(), abs_quantity()).alias("cancelled_quantity"),
-        money_when(is_cancellation(), abs_amount()).alias("cancellation_value"),
-        money(F.col("line_amount")).alias("net_recorded_value"),
-        count_when(~is_adjustment()).alias("_kept_rows"),
+    sale, cancel = is_sale(), is_cancellation()
+    per_text = lines.groupBy("stock_code", "description").agg(
+        F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("t_quantity_sold"),
+        F.sum(F.when(sale, unscaled(F.col("line_amount")))).alias("t_gross"),
+        F.sum(F.when(cancel, abs_quantity())).alias("t_cancelled_quantity"),
+        F.sum(F.when(cancel, unscaled(abs_amount()))).alias("t_cancel_value"),
+        F.sum(unscaled(F.col("line_amount"))).alias("t_net"),
+        F.count_if(sale | cancel).alias("t_kept"),
+        F.max("invoice_timestamp").alias("t_last_seen"),
+    )
+    latest = F.max(
+        F.when(F.col("description").isNotNull(), F.struct("t_last_seen", "description"))
     )
-    sales = lines.where(is_sale())
-    orders = distinct_per_key(sales, "stock_code", "invoice", "completed_orders")
-    customers = distinct_per_key(sales, "stock_code", "customer_id", "known_customers")
+    per_code = per_text.groupBy("stock_code").agg(
+        F.coalesce(F.sum("t_quantity_sold"), F.lit(0)).cast("long").alias("quantity_sold"),
+        money_of_unscaled(F.col("t_gross")).alias("gross_sales"),
+        F.coalesce(F.sum("t_cancelled_quantity"), F.lit(0)).cast("long").alias(
+            "cancelled_quantity"
+        ),
+        money_of_unscaled(F.col("t_cancel_value")).alias("cancellation_value"),
+        money_of_unscaled(F.col("t_net")).alias("net_recorded_value"),
+        F.sum("t_kept").alias("_kept_rows"),
+        latest["description"].alias("_latest_description"),
+    )
+
+    sold = lines.where(sale)
+    orders = distinct_per_key(sold, "stock_code", "invoice", "completed_orders")
+    customers = distinct_per_key(sold, "stock_code", "customer_id", "known_customers")
     return (
-        sums.join(orders, on="stock_code", how="left")
+        per_code.join(orders, on="stock_code", how="left")
         .join(customers, on="stock_code", how="left")
         .select(
             "stock_code",
@@ -245,6 +249,7 @@ def product_measures(lines: DataFrame) -> DataFrame:
             "cancellation_value",
             "net_recorded_value",
             "_kept_rows",
+            "_latest_description",
         )
     )
 
@@ -253,24 +258,23 @@ def product_performance(lines: DataFrame) -> DataFrame:
     """Units, value, reach and cancellations per stock code with any sale or cancellation.
 
     Codes with only adjustment rows are left out, but codes that stay keep their
-    adjustments in the net value.
+    adjustments in the net value. The description is the text at the code's latest
+    timestamp (ties to the greatest text), or ``(missing description)``.
     """
-    measures = product_measures(lines).where(F.col("_kept_rows") > 0).drop("_kept_rows")
-    return (
-        measures.join(latest_descriptions(lines), on="stock_code", how="left")
-        .select(
-            "stock_code",
-            F.coalesce(F.col("description"), F.lit(MISSING_DESCRIPTION)).alias("description"),
-            "quantity_sold",
-            "gross_sales",
-            "completed_orders",
-            "known_customers",
-            "cancelled_quantity",
-            "cancellation_value",
-            "net_recorded_value",
-        )
-        .orderBy(F.desc("gross_sales"), F.asc("stock_code"))
-    )
+    measures = product_measures(lines).where(F.col("_kept_rows") > 0)
+    return measures.select(
+        "stock_code",
+        F.coalesce(F.col("_latest_description"), F.lit(MISSING_DESCRIPTION)).alias(
+            "description"
+        ),
+        "quantity_sold",
+        "gross_sales",
+        "completed_orders",
+        "known_customers",
+        "cancelled_quantity",
+        "cancellation_value",
+        "net_recorded_value",
+    ).orderBy(F.desc("gross_sales"), F.asc("stock_code"))
 
 
 def country_performance(lines: DataFrame) -> DataFrame:
