@@ -9,9 +9,7 @@ from invoice_marts.functions import (
     abs_amount,
     abs_quantity,
     cancellation_rate_pct,
-    count_when,
     distinct_when,
-    is_adjustment,
     is_cancellation,
     is_sale,
     long_sum_when,
@@ -157,16 +155,24 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
 
 
 def anonymous_sales_share(lines: DataFrame) -> DataFrame:
-    """Per month, the gross sales and completed orders that come from anonymous buyers."""
+    """Per month, the gross sales and completed orders that come from anonymous buyers.
+
+    Sale lines are reduced to the invoice grain first, so the distinct count of anonymous
+    documents runs over about one row per document.
+    """
+    month = lines.where(is_sale()).withColumn("transaction_month", month_start())
+    grain = invoice_grain(month, "transaction_month")
     anonymous = F.col("customer_id").isNull()
     return (
-        lines.where(is_sale())
-        .withColumn("transaction_month", month_start())
-        .groupBy("transaction_month")
+        grain.groupBy("transaction_month")
         .agg(
-            money(F.col("line_amount")).alias("gross_sales"),
-            money_when(anonymous).alias("anonymous_gross_sales"),
-            money_when(~anonymous).alias("known_gross_sales"),
+            money_of_unscaled(F.col("g_sale_value")).alias("gross_sales"),
+            money_of_unscaled(F.when(anonymous, F.col("g_sale_value"))).alias(
+                "anonymous_gross_sales"
+            ),
+            money_of_unscaled(F.when(~anonymous, F.col("g_sale_value"))).alias(
+                "known_gross_sales"
+            ),
             distinct_when(anonymous, "invoice").alias("anonymous_completed_orders"),
         )
         .withColumn(

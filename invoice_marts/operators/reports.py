@@ -22,7 +22,6 @@ from invoice_marts.functions import (
     is_adjustment,
     is_cancellation,
     is_sale,
-    long_sum_when,
     money,
     money_of_unscaled,
     money_when,
