@@ -19,7 +19,7 @@ from invoice_marts.functions import (
     ratio,
     wall_clock_date,
 )
-from invoice_marts.operators.sequence import hour_bucket, number_within_groups
+from invoice_marts.operators.sequence import minute_bucket, number_within_groups
 
 ORDER_COLUMNS = (
     "customer_id",
@@ -74,7 +74,7 @@ def number_orders(orders: DataFrame) -> DataFrame:
         group_cols=["customer_id"],
         order_cols=["order_timestamp", "invoice"],
         out_col="customer_order_number",
-        bucket=hour_bucket("order_timestamp"),
+        bucket=minute_bucket("order_timestamp"),
     )
     return numbered.select(
         "customer_id",

@@ -6,9 +6,9 @@ the work alone. Here such a hot group is cut into time buckets that follow the o
 
 1. rows are numbered inside each ``(group, bucket)`` window, which spreads a hot group over
    as many tasks as it has buckets;
-2. a small table counts rows per ``(group, bucket)`` and turns the counts into running
-   offsets per group; a group has at most one row per bucket, so this window is bounded by
-   the time span of the data, not by its volume;
+2. a table counts rows per ``(group, bucket)`` and turns the counts into running offsets
+   per group; a group has at most one row per bucket, so this window is bounded by the
+   time span of the data, not by its volume;
 3. the offset of each row's bucket is added to its local number.
 
 The result equals the single-window number exactly, because buckets are a monotone function
@@ -38,6 +38,15 @@ def hour_bucket(ts: str) -> Column:
     return days * F.lit(24) + F.hour(col).cast("long")
 
 
+def minute_bucket(ts: str) -> Column:
+    """Whole minutes since 1970-01-01 of a zoneless timestamp, read as wall-clock time.
+
+    A group has at most one offset row per minute of the data's time span (about a
+    million for two years), whatever its volume.
+    """
+    return hour_bucket(ts) * F.lit(60) + F.minute(F.col(ts)).cast("long")
+
+
 # A group with at most this many rows is numbered in one window partition.
 HOT_GROUP_ROWS = 1_000_000
 # At most this many hot groups are broadcast to the tasks; above it, every group is split.
