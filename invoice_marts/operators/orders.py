@@ -17,6 +17,7 @@ from invoice_marts.functions import (
     money_of_unscaled,
     month_start,
     ratio,
+    unscaled,
     wall_clock_date,
 )
 from invoice_marts.operators.sequence import minute_bucket, number_within_groups
@@ -148,17 +149,26 @@ def tied_customer_orders(orders: DataFrame) -> DataFrame:
 
 
 def customer_cohort_retention(orders: DataFrame) -> DataFrame:
-    """Customers grouped by the month of their first order, followed through later months."""
+    """Customers grouped by the month of their first order, followed through later months.
+
+    Orders are first reduced to one row per ``(customer, order_month)``, so even the
+    busiest customer brings at most one row per month to the join with its cohort, and
+    active customers are counted as rows.
+    """
+    per_month = orders.groupBy("customer_id", "order_month").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum(unscaled(F.col("order_value"))).alias("_value"),
+    )
     cohorts = orders.where(F.col("customer_order_number") == 1).select(
         "customer_id", F.col("order_month").alias("cohort_month")
     )
     return (
-        orders.join(cohorts, on="customer_id", how="inner")
+        per_month.join(cohorts, on="customer_id", how="inner")
         .groupBy("cohort_month", "order_month")
         .agg(
-            F.count_distinct("customer_id").cast("long").alias("active_customers"),
-            F.count(F.lit(1)).cast("long").alias("orders"),
-            money(F.col("order_value")).alias("order_value"),
+            F.count(F.lit(1)).cast("long").alias("active_customers"),
+            F.sum("_orders").cast("long").alias("orders"),
+            money_of_unscaled(F.col("_value")).alias("order_value"),
         )
         .select(
             "cohort_month",
