@@ -8,11 +8,14 @@ is confirmed on the full shingle sets, and confirmed links are joined into compo
 Documents with equal shingle sets form a class and are compared once. Inside a table's
 bucket each class is first compared with a few hub classes, which joins ordinary groups
 without comparing all pairs. Buckets that still hold several components are then compared
-pair by pair across those components, so no link that the tables offer is lost.
+pair by pair across those components, so no link that the tables offer is lost. Pairs whose
+minhashes agree far too rarely are dropped before their shingle sets are fetched; that loses
+one link in 100,000 at most.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +28,9 @@ from invoice_marts.llm.components import smallest_member
 from invoice_marts.session import work_dir
 
 #: Sketches in each of the two collections, and minhashes in each sketch. Documents at a
-#: similarity of 0.8 (0.85) miss all tables with a probability of 0.2 (0.03) per cent.
-SKETCHES = 7
-ROWS = 2
+#: similarity of 0.8 (0.85) miss all tables with a probability of 0.3 (0.04) per cent.
+SKETCHES = 9
+ROWS = 3
 #: Hubs that a bucket's classes are compared with first.
 HUBS = 3
 
@@ -52,22 +55,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     texts = words.keyed_texts(docs)
     sketches = texts.mapInArrow(
         _sketch(shingle),
-        "doc_id long, text_key long, n_shingles long, set_key long, sketch array<long>",
+        "doc_id long, text_key long, n_shingles long, set_key long, sketch array<long>, marks array<tinyint>",
     ).checkpoint()
     classes = (
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "text_key", "sketch")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "text_key", "sketch", "marks")).alias("first"))
         .select("set_key", "n_shingles", "first.*")
         .checkpoint()
     )
     buckets = _buckets(classes).checkpoint()
     sets = (
-        texts.join(buckets.select("doc_id", "text_key").distinct(), ["doc_id", "text_key"])
+        texts.join(
+            classes.select("doc_id", "text_key").join(buckets.select("doc_id").distinct(), "doc_id"),
+            ["doc_id", "text_key"],
+        )
         .mapInArrow(_shingles(shingle), "doc_id long, shingles array<long>")
         .checkpoint()
     )
-    groups = smallest_member(_links(buckets, sets, percent)).withColumnRenamed("id", "class_id")
+    marks = classes.select("doc_id", "marks")
+    groups = smallest_member(_links(buckets, marks, sets, percent)).withColumnRenamed("id", "class_id")
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(
@@ -92,22 +99,20 @@ def _buckets(classes: DataFrame) -> DataFrame:
     tables = F.flatten(
         F.transform(half[0], lambda a, i: F.transform(half[1], lambda b, j: F.xxhash64(a, b, i, j)))
     )
-    keys = classes.select(
-        "doc_id", "text_key", "n_shingles", F.posexplode(tables).alias("table", "bucket")
-    )
+    keys = classes.select("doc_id", F.explode(tables).alias("bucket"))
     hubs = (
         keys.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
-            F.min(F.struct(F.xxhash64("doc_id", F.col("table") % HUBS), "doc_id")).alias("hub"),
+            F.min(F.struct(F.xxhash64("doc_id", F.col("bucket") % HUBS), "doc_id")).alias("hub"),
         )
         .where("size > 1")
         .select("bucket", F.col("hub.doc_id").alias("hub_id"))
     )
-    return keys.drop("table").join(hubs, "bucket")
+    return keys.join(hubs, "bucket")
 
 
-def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(buckets: DataFrame, marks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All confirmed links that matter for the components.
 
     Each pass compares the classes of a bucket with its hub. Then only classes outside the
@@ -116,7 +121,7 @@ def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     otherwise new hubs are tried first.
     """
     hubs = buckets.where("doc_id != hub_id").select("doc_id", "hub_id")
-    links = _confirmed(hubs, sets, percent).checkpoint()
+    links = _confirmed(hubs, marks, sets, percent).checkpoint()
     n_links, n_rows, salt = links.count(), buckets.count(), 0
     while True:
         salt += 1
@@ -137,9 +142,9 @@ def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         work = outside.agg(F.sum("size")).first()[0] or 0
         if work == 0:
             return links
-        last = work <= 10 * n_rows
+        last = work <= n_rows
         if not last:
-            found = _confirmed(outside.select("doc_id", "hub_id"), sets, percent)
+            found = _confirmed(outside.select("doc_id", "hub_id"), marks, sets, percent)
             links = links.union(found).distinct().checkpoint()
             last, n_links = links.count() == n_links, links.count()
         if last:
@@ -147,16 +152,25 @@ def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = outside.join(other, "bucket").where("component != with").select(
                 F.greatest("doc_id", "other_id"), F.least("doc_id", "other_id")
             )
-            return links.union(_confirmed(pairs, sets, percent))
+            return links.union(_confirmed(pairs, marks, sets, percent))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    shared = F.size(F.array_intersect("one", "two"))
-    return (
+    n, share = len(_FACTORS), percent / 100
+    least = n * share - 4.5 * math.sqrt(n * share * (1 - share))
+    equal = F.size(F.filter(F.zip_with("one", "two", lambda x, y: x == y), lambda same: same))
+    likely = (
         pairs.toDF("a", "b")
         .distinct()
-        .join(sets.toDF("a", "one"), "a")
+        .join(marks.toDF("a", "one"), "a")
+        .join(marks.toDF("b", "two"), "b")
+        .where(equal >= least)
+        .select("a", "b")
+    )
+    shared = F.size(F.array_intersect("one", "two"))
+    return (
+        likely.join(sets.toDF("a", "one"), "a")
         .join(sets.toDF("b", "two"), "b")
         .where(100 * shared >= percent * (F.size("one") + F.size("two") - shared))
         .select("a", "b")
@@ -198,17 +212,21 @@ def _sketch(length: int):
                     batch.column("text_key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(rows) + 1, dtype=np.int32) * 2 * SKETCHES),
-                        pa.array(np.ascontiguousarray(rows).view(np.int64).ravel()),
-                    ),
+                    _lists(rows.view(np.int64)),
+                    _lists((least >> np.uint64(56)).astype(np.uint8).view(np.int8).reshape(len(rows), -1)),
                 ],
-                names=["doc_id", "text_key", "n_shingles", "set_key", "sketch"],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "sketch", "marks"],
             )
 
     return emit
 
 
+def _lists(table: np.ndarray) -> pa.ListArray:
+    """The rows of a two-dimensional array as lists."""
+    ends = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(table).ravel()))
+
+
 def _shingles(length: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
