@@ -40,12 +40,12 @@ _TABLE = np.empty((len(_FACTORS), 4096), np.uint64)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` for every row.
 
     Words are compared with A-Z in lower case. Documents are linked if ``100 * shared >=
     percent * all`` for their sets of distinct ``shingle``-word sequences; a text with fewer
     words is one sequence. ``component_id`` is the smallest ``doc_id`` reachable over links,
-    and ``kept`` marks the document that has it.
+    and ``kept`` marks the document that has it. ``text_key`` is the text's ``xxhash64``.
 
     Null texts and texts without words have no shingles and are linked with nothing. Rows
     that share a ``doc_id`` are each judged by their own text. A row without a ``doc_id`` is
@@ -76,7 +76,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     marks = classes.select("doc_id", "marks")
     groups = smallest_member(_links(buckets, marks, sets, percent)).withColumnRenamed("id", "class_id")
     return (
-        sketches.select("doc_id", "n_shingles", "set_key")
+        sketches.select("doc_id", "text_key", "n_shingles", "set_key")
         .join(
             classes.select("set_key", "n_shingles", F.col("doc_id").alias("class_id")),
             ["set_key", "n_shingles"],
@@ -89,6 +89,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
             "n_shingles",
             F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
             F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+            "text_key",
         )
     )
 

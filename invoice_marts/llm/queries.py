@@ -15,7 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoice_marts.llm import byte_bpe, fingerprints, near_dedup, packing, substring_dedup
+from invoice_marts.llm import (
+    byte_bpe,
+    fingerprints,
+    language,
+    line_dedup,
+    main_text,
+    near_dedup,
+    neighbours,
+    packing,
+    substring_dedup,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +58,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line, exactly or but for one edit."""
+    cleaned = line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order MinHash fingerprints, with their likeness to an edited and to another text."""
     return fingerprints.half_replaced(_table(spark, data_dir, "documents"))
@@ -64,11 +81,46 @@ def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), percent=85, shingle=3)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the labels is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, data_dir, "pages")
+    texts = main_text.extract(pages, main_text.train(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 4,096 tokens."""
     packed = packing.pack(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))

@@ -30,13 +30,16 @@ KEYS = ["doc_id", "text_key"]
 LEVELS = 3
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, carry: str | None = None
+) -> DataFrame:
     """``doc_id``, ``text`` without its repeated words, ``n_words`` and ``n_removed``.
 
     One row comes back per input row. White space around kept words stays as it was. A null
     text stays null with zero words. Rows that share a ``doc_id`` count as one document and
     are not compared with each other; rows without a ``doc_id`` are not compared at all and
-    come back unchanged. Other columns are not read.
+    come back unchanged. Other columns are not read, but for one named by ``carry``, which
+    comes back as ``carried``.
     """
     work_dir(docs.sparkSession)
     texts = words.keyed_texts(docs)
@@ -80,8 +83,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     removed = copies.select(*KEYS, F.lit(True).alias("copy"), F.lit(None).cast("array<int>").alias("places"))
     if passages is not None:
         removed = removed.unionByName(passages.select(*KEYS, F.lit(False).alias("copy"), "places"))
-    return texts.join(removed, KEYS, "left").select("doc_id", "text", "copy", "places").mapInArrow(
-        _without(min_words), "doc_id long, text string, n_words long, n_removed long"
+    return words.keyed_texts(docs, carry).join(removed, KEYS, "left").drop("text_key").mapInArrow(
+        _without(min_words),
+        "doc_id long, text string, n_words long, n_removed long" + words.carried_type(docs, carry),
     )
 
 
@@ -223,9 +227,11 @@ def _without(full: int):
             if changed:
                 old = texts.to_pylist()
                 texts = pa.array([changed.get(i, x) for i, x in enumerate(old)], pa.string())
+            carried = [x for x in batch.schema.names if x == "carried"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), texts, pa.array(n_words), pa.array(n_removed)],
-                names=["doc_id", "text", "n_words", "n_removed"],
+                [batch.column("doc_id"), texts, pa.array(n_words), pa.array(n_removed)]
+                + [batch.column(x) for x in carried],
+                names=["doc_id", "text", "n_words", "n_removed", *carried],
             )
 
     return emit

@@ -42,9 +42,18 @@ _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``text_key``, which tells apart rows that share a doc_id."""
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+def keyed_texts(docs: DataFrame, carry: str | None = None) -> DataFrame:
+    """``doc_id``, ``text`` and ``text_key``, which tells apart rows that share a doc_id.
+
+    ``carry`` names one more column to take along as ``carried``; a struct of many will do.
+    """
+    carried = [F.col(carry).alias("carried")] if carry else []
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), *carried)
+
+
+def carried_type(docs: DataFrame, carry: str | None) -> str:
+    """The end of an output schema for a column that is taken along."""
+    return f", carried {docs.schema[carry].dataType.simpleString()}" if carry else ""
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
