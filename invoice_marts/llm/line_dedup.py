@@ -119,10 +119,9 @@ def _near_lines(lines: DataFrame, t: int) -> DataFrame:
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    letters = distinct.select("line_key", F.split("line", "").alias("letters"))
     return (
-        pairs.join(letters.toDF("a", "one"), "a")
-        .join(letters.toDF("b", "two"), "b")
+        pairs.join(distinct.toDF("a", "one"), "a")
+        .join(distinct.toDF("b", "two"), "b")
         .where(within_edits("one", "two", t))
         .select("a", "b")
     )
@@ -136,7 +135,7 @@ def _segment(length: Column, i: int, t: int) -> tuple[Column, Column]:
 
 
 def within_edits(one: str, two: str, t: int) -> Column:
-    """Whether two columns of letters are at an edit distance of at most ``t``.
+    """Whether two text columns are at an edit distance of at most ``t``.
 
     Only the ``2 t + 1`` diagonals around the main one of the distance table matter. The
     differences between neighbouring cells of a column on these diagonals are the bits of
@@ -145,10 +144,8 @@ def within_edits(one: str, two: str, t: int) -> Column:
     """
     width = 2 * t + 1
     ones = (1 << width) - 1
-    longer = f"if(size({one}) >= size({two}), {one}, {two})"
-    shorter = f"if(size({one}) >= size({two}), {two}, {one})"
     equal = " + ".join(
-        f"if(get({longer}, j - {t} + {k}) <=> get({shorter}, j), {1 << k}L, 0L)" for k in range(width)
+        f"if(get(p.longer, j - {t} + {k}) <=> get(p.shorter, j), {1 << k}L, 0L)" for k in range(width)
     )
     # Each line names the values that the next ones use.
     steps = [
@@ -167,8 +164,14 @@ def within_edits(one: str, two: str, t: int) -> Column:
     start = (
         f"named_struct('up', {((1 << t) - 1) << (t + 1)}L, 'down', {(1 << (t + 1)) - 1}L, 'cost', 0)"
     )
-    gap = f"abs(size({one}) - size({two}))"
+    gap = f"abs(length({one}) - length({two}))"
     below = f"shiftleft(shiftleft(1L, {gap}) - 1L, {t + 1})"
     total = f"s.cost + bit_count(s.up & {below}) - bit_count(s.down & {below})"
-    places = f"slice(sequence(0, size({shorter})), 1, size({shorter}))"
-    return F.expr(f"{gap} <= {t} and aggregate({places}, {start}, (s, j) -> {state}, s -> {total}) <= {t}")
+    first = f"length({one}) >= length({two})"
+    letters = (
+        f"named_struct('longer', split(if({first}, {one}, {two}), ''), "
+        f"'shorter', split(if({first}, {two}, {one}), ''))"
+    )
+    size = f"least(length({one}), length({two}))"
+    table = f"aggregate(slice(sequence(0, {size}), 1, {size}), {start}, (s, j) -> {state}, s -> {total})"
+    return F.expr(f"{gap} <= {t} and transform(array({letters}), p -> {table})[0] <= {t}")
