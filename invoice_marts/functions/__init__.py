@@ -15,13 +15,13 @@ from invoice_marts.functions.columns import (
     is_sale,
     long_sum_when,
     money,
-    money_of_unscaled,
+    money_total,
     money_when,
     month_start,
     ratio,
     round_half_away,
     row_class,
-    unscaled,
+    exact_amount,
     wall_clock_date,
 )
 
@@ -40,12 +40,12 @@ __all__ = [
     "is_sale",
     "long_sum_when",
     "money",
-    "money_of_unscaled",
+    "money_total",
     "money_when",
     "month_start",
     "ratio",
     "round_half_away",
     "row_class",
-    "unscaled",
+    "exact_amount",
     "wall_clock_date",
 ]

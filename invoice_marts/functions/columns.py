@@ -60,30 +60,19 @@ def month_start(ts: str | Column = "invoice_timestamp") -> Column:
     return F.trunc(wall_clock_date(ts), "month")
 
 
-# Money carries three decimal places.
-_MONEY_SCALE = 1000
-
-
 def money(col: Column) -> Column:
-    """Exact decimal total as decimal(38,3); 0.000 when there is nothing to add.
-
-    Amounts are added as exact unscaled integers (thousandths) and scaled back once: a
-    ``long`` sum runs in generated code, while a sum of ``decimal(18,3)`` widens past 18
-    digits and falls back to arbitrary-precision arithmetic. The result is identical; a
-    total beyond 9.2 quadrillion raises an overflow error (ANSI mode) instead of wrapping.
-    """
-    return money_of_unscaled(unscaled(col))
+    """Exact decimal total as decimal(38,3); 0.000 when there is nothing to add."""
+    return money_total(exact_amount(col))
 
 
-def unscaled(col: Column) -> Column:
-    """A money amount as an exact count of thousandths."""
-    return (col * F.lit(_MONEY_SCALE)).cast("long")
+def exact_amount(col: Column) -> Column:
+    """A money amount wide enough for any total: sums of it stay decimal(38,3)."""
+    return col.cast(MONEY)
 
 
-def money_of_unscaled(col: Column) -> Column:
-    """Total of amounts held as thousandths, as decimal(38,3); 0.000 when empty."""
-    total = F.coalesce(F.sum(col), F.lit(0).cast("long"))
-    return (total.cast("decimal(20,0)") * F.lit(Decimal("0.001"))).cast(MONEY)
+def money_total(col: Column) -> Column:
+    """Total of exact amounts as decimal(38,3); 0.000 when empty."""
+    return F.coalesce(F.sum(col), F.lit(Decimal("0.000"))).cast(MONEY)
 
 
 def money_when(cond: Column, value: str | Column = "line_amount") -> Column:

@@ -8,19 +8,29 @@ never replace the exact counts of the published reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_marts.contract import MONEY
 from invoice_marts.functions import is_sale, month_start
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5% error is a
-# five-sigma event.
-DISTINCT_RSD = 0.01
+# Bits of the distinct-count sketch: 2**14 registers give a relative standard deviation of
+# 0.8%, so a 5% error is a six-sigma event, also for groups with few customers.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile summary: relative rank error at most 1 / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
+def _approx_customers() -> Column:
+    """Estimated distinct known customers; 0 where there are none.
+
+    Identifiers are hashed first because sketches of strings skip the empty one.
+    """
+    known = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
+    sketch = F.hll_sketch_agg(known, SKETCH_BITS)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
 def approx_monthly_known_customers(lines: DataFrame) -> DataFrame:
     """Estimated distinct known buying customers per month."""
     return (
@@ -28,9 +38,7 @@ def approx_monthly_known_customers(lines: DataFrame) -> DataFrame:
         .withColumn("transaction_month", month_start())
         .groupBy("transaction_month")
         .agg(
-            F.approx_count_distinct("customer_id", DISTINCT_RSD)
-            .cast("double")
-            .alias("approx_known_customers")
+            _approx_customers().alias("approx_known_customers")
         )
     )
 
@@ -41,9 +49,7 @@ def approx_product_reach(lines: DataFrame) -> DataFrame:
         lines.where(is_sale())
         .groupBy("stock_code")
         .agg(
-            F.approx_count_distinct("customer_id", DISTINCT_RSD)
-            .cast("double")
-            .alias("approx_known_customers")
+            _approx_customers().alias("approx_known_customers")
         )
     )
 

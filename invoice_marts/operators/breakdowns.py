@@ -14,7 +14,7 @@ from invoice_marts.functions import (
     is_sale,
     long_sum_when,
     money,
-    money_of_unscaled,
+    money_total,
     money_when,
     month_start,
     ratio,
@@ -101,8 +101,8 @@ def invoice_summary(lines: DataFrame) -> DataFrame:
         F.sum("g_sale_rows").cast("long").alias("sale_lines"),
         F.sum("g_cancel_rows").cast("long").alias("cancellation_lines"),
         F.sum("g_adjust_rows").cast("long").alias("adjustment_lines"),
-        money_of_unscaled(F.col("g_sale_value")).alias("gross_sales"),
-        money_of_unscaled(F.col("g_net_value")).alias("net_recorded_value"),
+        money_total(F.col("g_sale_value")).alias("gross_sales"),
+        money_total(F.col("g_net_value")).alias("net_recorded_value"),
         F.count_distinct("customer_id").cast("long").alias("customer_count"),
         F.max(F.col("customer_id").isNull()).alias("has_anonymous_lines"),
         F.count_distinct("country").cast("long").alias("country_count"),
@@ -166,11 +166,11 @@ def anonymous_sales_share(lines: DataFrame) -> DataFrame:
     return (
         grain.groupBy("transaction_month")
         .agg(
-            money_of_unscaled(F.col("g_sale_value")).alias("gross_sales"),
-            money_of_unscaled(F.when(anonymous, F.col("g_sale_value"))).alias(
+            money_total(F.col("g_sale_value")).alias("gross_sales"),
+            money_total(F.when(anonymous, F.col("g_sale_value"))).alias(
                 "anonymous_gross_sales"
             ),
-            money_of_unscaled(F.when(~anonymous, F.col("g_sale_value"))).alias(
+            money_total(F.when(~anonymous, F.col("g_sale_value"))).alias(
                 "known_gross_sales"
             ),
             distinct_when(anonymous, "invoice").alias("anonymous_completed_orders"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_marts.contract import CONTRACT_COLUMNS, MONEY
-from invoice_marts.functions import distinct_when, money_of_unscaled, month_start
+from invoice_marts.functions import distinct_when, money_total, month_start
 from invoice_marts.operators.orders import number_orders, order_rollup
 from invoice_marts.operators.reports import invoice_grain
 
@@ -64,10 +64,10 @@ def monthly_sales_late_delta(loaded: DataFrame, late: DataFrame) -> DataFrame:
     before = F.col(_SOURCE) == LOADED
     sold = F.col("g_sale_rows") > 0
     per_month = grain.groupBy("transaction_month").agg(
-        money_of_unscaled(F.col("g_sale_value")).alias("gross_after"),
-        money_of_unscaled(F.when(before, F.col("g_sale_value"))).alias("gross_before"),
-        money_of_unscaled(F.col("g_net_value")).alias("net_after"),
-        money_of_unscaled(F.when(before, F.col("g_net_value"))).alias("net_before"),
+        money_total(F.col("g_sale_value")).alias("gross_after"),
+        money_total(F.when(before, F.col("g_sale_value"))).alias("gross_before"),
+        money_total(F.col("g_net_value")).alias("net_after"),
+        money_total(F.when(before, F.col("g_net_value"))).alias("net_before"),
         distinct_when(sold, "invoice").alias("orders_after"),
         distinct_when(sold & before, "invoice").alias("orders_before"),
         F.sum(F.when(before, F.col("g_rows")).otherwise(F.lit(0))).alias("_loaded_rows"),

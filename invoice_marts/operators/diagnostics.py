@@ -15,11 +15,11 @@ from invoice_marts.functions import (
     is_cancellation,
     is_sale,
     money,
-    money_of_unscaled,
+    money_total,
     money_when,
     month_start,
     row_class,
-    unscaled,
+    exact_amount,
 )
 
 
@@ -108,7 +108,7 @@ def month_spanning_invoices(lines: DataFrame) -> DataFrame:
         lines.where(is_sale())
         .withColumn("_month", month_start())
         .groupBy("invoice", "_month")
-        .agg(F.sum(unscaled(F.col("line_amount"))).alias("_value"))
+        .agg(F.sum(exact_amount(F.col("line_amount"))).alias("_value"))
     )
     return (
         per_month.groupBy("invoice")
@@ -116,7 +116,7 @@ def month_spanning_invoices(lines: DataFrame) -> DataFrame:
             F.min("_month").alias("first_month"),
             F.max("_month").alias("last_month"),
             F.count(F.lit(1)).cast("long").alias("month_count"),
-            money_of_unscaled(F.col("_value")).alias("gross_sales"),
+            money_total(F.col("_value")).alias("gross_sales"),
         )
         .where(F.col("month_count") >= 2)
     )

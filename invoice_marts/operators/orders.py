@@ -14,10 +14,10 @@ from invoice_marts.contract import MONEY
 from invoice_marts.functions import (
     is_sale,
     money,
-    money_of_unscaled,
+    money_total,
     month_start,
     ratio,
-    unscaled,
+    exact_amount,
     wall_clock_date,
 )
 from invoice_marts.operators.sequence import minute_bucket, number_within_groups
@@ -59,7 +59,7 @@ def order_rollup_from_grain(grain: DataFrame) -> DataFrame:
         .groupBy("customer_id", "invoice")
         .agg(
             F.min("g_first_sale_ts").alias("order_timestamp"),
-            money_of_unscaled(F.col("g_sale_value")).alias("order_value"),
+            money_total(F.col("g_sale_value")).alias("order_value"),
         )
         .withColumn("order_month", month_start("order_timestamp"))
     )
@@ -157,7 +157,7 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     """
     per_month = orders.groupBy("customer_id", "order_month").agg(
         F.count(F.lit(1)).alias("_orders"),
-        F.sum(unscaled(F.col("order_value"))).alias("_value"),
+        F.sum(exact_amount(F.col("order_value"))).alias("_value"),
     )
     cohorts = orders.where(F.col("customer_order_number") == 1).select(
         "customer_id", F.col("order_month").alias("cohort_month")
@@ -168,7 +168,7 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("long").alias("active_customers"),
             F.sum("_orders").cast("long").alias("orders"),
-            money_of_unscaled(F.col("_value")).alias("order_value"),
+            money_total(F.col("_value")).alias("order_value"),
         )
         .select(
             "cohort_month",

@@ -23,10 +23,10 @@ from invoice_marts.functions import (
     is_cancellation,
     is_sale,
     money,
-    money_of_unscaled,
+    money_total,
     money_when,
     month_start,
-    unscaled,
+    exact_amount,
     wall_clock_date,
 )
 
@@ -37,7 +37,7 @@ def invoice_grain(lines: DataFrame, *keys: str | Column) -> DataFrame:
     Every report measure is a sum, a minimum or maximum, or an exact distinct count of
     invoices or customers over sale or cancellation lines. All of these can be taken from
     this grain: sums add up, and an invoice or customer is counted when its grain row has a
-    line of the class. Values are kept as exact thousandths (``long``) until the report.
+    line of the class. Values are exact decimals.
     The grain is a plain hash aggregation, partially combined on every task, so the
     distinct counts that follow run over roughly one row per document instead of one per
     line (and without expanding every line once per distinct count).
@@ -48,13 +48,13 @@ def invoice_grain(lines: DataFrame, *keys: str | Column) -> DataFrame:
         F.count_if(sale).alias("g_sale_rows"),
         F.count_if(cancel).alias("g_cancel_rows"),
         F.count_if(adjust).alias("g_adjust_rows"),
-        F.sum(F.when(sale, unscaled(F.col("line_amount")))).alias("g_sale_value"),
-        F.sum(F.when(cancel, unscaled(abs_amount()))).alias("g_cancel_abs_value"),
-        F.sum(unscaled(F.col("line_amount"))).alias("g_net_value"),
+        F.sum(F.when(sale, exact_amount(F.col("line_amount")))).alias("g_sale_value"),
+        F.sum(F.when(cancel, exact_amount(abs_amount()))).alias("g_cancel_abs_value"),
+        F.sum(exact_amount(F.col("line_amount"))).alias("g_net_value"),
         F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("g_sale_quantity"),
         F.sum(F.when(cancel, abs_quantity())).alias("g_cancel_abs_quantity"),
-        F.sum(F.when(cancel, unscaled(F.col("line_amount")))).alias("g_cancel_value"),
-        F.sum(F.when(adjust, unscaled(F.col("line_amount")))).alias("g_adjust_value"),
+        F.sum(F.when(cancel, exact_amount(F.col("line_amount")))).alias("g_cancel_value"),
+        F.sum(F.when(adjust, exact_amount(F.col("line_amount")))).alias("g_adjust_value"),
         F.count_if(F.col("description").isNull()).alias("g_missing_description"),
         F.count_if(F.col("quantity") <= 0).alias("g_non_positive_quantity"),
         F.count_if(F.col("unit_price") <= 0).alias("g_non_positive_price"),
@@ -81,15 +81,15 @@ def _has(count_col: str) -> Column:
 
 
 def _gross() -> Column:
-    return money_of_unscaled(F.col("g_sale_value")).alias("gross_sales")
+    return money_total(F.col("g_sale_value")).alias("gross_sales")
 
 
 def _cancellation_abs() -> Column:
-    return money_of_unscaled(F.col("g_cancel_abs_value")).alias("cancellation_value")
+    return money_total(F.col("g_cancel_abs_value")).alias("cancellation_value")
 
 
 def _net() -> Column:
-    return money_of_unscaled(F.col("g_net_value")).alias("net_recorded_value")
+    return money_total(F.col("g_net_value")).alias("net_recorded_value")
 
 
 def _orders_count() -> Column:
@@ -206,10 +206,10 @@ def product_measures(lines: DataFrame) -> DataFrame:
     sale, cancel = is_sale(), is_cancellation()
     per_text = lines.groupBy("stock_code", "description").agg(
         F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("t_quantity_sold"),
-        F.sum(F.when(sale, unscaled(F.col("line_amount")))).alias("t_gross"),
+        F.sum(F.when(sale, exact_amount(F.col("line_amount")))).alias("t_gross"),
         F.sum(F.when(cancel, abs_quantity())).alias("t_cancelled_quantity"),
-        F.sum(F.when(cancel, unscaled(abs_amount()))).alias("t_cancel_value"),
-        F.sum(unscaled(F.col("line_amount"))).alias("t_net"),
+        F.sum(F.when(cancel, exact_amount(abs_amount()))).alias("t_cancel_value"),
+        F.sum(exact_amount(F.col("line_amount"))).alias("t_net"),
         F.count_if(sale | cancel).alias("t_kept"),
         F.max("invoice_timestamp").alias("t_last_seen"),
     )
@@ -218,12 +218,12 @@ def product_measures(lines: DataFrame) -> DataFrame:
     )
     per_code = per_text.groupBy("stock_code").agg(
         F.coalesce(F.sum("t_quantity_sold"), F.lit(0)).cast("long").alias("quantity_sold"),
-        money_of_unscaled(F.col("t_gross")).alias("gross_sales"),
+        money_total(F.col("t_gross")).alias("gross_sales"),
         F.coalesce(F.sum("t_cancelled_quantity"), F.lit(0)).cast("long").alias(
             "cancelled_quantity"
         ),
-        money_of_unscaled(F.col("t_cancel_value")).alias("cancellation_value"),
-        money_of_unscaled(F.col("t_net")).alias("net_recorded_value"),
+        money_total(F.col("t_cancel_value")).alias("cancellation_value"),
+        money_total(F.col("t_net")).alias("net_recorded_value"),
         F.sum("t_kept").alias("_kept_rows"),
         latest["description"].alias("_latest_description"),
     )
@@ -359,10 +359,10 @@ def quality_from_grain(grain: DataFrame) -> DataFrame:
         .alias("missing_customer_id_rows"),
         total("g_non_positive_quantity").alias("non_positive_quantity_rows"),
         total("g_non_positive_price").alias("non_positive_price_rows"),
-        money_of_unscaled(F.col("g_sale_value")).alias("sale_value"),
-        money_of_unscaled(F.col("g_cancel_value")).alias("cancellation_value"),
-        money_of_unscaled(F.col("g_adjust_value")).alias("adjustment_value"),
-        money_of_unscaled(F.col("g_net_value")).alias("net_recorded_value"),
+        money_total(F.col("g_sale_value")).alias("sale_value"),
+        money_total(F.col("g_cancel_value")).alias("cancellation_value"),
+        money_total(F.col("g_adjust_value")).alias("adjustment_value"),
+        money_total(F.col("g_net_value")).alias("net_recorded_value"),
         F.min("g_first_ts").alias("earliest_timestamp"),
         F.max("g_last_ts").alias("latest_timestamp"),
     )

@@ -9,6 +9,7 @@ case-folded or de-duplicated.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from invoice_marts.sources.footers import (
     footer_reader,
     read_footers,
 )
-from invoice_marts.sources.listing import file_listing
+from invoice_marts.sources.listing import PARQUET_GLOB, check_source, file_listing
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -93,27 +94,39 @@ def _check_local(footers: list[tuple], allow_nullable: bool) -> dict:
     return {"file_count": len(footers), "row_count": sum(f[1] or 0 for f in footers)}
 
 
-def _validated_files(
-    spark: SparkSession, source: str, allow_nullable: bool
-) -> tuple[list[str], dict]:
-    """List a source, check every footer and return the files with their totals.
+def _validated_scan(
+    spark: SparkSession, sources: list[str], allow_nullable: bool
+) -> tuple[DataFrame, dict]:
+    """Read the sources as one table and check the footer of every file that it reads.
 
     Like Spark's own file listing, a source with few files is checked on the driver and a
     larger one by a distributed job (threshold:
     ``spark.sql.sources.parallelPartitionDiscovery.threshold``).
     """
-    listing = file_listing(spark, source)
-    files = sorted(listing.inputFiles())
-    if not files:
-        raise DataSourceError(f"no Parquet files found under: {source}")
+    files: list[str] = []
+    frames = []
+    for source in sources:
+        frame = (
+            spark.read.schema(CURATED_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", PARQUET_GLOB)
+            .parquet(check_source(source))
+        )
+        found = sorted(frame.inputFiles())
+        if not found:
+            raise DataSourceError(f"no Parquet files found under: {source}")
+        files += found
+        frames.append(frame)
     threshold = int(
         spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
     )
     if len(files) <= threshold:
         read_one = footer_reader()
-        footers = [(path, *read_one(path)) for path in files]
-        return files, _check_local(footers, allow_nullable)
-    return files, validate_footers(read_footers(listing), allow_nullable)
+        totals = _check_local([(path, *read_one(path)) for path in files], allow_nullable)
+    else:
+        listed = spark.createDataFrame([(path,) for path in files], "path string")
+        totals = validate_footers(read_footers(listed), allow_nullable)
+    return reduce(DataFrame.unionAll, frames), totals
 
 
 def curated_scan(
@@ -121,16 +134,12 @@ def curated_scan(
 ) -> DataFrame:
     """The curated lines of one or more sources, validated against the contract.
 
-    Several sources are read as one table (all rows of all files, repeats kept). The
-    returned frame reads exactly the validated file list, so a file landing after the
-    check is not read unchecked.
+    Several sources are read as one table (all rows of all files, repeats kept). The files
+    checked are those that the returned frame reads, so a file landing after the check is
+    not read unchecked. Folder and file names may hold any characters.
     """
     names = [sources] if isinstance(sources, str) else list(sources)
-    files: list[str] = []
-    for source in names:
-        found, _ = _validated_files(spark, source, allow_nullable)
-        files.extend(found)
-    return spark.read.schema(CURATED_SCHEMA).parquet(*files).select(*CONTRACT_COLUMNS)
+    return _validated_scan(spark, names, allow_nullable)[0].select(*CONTRACT_COLUMNS)
 
 
 def inspect_curated_source(spark: SparkSession, source: str) -> DataFrame:
@@ -138,7 +147,7 @@ def inspect_curated_source(spark: SparkSession, source: str) -> DataFrame:
 
     Rows are counted from the Parquet footers, so nothing but metadata is read.
     """
-    _, totals = _validated_files(spark, source, allow_nullable=False)
+    _, totals = _validated_scan(spark, [source], allow_nullable=False)
     return spark.createDataFrame(
         [
             (

@@ -12,32 +12,43 @@ from conftest import ARROW_CONTRACT, line, write_lines
 from invoice_marts.contract import DataSourceError, SchemaMismatchError
 from invoice_marts.sources import curated, listing
 
-TWO_ROWS = [
-    line("500001", "SKU-1", "Test product", 2, "2011-01-10 09:30:00", "4.5", "12345",
-         "United Kingdom"),
-    line("C500001", "SKU-1", "Test product", -1, "2011-01-12 10:00:00", "4.5", "12345",
-         "United Kingdom"),
+LAMP_ROWS = [
+    line("A88", "LAMP", None, 0, "2024-02-29 23:59:00", "-0.125", None, "Perú"),
+    line("88", "LAMP", "Desk lamp, brass", 12, "2024-02-29 07:01:00", "33.375", "k-9", "Perú"),
 ]
 
 
 def test_single_file_keeps_exact_values(spark, tmp_path):
-    path = write_lines(str(tmp_path / "one.parquet"), TWO_ROWS)
-    got = sorted(curated.curated_scan(spark, path).collect(), key=lambda r: r.invoice)
-    assert [r.invoice for r in got] == ["500001", "C500001"]
-    assert got[1].line_amount == D("-4.500") and got[0].unit_price == D("4.500")
+    path = write_lines(str(tmp_path / "one.parquet"), LAMP_ROWS)
+    got = sorted(curated.curated_scan(spark, path).collect(), key=lambda r: r.invoice_timestamp)
+    assert [r.invoice for r in got] == ["88", "A88"]
+    assert got[1].line_amount == D("0.000") and got[0].line_amount == D("400.500")
 
 
 def test_nested_directories_and_upper_case_suffix(spark, tmp_path):
-    write_lines(str(tmp_path / "batch=1" / "a.parquet"), TWO_ROWS[:1])
-    write_lines(str(tmp_path / "batch=2" / "deeper" / "B.PARQUET"), TWO_ROWS[1:])
+    write_lines(str(tmp_path / "batch=1" / "a.parquet"), LAMP_ROWS[:1])
+    write_lines(str(tmp_path / "batch=2" / "deeper" / "B.PARQUET"), LAMP_ROWS[1:])
     (tmp_path / "notes.txt").write_text("not data")
     assert curated.curated_scan(spark, str(tmp_path)).count() == 2
 
 
+@pytest.mark.parametrize("files", [1, 40])
+def test_folder_names_with_any_characters(spark, tmp_path, files):
+    folder = tmp_path / "country=United Kingdom & 100% é"
+    for i in range(files):
+        write_lines(str(folder / f"part {i}.parquet"), LAMP_ROWS)
+    scan = curated.curated_scan(spark, str(tmp_path))
+    assert scan.count() == 2 * files and {r.country for r in scan.collect()} == {"Perú"}
+    schema = pa.schema([f for f in ARROW_CONTRACT if f.name != "country"])
+    write_lines(str(folder / "drifted file.parquet"), [{k: v for k, v in r.items() if k != "country"} for r in LAMP_ROWS], schema)
+    with pytest.raises(SchemaMismatchError, match="drifted"):
+        curated.curated_scan(spark, str(tmp_path))
+
+
 def test_hidden_and_temporary_folders_are_skipped(spark, tmp_path):
-    write_lines(str(tmp_path / "a.parquet"), TWO_ROWS)
-    write_lines(str(tmp_path / "_temporary" / "0" / "x.parquet"), TWO_ROWS)
-    write_lines(str(tmp_path / ".staging" / "y.parquet"), TWO_ROWS)
+    write_lines(str(tmp_path / "a.parquet"), LAMP_ROWS)
+    write_lines(str(tmp_path / "_temporary" / "0" / "x.parquet"), LAMP_ROWS)
+    write_lines(str(tmp_path / ".staging" / "y.parquet"), LAMP_ROWS)
     assert curated.curated_scan(spark, str(tmp_path)).count() == 2
 
 
@@ -58,9 +69,9 @@ def test_missing_path_and_wrong_suffix_fail(spark, tmp_path):
 
 
 def test_dropped_column_names_the_file(spark, tmp_path):
-    write_lines(str(tmp_path / "good.parquet"), TWO_ROWS)
+    write_lines(str(tmp_path / "good.parquet"), LAMP_ROWS)
     schema = pa.schema([f for f in ARROW_CONTRACT if f.name != "country"])
-    bad_rows = [{k: v for k, v in r.items() if k != "country"} for r in TWO_ROWS]
+    bad_rows = [{k: v for k, v in r.items() if k != "country"} for r in LAMP_ROWS]
     bad = write_lines(str(tmp_path / "bad.parquet"), bad_rows, schema)
     with pytest.raises(SchemaMismatchError) as err:
         curated.curated_scan(spark, str(tmp_path))
@@ -74,7 +85,7 @@ def test_dropped_column_names_the_file(spark, tmp_path):
 )
 def test_other_drift_is_rejected(spark, tmp_path, change):
     fields = list(ARROW_CONTRACT)
-    rows = [dict(r) for r in TWO_ROWS]
+    rows = [dict(r) for r in LAMP_ROWS]
     if change == "nullable":
         fields = [f.with_nullable(True) for f in fields]
     elif change == "retyped":
@@ -92,7 +103,7 @@ def test_other_drift_is_rejected(spark, tmp_path, change):
 
 def test_lenient_mode_accepts_nullable_footers_and_counts_nulls(spark, tmp_path):
     fields = [f.with_nullable(True) for f in ARROW_CONTRACT]
-    rows = [dict(r) for r in TWO_ROWS]
+    rows = [dict(r) for r in LAMP_ROWS]
     rows[0]["country"] = None
     path = write_lines(str(tmp_path / "spark-written.parquet"), rows, pa.schema(fields))
     df = curated.curated_scan(spark, path, allow_nullable=True)
@@ -107,15 +118,15 @@ def test_lenient_mode_accepts_nullable_footers_and_counts_nulls(spark, tmp_path)
 
 
 def test_inspect_counts_files_and_rows_from_footers(spark, tmp_path):
-    write_lines(str(tmp_path / "a" / "1.parquet"), TWO_ROWS)
-    write_lines(str(tmp_path / "b" / "2.parquet"), TWO_ROWS[:1])
+    write_lines(str(tmp_path / "a" / "1.parquet"), LAMP_ROWS)
+    write_lines(str(tmp_path / "b" / "2.parquet"), LAMP_ROWS[:1])
     (r,) = curated.inspect_curated_source(spark, str(tmp_path)).collect()
     assert (r.table_name, r.file_count, r.row_count) == ("curated_transactions", 2, 3)
     assert r.column_names[0] == "invoice" and len(r.column_names) == 10
 
 
 def test_multiset_of_rows_is_layout_independent(spark, tmp_path):
-    rows = TWO_ROWS + TWO_ROWS[:1]
+    rows = LAMP_ROWS + LAMP_ROWS[:1]
     one = write_lines(str(tmp_path / "one" / "all.parquet"), rows)
     for i, r in enumerate(rows):
         write_lines(str(tmp_path / "many" / f"p{i}" / "f.parquet"), [r])
@@ -125,8 +136,8 @@ def test_multiset_of_rows_is_layout_independent(spark, tmp_path):
 
 
 def test_distributed_footer_check_agrees_with_the_driver_check(spark, tmp_path):
-    write_lines(str(tmp_path / "a" / "good.parquet"), TWO_ROWS)
-    write_lines(str(tmp_path / "b" / "good.parquet"), TWO_ROWS)
+    write_lines(str(tmp_path / "a" / "good.parquet"), LAMP_ROWS)
+    write_lines(str(tmp_path / "b" / "good.parquet"), LAMP_ROWS)
     key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
     before = spark.conf.get(key)
     spark.conf.set(key, "1")
@@ -135,7 +146,7 @@ def test_distributed_footer_check_agrees_with_the_driver_check(spark, tmp_path):
         (r,) = curated.inspect_curated_source(spark, str(tmp_path)).collect()
         assert (r.file_count, r.row_count) == (2, 4)
         schema = pa.schema([f for f in ARROW_CONTRACT if f.name != "country"])
-        bad_rows = [{k: v for k, v in row.items() if k != "country"} for row in TWO_ROWS]
+        bad_rows = [{k: v for k, v in row.items() if k != "country"} for row in LAMP_ROWS]
         write_lines(str(tmp_path / "c" / "bad.parquet"), bad_rows, schema)
         with pytest.raises(SchemaMismatchError, match="bad.parquet"):
             curated.curated_scan(spark, str(tmp_path))
@@ -144,9 +155,9 @@ def test_distributed_footer_check_agrees_with_the_driver_check(spark, tmp_path):
 
 
 def test_file_contract_report_lists_every_difference(spark, tmp_path):
-    write_lines(str(tmp_path / "good.parquet"), TWO_ROWS)
+    write_lines(str(tmp_path / "good.parquet"), LAMP_ROWS)
     schema = pa.schema([f for f in ARROW_CONTRACT if f.name != "country"])
-    bad_rows = [{k: v for k, v in row.items() if k != "country"} for row in TWO_ROWS]
+    bad_rows = [{k: v for k, v in row.items() if k != "country"} for row in LAMP_ROWS]
     write_lines(str(tmp_path / "bad.parquet"), bad_rows, schema)
     rows = sorted(
         (os.path.basename(r.file_path), r.column_position, r.problem, r.expected, r.actual)
