@@ -148,6 +148,8 @@ def _links(buckets: DataFrame, marks: DataFrame, sets: DataFrame, percent: int)
             found = _confirmed(outside.select("doc_id", "hub_id"), marks, sets, percent)
             links = links.union(found).distinct().checkpoint()
             last, n_links = links.count() == n_links, links.count()
+            # Buckets that are settled stay settled, so later passes leave them out.
+            buckets = contested.select("bucket", "doc_id")
         if last:
             other = contested.select("bucket", F.col("doc_id").alias("other_id"), F.col("component").alias("with"))
             pairs = outside.join(other, "bucket").where("component != with").select(
