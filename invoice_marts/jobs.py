@@ -474,3 +474,9 @@ def streaming_landing_validation(spark: SparkSession, data_dir: str) -> DataFram
         checkpoint,
     )
 
+
+def late_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of the later delivery per month: received, and days after their lines."""
+    return deliveries.late_delivery_lateness(
+        tables.late_lines(spark, data_dir), tables.read_table(spark, data_dir, tables.RECEIPTS)
+    )

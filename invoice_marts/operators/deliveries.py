@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_marts.contract import CONTRACT_COLUMNS, MONEY
-from invoice_marts.functions import distinct_when, money_total, month_start
+from invoice_marts.functions import distinct_when, money_total, month_start, wall_clock_date
 from invoice_marts.operators.orders import number_orders, order_rollup
 from invoice_marts.operators.reports import invoice_grain
 
@@ -129,3 +129,28 @@ def relabelled_orders_after_late_batch(loaded: DataFrame, late: DataFrame) -> Da
             "customer_id", "invoice", "number_before", "number_after", "type_before", "type_after"
         )
     )
+
+
+def late_delivery_lateness(late: DataFrame, receipts: DataFrame) -> DataFrame:
+    """How many documents of a delivery arrived, and how many days after their first line.
+
+    One row per month of line timestamps. A document counts once in every month it has
+    lines in, and its earliest receipt counts. Receipts of unknown documents are ignored.
+    """
+    documents = late.groupBy(month_start().alias("transaction_month"), "invoice").agg(
+        F.min("invoice_timestamp").alias("first_line")
+    )
+    received = receipts.groupBy("invoice").agg(F.min("received_at").alias("received_at"))
+    days = F.datediff(wall_clock_date("received_at"), wall_clock_date("first_line")).cast("long")
+    return (
+        documents.join(received, "invoice", "left")
+        .withColumn("days", days)
+        .groupBy("transaction_month")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count("received_at").alias("received_documents"),
+            F.min("days").alias("least_days_late"),
+            F.avg("days").alias("average_days_late"),
+            F.max("days").alias("greatest_days_late"),
+        )
+    )

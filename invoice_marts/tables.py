@@ -16,6 +16,7 @@ LINES = "invoice_lines"
 LATE_LINES = "late_invoice_lines"
 LANDING_FILES = "landing_files"
 PUBLISH_RUNS = "publish_runs"
+RECEIPTS = "late_document_receipts"
 CONTRACT = "curated_contract"
 
 
