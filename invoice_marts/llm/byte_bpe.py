@@ -34,7 +34,9 @@ PATTERN = (
 #: Steps of one recursive query; longer words go on in the next one, which bounds memory.
 STEPS = 50
 #: Words merged by one query.
-WORDS = 20_000
+WORDS = 10_000
+#: Pieces remembered per worker; encoding and decoding run side by side in two workers.
+PIECES = 200_000
 #: A blank before one of these bytes opens a new word whatever came before it: they are
 #: neither white space nor the first byte of a white-space character.
 _OPENS = ~np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -79,7 +81,7 @@ class Merger:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.symbols = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "200MB"})
         merges = [
             (ranks[t[:i]], ranks[t[i:]], rank)
             for t, rank in ranks.items()
@@ -150,7 +152,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _coder(path: str) -> tuple[Remembered, Remembered, np.ndarray]:
     """For one vocabulary: ids by piece of text, bytes by run of ids, and which ids open a run."""
     merger, split = Merger(read_ranks(path)), regex.compile(PATTERN)
-    known = Remembered(merger.merge)
+    known = Remembered(merger.merge, limit=PIECES)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [split.findall(x) for x in pieces]
@@ -159,7 +161,7 @@ def _coder(path: str) -> tuple[Remembered, Remembered, np.ndarray]:
 
     opens = np.zeros(max(merger.ranks.values()) + 1, bool)
     opens[[r for t, r in merger.ranks.items() if t[:1] == b" "]] = True
-    return Remembered(encode), Remembered(merger.decode, np.uint8), opens
+    return Remembered(encode, limit=PIECES), Remembered(merger.decode, np.uint8, PIECES), opens
 
 
 def _blank_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

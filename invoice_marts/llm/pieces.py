@@ -19,8 +19,10 @@ REMEMBERED = 600_000
 class Remembered:
     """Values by piece. ``encode`` maps new pieces to all their values and each one's number."""
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], kind: type = np.int32):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], kind: type = np.int32,
+                 limit: int = REMEMBERED):
         self.encode = encode
+        self.limit = limit
         self.kind = np.dtype(kind)
         self.known: dict = {}
 
@@ -30,7 +32,7 @@ class Remembered:
         distinct = coded.dictionary.to_pylist()
         if not distinct:
             return np.zeros(0, self.kind), np.zeros(0, np.int64)
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.limit:
             self.known.clear()
         new = [x for x in distinct if x not in self.known]
         if new:
