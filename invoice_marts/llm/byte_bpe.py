@@ -36,7 +36,9 @@ STEPS = 50
 #: Words merged by one query.
 WORDS = 10_000
 #: Pieces remembered per worker; encoding and decoding run side by side in two workers.
-PIECES = 200_000
+PIECES = 400_000
+#: Ids decoded together (a longer text stands alone).
+IDS = 300_000
 #: A blank before one of these bytes opens a new word whatever came before it: they are
 #: neither white space nor the first byte of a white-space character.
 _OPENS = ~np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -203,6 +205,16 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(emit, "doc_id long, ids array<int>")
 
 
+def _few_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``IDS`` ids or so."""
+    for batch in batches:
+        sizes = np.asarray(pc.fill_null(pc.list_value_length(batch.column("ids")), 0), np.int64)
+        part = np.cumsum(sizes) // IDS
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, end in zip(starts, np.r_[starts[1:], len(part)], strict=False):
+            yield batch.slice(start, end - start)
+
+
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand for.
 
@@ -211,9 +223,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, bytes_of, opens = _coder(ranks_path)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _few_ids(batches):
             lists = batch.column("ids")
             ids = np.asarray(lists.flatten(), np.int32)
             ends = np.cumsum(np.r_[0, np.asarray(pc.fill_null(pc.list_value_length(lists), 0))])
