@@ -6,8 +6,8 @@ squared tables thus cost only twice ``SKETCHES`` sketches of minhashes. Every ca
 is confirmed on the full shingle sets, and confirmed links are joined into components.
 
 Documents with equal shingle sets form a class and are compared once. Inside a table's
-bucket each class is first compared with a few hub classes, which joins ordinary groups
-without comparing all pairs. Buckets that still hold several components are then compared
+bucket each class is first compared with one hub class, which joins ordinary groups without
+comparing all pairs; classes left outside then try a few hubs of the largest component. Buckets that still hold several components are then compared
 pair by pair across those components, so no link that the tables offer is lost. Pairs whose
 minhashes agree far too rarely are dropped before their shingle sets are fetched; that loses
 one link in 100,000 at most.
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_marts.llm import words
@@ -31,8 +31,8 @@ from invoice_marts.session import work_dir
 #: similarity of 0.8 (0.85) miss all tables with a probability of 0.3 (0.04) per cent.
 SKETCHES = 9
 ROWS = 3
-#: Hubs that a bucket's classes are compared with first.
-HUBS = 3
+#: Hubs of a bucket's largest component that the other classes try in each pass.
+HUBS = 4
 
 _FACTORS = words.mix(np.arange(7, 7 + 2 * SKETCHES * ROWS, dtype=np.uint64)) | np.uint64(1)
 #: Filled anew for each block of shingles.
@@ -55,7 +55,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     texts = words.keyed_texts(docs)
     sketches = texts.mapInArrow(
         _sketch(shingle),
-        "doc_id long, text_key long, n_shingles long, set_key long, sketch array<long>, marks array<tinyint>",
+        "doc_id long, text_key long, n_shingles long, set_key long, sketch array<long>, marks array<long>",
     ).checkpoint()
     classes = (
         sketches.where("n_shingles > 0 and doc_id is not null")
@@ -105,10 +105,10 @@ def _buckets(classes: DataFrame) -> DataFrame:
         keys.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
-            F.min(F.struct(F.xxhash64("doc_id", F.col("bucket") % HUBS), "doc_id")).alias("hub"),
+            F.min("doc_id").alias("hub_id"),
         )
         .where("size > 1")
-        .select("bucket", F.col("hub.doc_id").alias("hub_id"))
+        .select("bucket", "hub_id")
     )
     return keys.join(hubs, "bucket")
 
@@ -132,11 +132,15 @@ def _links(buckets: DataFrame, marks: DataFrame, sets: DataFrame, percent: int)
         )
         largest = (
             members.groupBy("bucket", "component")
-            .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(salt)), "doc_id")).alias("hub"))
+            .agg(
+                F.count("*").alias("n"),
+                F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(salt * HUBS + i))) for i in range(HUBS)])
+                .alias("hubs"),
+            )
             .groupBy("bucket")
-            .agg(F.max(F.struct("n", "component", "hub.doc_id")).alias("main"), F.sum("n").alias("size"))
+            .agg(F.max(F.struct("n", "component", "hubs")).alias("main"), F.sum("n").alias("size"))
             .where("main.n < size")
-            .select("bucket", "size", F.col("main.component").alias("main"), F.col("main.doc_id").alias("hub_id"))
+            .select("bucket", "size", F.col("main.component").alias("main"), "main.hubs")
         )
         contested = members.join(largest, "bucket").checkpoint()
         outside = contested.where("component != main")
@@ -145,7 +149,7 @@ def _links(buckets: DataFrame, marks: DataFrame, sets: DataFrame, percent: int)
             return links
         last = work <= n_rows
         if not last:
-            found = _confirmed(outside.select("doc_id", "hub_id"), marks, sets, percent)
+            found = _confirmed(outside.select("doc_id", F.explode("hubs")), marks, sets, percent)
             links = links.union(found).distinct().checkpoint()
             last, n_links = links.count() == n_links, links.count()
             # Buckets that are settled stay settled, so later passes leave them out.
@@ -159,16 +163,13 @@ def _links(buckets: DataFrame, marks: DataFrame, sets: DataFrame, percent: int)
 
 
 def _confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    n, share = len(_FACTORS), percent / 100
-    least = n * share - 4.5 * math.sqrt(n * share * (1 - share))
-    equal = F.size(F.filter(F.zip_with("one", "two", lambda x, y: x == y), lambda same: same))
+    """The pairs ``a``, ``b`` whose minhashes and then full shingle sets are similar enough."""
     likely = (
         pairs.toDF("a", "b")
         .distinct()
         .join(marks.toDF("a", "one"), "a")
         .join(marks.toDF("b", "two"), "b")
-        .where(equal >= least)
+        .where(_likely(percent))
         .select("a", "b")
     )
     shared = F.size(F.array_intersect("one", "two"))
@@ -180,6 +181,20 @@ def _confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame, percent: int
     )
 
 
+def _likely(percent: int) -> Column:
+    """Whether the minhash bytes packed in ``one`` and ``two`` differ seldom enough."""
+    n, share = len(_FACTORS), percent / 100
+    most = n * (1 - share) + 4.5 * math.sqrt(n * share * (1 - share))
+    differing = F.lit(0)
+    for i in range(-(-n // 8)):
+        bits = F.get("one", F.lit(i)).bitwiseXOR(F.get("two", F.lit(i)))
+        # The lowest bit of each byte gathers all eight.
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        differing += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return differing <= most
+
+
 def _distinct_shingles(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     hashes, offsets = words.word_hashes(texts, lower=True)
@@ -216,7 +231,7 @@ def _sketch(length: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
                     _lists(rows.view(np.int64)),
-                    _lists((least >> np.uint64(56)).astype(np.uint8).view(np.int8).reshape(len(rows), -1)),
+                    _lists(_packed(least.reshape(len(rows), -1))),
                 ],
                 names=["doc_id", "text_key", "n_shingles", "set_key", "sketch", "marks"],
             )
@@ -224,6 +239,15 @@ def _sketch(length: int):
     return emit
 
 
+def _packed(minhashes: np.ndarray) -> np.ndarray:
+    """A byte of each minhash, eight to a number; missing ones are zero.
+
+    Minhashes are small numbers, so their own top bytes would hardly differ.
+    """
+    marks = (words.mix(minhashes) >> np.uint64(56)).astype(np.uint8)
+    return np.pad(marks, ((0, 0), (0, -marks.shape[1] % 8))).view(np.int64)
+
+
 def _lists(table: np.ndarray) -> pa.ListArray:
     """The rows of a two-dimensional array as lists."""
     ends = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
