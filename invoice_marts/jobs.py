@@ -1,15 +1,15 @@
 """Runnable jobs: each takes a Spark session and a data folder and returns a DataFrame.
 
 A data folder holds the tables as ``<table>.parquet`` (see :mod:`invoice_marts.tables`).
-Jobs that keep state (publication runs, merged tables, streaming checkpoints) keep it
-under the session's shared working folder, in a sub-folder derived from the data folder,
-so the same job over the same data resumes its own state. The publication root can be
+Jobs that keep state (publication runs, streaming checkpoints) keep it under the session's
+shared working folder, in a sub-folder derived from the data folder, so the same job over
+the same data resumes its own state. Merged tables are built anew in each run. The publication root can be
 set with the ``invoice_marts.publish.root`` session setting.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -395,34 +395,22 @@ def relabelled_orders_after_late_batch(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def delivery_id(spark: SparkSession, source: str) -> str:
-    """Identity of a delivery: its files with their sizes and modification times."""
-    files = listing.file_listing(spark, source).select("path", "length", "modificationTime")
-    text = "\n".join(
-        f"{r['path']}|{r['length']}|{r['modificationTime']}"
-        for r in files.orderBy("path").collect()
-    )
-    return hashlib.sha256(text.encode()).hexdigest()[:32]
-
-
-def _merge_deliveries(spark: SparkSession, data_dir: str, table) -> None:
+def _merged(spark: SparkSession, data_dir: str, table_class, kind: str) -> DataFrame:
+    """Both deliveries merged in turn into a new table, so no earlier run can count twice."""
+    table = table_class(spark, f"{scoped_dir(spark, kind, data_dir)}/{uuid.uuid4().hex}")
     for name in (tables.LINES, tables.LATE_LINES):
-        source = tables.table_path(data_dir, name)
-        table.merge(curated.curated_scan(spark, source), delivery_id(spark, source))
+        table.merge(curated.curated_scan(spark, tables.table_path(data_dir, name)), name)
+    return table.table()
 
 
 def monthly_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales table after merging the loaded, then the later delivery."""
-    table = MonthlySalesTable(spark, scoped_dir(spark, "monthly_sales_table", data_dir))
-    _merge_deliveries(spark, data_dir, table)
-    return table.table()
+    return _merged(spark, data_dir, MonthlySalesTable, "monthly_sales_table")
 
 
 def customer_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer orders table after merging the loaded, then the later delivery."""
-    table = CustomerOrdersTable(spark, scoped_dir(spark, "customer_orders_table", data_dir))
-    _merge_deliveries(spark, data_dir, table)
-    return table.table()
+    return _merged(spark, data_dir, CustomerOrdersTable, "customer_orders_table")
 
 
 # Streaming.

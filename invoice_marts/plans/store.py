@@ -19,7 +19,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +42,16 @@ COMMIT_SCHEMA = T.StructType(
 MAX_PARTITIONS = 100_000
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if it does not exist; other failures are raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass
 class Snapshot:
     version: int
@@ -58,14 +69,10 @@ class PartitionedStore:
         self.key_col = key_col
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return (
-                self.spark.read.schema(COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/_commits")
-            )
-        except Exception:
-            return None
+        return read_if_present(
+            self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true"),
+            f"{self.root}/_commits",
+        )
 
     def snapshot(self) -> Snapshot:
         """The latest complete version (version 0 and no partitions for a new table).

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from invoice_marts.contract import CONTRACT_COLUMNS, CURATED_SCHEMA, MONEY
 from invoice_marts.operators.reports import data_quality_summary
 from invoice_marts.plans.incremental import CustomerOrdersTable, MonthlySalesTable
-from invoice_marts.plans.store import PartitionedStore
+from invoice_marts.plans.store import PartitionedStore, read_if_present
 from invoice_marts.sources.curated import validate_footers
 from invoice_marts.sources.footers import (
     contract_fields_from_table,
@@ -213,8 +213,7 @@ QUARANTINE_SCHEMA = T.StructType(
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """All differences recorded in a quarantine folder, each once."""
-    try:
-        rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
-    except Exception:
+    rows = read_if_present(spark.read.schema(QUARANTINE_SCHEMA), quarantine)
+    if rows is None:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return rows.select(*DIFFERENCE_COLUMNS).distinct()
