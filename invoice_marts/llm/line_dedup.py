@@ -1,10 +1,13 @@
 """Remove lines that repeat an earlier line, exactly or with a few edits.
 
-Near-equal lines are found by a segment-partition join. If two lines differ by at most ``t``
-edits and one is cut into ``t + 1`` segments, at least one segment stands unchanged in the
-other, at most a few characters from its place. So every line is indexed under its segments
-and its length, and every line looks up its own substrings at the places and lengths where
-such a segment can lie. The candidates are verified by a banded, bit-parallel edit distance.
+Longer lines may differ by more edits. Edits cut a line into stretches that stand unchanged
+in the other one, and the longest of these has a known least length. So every line is
+indexed under the smallest hash of each window of that length, where the hashes are those of
+short character sequences: two lines that are near enough share at least one of them. The
+candidates are verified by their edit distance.
+
+A line is first compared with the first line of each of its index entries, which settles
+most members of large groups; only the others are compared with all earlier lines there.
 
 Everything is built from DataFrame functions. Lines travel as hashes; texts are fetched for
 candidates only.
@@ -12,13 +15,17 @@ candidates only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_marts.llm.words import keyed_texts
 from invoice_marts.session import work_dir
 
 KEYS = ["doc_id", "text_key"]
+#: Lines may differ by one edit for so many characters of the longer one.
+CHARS_PER_EDIT = 25
+#: Characters in an indexed sequence, or fewer if short lines may have many edits.
+GRAM = 10
 
 
 def remove_repeated_lines(
@@ -28,9 +35,9 @@ def remove_repeated_lines(
 
     Lines end at ``\\n`` and are compared without white space at their ends. A line of at
     least ``min_chars`` characters goes if an earlier one, by ``doc_id`` and then by place,
-    is equal or can be turned into it by at most ``max_edits`` insertions, deletions and
-    substitutions. Lines are judged on the input, not on what is left. Shorter lines recur
-    by chance and stay.
+    is equal or can be turned into it by a few insertions, deletions and substitutions: one
+    for every 25 characters of the longer line, and ``max_edits`` where that is more. Lines
+    are judged on the input, not on what is left. Shorter lines recur by chance and stay.
 
     One row comes back per input row. A null text stays null with no lines. Rows that share
     a ``doc_id`` and a text count as one; rows without a ``doc_id`` are not compared and come
@@ -42,15 +49,7 @@ def remove_repeated_lines(
     carried = ["carried"] if carry else []
     lines = _lines(texts, min_chars)
     first = lines.groupBy("line_key").agg(F.min("at").alias("first")).checkpoint()
-    links = _near_lines(lines, max_edits).checkpoint()
-    of = {s: first.select(F.col("line_key").alias(s), F.col("first").alias(f"{s}_first")) for s in "ab"}
-    later = (
-        links.join(of["a"], "a")
-        .join(of["b"], "b")
-        .select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("line_key"))
-        .distinct()
-        .withColumn("near", F.lit(True))
-    )
+    later = _later_lines(lines, first, max_edits, min_chars).withColumn("near", F.lit(True))
     kept = first.join(later, "line_key", "left").withColumnRenamed("first", "at")
     kept_places = kept.where("near is null").select("at.*").groupBy(*KEYS).agg(F.collect_set("place").alias("kept"))
     parts = F.split("text", "\n", -1)
@@ -93,85 +92,82 @@ def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
     ).withColumn("line_key", F.xxhash64("line"))
 
 
-def _near_lines(lines: DataFrame, t: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines at an edit distance of at most ``t``."""
-    distinct = lines.groupBy("line_key").agg(F.min("line").alias("line"))
-    length = F.length("line")
-    index = [
-        F.xxhash64(length, F.lit(i), F.substring("line", *_segment(length, i, t))) for i in range(t + 1)
-    ]
-    probes = []
-    for shorter in range(t + 1):
-        for i in range(t + 1):
-            start, size = _segment(length - shorter, i, t)
-            # Edits before and after the segment share the budget, which bounds the shift.
-            for shift in range(max(-i, shorter - (t - i)), min(i, shorter + t - i) + 1):
-                part = F.substring("line", start + shift, size)
-                probes.append(F.xxhash64(length - shorter, F.lit(i), part))
-    keys = distinct.select(F.col("line_key").alias("a"), F.explode(F.array(*index)).alias("segment"))
-    looked = distinct.select(
-        F.col("line_key").alias("b"), F.explode(F.array_distinct(F.array(*probes))).alias("segment")
-    )
-    pairs = (
-        keys.hint("shuffle_hash")
-        .join(looked, "segment")
-        .where("a != b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
-    return (
-        pairs.join(distinct.toDF("a", "one"), "a")
-        .join(distinct.toDF("b", "two"), "b")
-        .where(within_edits("one", "two", t))
-        .select("a", "b")
+def _later_lines(lines: DataFrame, first: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The ``line_key`` of every line that is near a different, earlier one."""
+    distinct = lines.groupBy("line_key").agg(F.min("line").alias("line"), F.min("at.doc_id").alias("doc_id"))
+    entry = Window.partitionBy("gram")
+    member = F.struct("doc_id", "line_key", "size")
+    shared = (
+        distinct.select(
+            "doc_id", "line_key", F.length("line").alias("size"),
+            F.explode(_grams("line", max_edits, min_chars)).alias("gram"),
+        )
+        .select("gram", member.alias("one"))
+        .withColumn("two", F.min("one").over(entry))
+        .withColumn("n", F.count("*").over(entry))
+        .where("n > 1")
+        .checkpoint()
     )
 
+    def later(pairs: DataFrame) -> DataFrame:
+        longer = F.greatest("one.size", "two.size")
+        close = F.abs(F.col("one.size") - F.col("two.size")) <= _allowed(longer, max_edits)
+        text = distinct.select("line_key", "line").join(first, "line_key")
+        return (
+            pairs.where((F.col("one.line_key") != F.col("two.line_key")) & close)
+            .select(
+                F.greatest("one.line_key", "two.line_key").alias("a"),
+                F.least("one.line_key", "two.line_key").alias("b"),
+            )
+            .distinct()
+            .join(text.toDF("a", "one", "a_first"), "a")
+            .join(text.toDF("b", "two", "b_first"), "b")
+            .where(within_edits("one", "two", _allowed(F.greatest(F.length("one"), F.length("two")), max_edits)))
+            .select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("line_key"))
+            .distinct()
+        )
+
+    settled = later(shared.select("one", "two")).checkpoint()
+    open_ = shared.join(settled, F.col("one.line_key") == settled.line_key, "left_anti").select("gram", "one")
+    earlier = shared.select("gram", F.col("one").alias("two"))
+    rest = open_.join(earlier, "gram").where("two.doc_id <= one.doc_id")
+    return settled.union(later(rest)).distinct().checkpoint()
+
 
-def _segment(length: Column, i: int, t: int) -> tuple[Column, Column]:
-    """First character (from 1) and size of segment ``i`` of ``t + 1`` nearly equal ones."""
-    size, longer = F.floor(length / (t + 1)).cast("int"), (length % (t + 1)).cast("int")
-    extra = F.greatest(longer - (t + 1 - i), F.lit(0))
-    return size * i + extra + 1, size + F.when(longer >= t + 1 - i, 1).otherwise(0)
+def _allowed(length: Column, max_edits: int) -> Column:
+    """Edits allowed between two lines of which the longer has ``length`` characters."""
+    return F.greatest(F.floor(length / CHARS_PER_EDIT).cast("int"), F.lit(max_edits))
 
 
-def within_edits(one: str, two: str, t: int) -> Column:
-    """Whether two text columns are at an edit distance of at most ``t``.
+def _grams(line: str, max_edits: int, min_chars: int) -> Column:
+    """Hashes under which a line is indexed; lines that are near enough share one of them.
 
-    Only the ``2 t + 1`` diagonals around the main one of the distance table matter. The
-    differences between neighbouring cells of a column on these diagonals are the bits of
-    two numbers, ``up`` and ``down``, which each letter of the shorter text updates with a
-    few bit operations. ``cost`` is the cell on the main diagonal.
+    ``t`` edits leave all but ``t`` characters of the longer line in ``t + 1`` stretches at
+    most. The smallest hash in the longest stretch is also the smallest of any window inside
+    it, so it is found from both lines even if their windows differ in length.
     """
-    width = 2 * t + 1
-    ones = (1 << width) - 1
-    equal = " + ".join(
-        f"if(get(p.longer, j - {t} + {k}) <=> get(p.shorter, j), {1 << k}L, 0L)" for k in range(width)
-    )
-    # Each line names the values that the next ones use.
-    steps = [
-        f"named_struct('up', shiftright(s.up, 1) | {1 << (width - 1)}L, 'down', shiftright(s.down, 1), "
-        f"'cost', s.cost, 'equal', {equal})",
-        f"named_struct('up', s.up, 'down', s.down, 'cost', s.cost, "
-        f"'same', ((((s.equal & s.up) + s.up) ^ s.up) | s.equal | s.down) & {ones}L)",
-        f"named_struct('same', s.same, 'cost', s.cost + if(s.same & {1 << t}L = 0, 1, 0), "
-        f"'more', (shiftleft(s.down | (~(s.same | s.up) & {ones}L), 1) | 1L) & {ones}L, "
-        f"'less', shiftleft(s.same & s.up, 1) & {ones}L)",
-        f"named_struct('up', s.less | (~(s.same | s.more) & {ones}L), 'down', s.more & s.same, 'cost', s.cost)",
-    ]
-    state = "s"
-    for step in steps:
-        state = f"transform(array({state}), s -> {step})[0]"
-    start = (
-        f"named_struct('up', {((1 << t) - 1) << (t + 1)}L, 'down', {(1 << (t + 1)) - 1}L, 'cost', 0)"
-    )
-    gap = f"abs(length({one}) - length({two}))"
-    below = f"shiftleft(shiftleft(1L, {gap}) - 1L, {t + 1})"
-    total = f"s.cost + bit_count(s.up & {below}) - bit_count(s.down & {below})"
-    first = f"length({one}) >= length({two})"
-    letters = (
-        f"named_struct('longer', split(if({first}, {one}, {two}), ''), "
-        f"'shorter', split(if({first}, {two}, {one}), ''))"
-    )
-    size = f"least(length({one}), length({two}))"
-    table = f"aggregate(slice(sequence(0, {size}), 1, {size}), {start}, (s, j) -> {state}, s -> {total})"
-    return F.expr(f"{gap} <= {t} and transform(array({letters}), p -> {table})[0] <= {t}")
+    shortest = -(-(min_chars - max_edits) // (max_edits + 1))
+    if shortest < 1:
+        raise ValueError("min_chars must be greater than max_edits")
+    gram = min(GRAM, shortest)
+    size = F.length(line)
+    # A near line can be longer, and then more edits are allowed.
+    edits = _allowed(size + F.floor(size / (CHARS_PER_EDIT - 1)) + 1, max_edits)
+    window = F.greatest(F.ceil((size - edits) / (edits + 1)).cast("int") - gram + 1, F.lit(1))
+
+    def smallest(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(hashes) - window + 1)
+        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(hashes, i, window))))
+
+    def hashed(letters: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(letters) - gram)
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(letters, i + k) for k in range(gram)]))
+
+    # Arrays of one element give names to values that are used for every character.
+    return F.flatten(F.transform(F.transform(F.array(F.split(line, "")), hashed), smallest))
+
+
+def within_edits(one: str, two: str, t: Column | int) -> Column:
+    """Whether two text columns are at an edit distance of at most ``t``."""
+    most = t if isinstance(t, Column) else F.lit(t)
+    return F.call_function("levenshtein", F.col(one), F.col(two), most) >= 0

@@ -59,7 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of each document that repeat an earlier line, exactly or but for one edit."""
+    """Lines of each document that repeat an earlier line, exactly or but for a few edits."""
     cleaned = line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
