@@ -155,16 +155,18 @@ def _grams(line: str, max_edits: int, min_chars: int) -> Column:
     edits = _allowed(size + F.floor(size / (CHARS_PER_EDIT - 1)) + 1, max_edits)
     window = F.greatest(F.ceil((size - edits) / (edits + 1)).cast("int") - gram + 1, F.lit(1))
 
-    def smallest(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - window + 1)
-        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(hashes, i, window))))
-
-    def hashed(letters: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(letters) - gram)
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(letters, i + k) for k in range(gram)]))
-
-    # Arrays of one element give names to values that are used for every character.
-    return F.flatten(F.transform(F.transform(F.array(F.split(line, "")), hashed), smallest))
+    def hashed(line: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(line.letters) - gram)
+        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(line.letters, i + k) for k in range(gram)]))
+        return F.struct(hashes.alias("hashes"), line.window.alias("window"))
+
+    def smallest(line: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(line.hashes) - line.window + 1)
+        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(line.hashes, i, line.window))))
+
+    # Arrays of one element hold values that every character needs, so they are computed once.
+    start = F.array(F.struct(F.split(line, "").alias("letters"), window.alias("window")))
+    return F.flatten(F.transform(F.transform(start, hashed), smallest))
 
 
 def within_edits(one: str, two: str, t: Column | int) -> Column:
