@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_marts.llm import words
@@ -26,6 +26,16 @@ LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 1 << 17
 #: Words in a training sequence, sequences in a training step, and steps.
 LENGTH, BATCH, STEPS = 48, 64, 250
+#: Characters of a word at most. Longer runs, as in scripts without blanks, are several words.
+LONGEST = 60
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, which together hold all its characters but white space."""
+    lists = pc.utf8_split_whitespace(texts)
+    if (pc.max(pc.utf8_length(lists.flatten())).as_py() or 0) > LONGEST:
+        lists = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, rf"(\S{{{LONGEST}}})", r"\1 "))
+    return lists
 
 
 def features(some: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +46,7 @@ def features(some: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     marks at both ends of the word, so affixes differ from the same letters inside it. The
     first row also holds the whole word. Cells without a feature hold ``BUCKETS``.
     """
-    bare = [w.lower().strip(".,;:!?\"'()[]")[:60] for w in some]
+    bare = [w.lower().strip(".,;:!?\"'()[]") for w in some]
     lettered = np.array([LETTER.search(w) is not None for w in bare], bool)
     marked = "".join([f"<{w}>" for w in bare])
     points = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -152,6 +162,12 @@ class Model:
             self.moves += 0.1 * expected / np.sqrt(steep_moves)
 
 
+def _words(text: str) -> Column:
+    """The words of a text column, cut as by :func:`split_words`."""
+    blank = r"[\s\p{Z}\x{85}]"
+    return F.split(F.regexp_replace(text, rf"([^\s\p{{Z}}\x{{85}}]{{{LONGEST}}})", "$1 "), f"{blank}+")
+
+
 def train(docs: DataFrame, n_docs: int = 3000, n_words: int = 400) -> Model:
     """Learn from the ``lang`` of at most ``n_docs`` documents, ``n_words`` words of each.
 
@@ -160,7 +176,7 @@ def train(docs: DataFrame, n_docs: int = 3000, n_words: int = 400) -> Model:
     """
     sample = (
         docs.where("text is not null and lang is not null")
-        .select("lang", F.slice(F.split("text", r"\s+"), 1, n_words).alias("words"), F.xxhash64("doc_id").alias("at"))
+        .select("lang", F.slice(_words("text"), 1, n_words).alias("words"), F.xxhash64("doc_id").alias("at"))
         .orderBy("at", "lang", "words")
         .limit(n_docs)
         .collect()
@@ -185,7 +201,7 @@ def identify(docs: DataFrame, model: Model, carry: str | None = None) -> DataFra
         model = shared.value
         known = Remembered(model.word_scores, np.float32)
         for batch in words.slices(batches):
-            lists = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), ""))
+            lists = split_words(pc.fill_null(batch.column("text"), ""))
             lengths = np.asarray(pc.list_value_length(lists), np.int64)
             table = known(lists.flatten())[0].reshape(-1, len(model.languages) + 1)
             lettered = table[:, -1:]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from invoice_marts.llm import language, main_text, toxicity
@@ -34,6 +35,20 @@ def test_language_in_context(spark):
     assert language.identify(spark.createDataFrame(new[:1], DOC), language.train(empty)).first().lang_pred == "und"
 
 
+def test_language_of_long_runs(spark):
+    """Made-up texts without blanks, or with other ones than ASCII has, count to their ends."""
+    rng = random.Random(4)
+    kinds = {"xa": "天地玄黄宇宙洪荒", "xb": "กขคงจฉชซ"}
+    run = lambda kind, n: "".join(rng.choices(kinds[kind], k=n))
+    docs = [(i, run(k, 300), k, 0.0) for i, k in enumerate(list(kinds) * 40)]
+    model = language.train(spark.createDataFrame(docs, DOC))
+    new = [(0, "7" * 90 + run("xb", 40)), (1, run("xa", 60) + run("xb", 900)), (2, "\u00a0".join(run("xa", 5) for _ in range(50)))]
+    got = language.identify(spark.createDataFrame([(*x, None, 0.0) for x in new], DOC), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {0: "xb", 1: "xb", 2: "xa"}
+    texts = pa.array([x[1] for x in new])
+    assert ["".join(w) for w in language.split_words(texts).to_pylist()] == ["".join(x[1].split()) for x in new]
+
+
 def test_forward_backward_equals_enumeration():
     import itertools
 
