@@ -18,8 +18,14 @@ from invoice_marts.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and fill in missing ``lang`` values."""
-    found = language.identify(_with_row(docs), language.train(docs), carry="row")
+    """Drop documents without a recognisable language and fill in missing ``lang`` values.
+
+    If no document has a ``lang`` to learn from, all texts with a letter stay as they are.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(_with_row(docs), model, carry="row")
     found = found.where(F.col("lang_pred") != language.UNKNOWN)
     return _restored(docs, found, lang=F.coalesce("carried.lang", "lang_pred"))
 
