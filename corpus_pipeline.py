@@ -37,11 +37,20 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one row of each text.
+
+    Of rows with equal texts, such as a file delivered twice, one with a ``doc_id`` stays if
+    there is any. Rows without a text are left alone.
+    """
     groups = near_dedup.near_duplicates(docs, percent=80, shingle=5)
     dropped = groups.where("not kept").selectExpr("doc_id as other_id", "text_key as other_key").distinct()
     same = (docs.doc_id == dropped.other_id) & (F.xxhash64(docs.text) == dropped.other_key)
-    return docs.join(dropped, same, "left_anti")
+    left = docs.join(dropped, same, "left_anti")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id")
+    once = left.where("text is not null").groupBy("text").agg(
+        F.min_by(F.struct(*[c for c in docs.columns if c != "text"]), order).alias("carried")
+    )
+    return _restored(docs, once, text=F.col("text")).union(left.where("text is null"))
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
