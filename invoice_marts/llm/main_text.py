@@ -66,14 +66,19 @@ class Page(HTMLParser):
             around = frozenset().union(*(names for _, names, _ in self.open))
             skipped = any(foreign for _, _, foreign in self.open)
             inside = any(tag in CONTENT for tag, _, _ in self.open)
-            self.blocks.append((text, around, self.tags, skipped, inside))
-            self.tags = 0
+            self.blocks.append((text, around, 0 if skipped else self.tags, skipped, inside))
+            if not skipped:
+                self.tags = 0
+
+    def _count_tag(self) -> None:
+        """Count a tag for the next block, unless it belongs to a skipped part."""
+        self.tags += not any(foreign for _, _, foreign in self.open)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID and tag != "hr":
+            self._count_tag()
             return
         inline = tag in INLINE
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
@@ -85,6 +90,8 @@ class Page(HTMLParser):
             self._close("p", ENDS_PARAGRAPH - {"p"})
         if tag == "li":
             self._close("li", frozenset(["ul", "ol", "menu"]))
+        if not foreign:
+            self._count_tag()
         if tag != "hr":
             names = frozenset() if inline else frozenset([tag, *(f"{tag}.{m}" for m in marks.lower().split())])
             self.open.append((tag, names, foreign))
@@ -93,7 +100,7 @@ class Page(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
+        self._count_tag()
         if tag not in INLINE:
             self.end_block()
         self._close(tag, CONTENT | {"body"} if tag in INLINE or tag == "p" else frozenset())
@@ -129,13 +136,9 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best region, one a line; empty if a page has no such text."""
     blocks = Page(html or "").blocks
     scores = []
-    for text, around, tags, skipped, inside in blocks:
-        if inside:
-            word, tag = 3.0, 0.0
-        else:
-            word = np.clip(1.0 + sum(weights.get(x, 0.0) for x in around), -3.0, 3.0)
-            tag = weights.get("<tag>", 0.1)
-        scores.append((0.0 if skipped else word * (text.count(" ") + 1)) - tag * tags)
+    for text, around, tags, skipped, _ in blocks:
+        word = np.clip(1.0 + sum(weights.get(x, 0.0) for x in around), -3.0, 3.0)
+        scores.append(0.0 if skipped else word * (text.count(" ") + 1) - weights.get("<tag>", 0.1) * tags)
     start, end = best_region(np.array(scores))
     return "\n".join(b[0] for b in blocks[start:end] if not b[3])
 
@@ -183,7 +186,9 @@ def train(pages: DataFrame, n_pages: int = 2000) -> dict[str, float]:
         name: float(np.log((a + 10 * usual) / (b + 10 * (1 - usual))) - np.log(usual / (1 - usual)))
         for name, (a, b) in counts.items()
     }
-    denser = np.log((tags[1] + 10) / (outside + 10)) - np.log((tags[0] + 10) / (inside + 10))
+    # Where few words lie outside the marked content, tags count as equally dense there.
+    density = (sum(tags) + 1) / (inside + outside)
+    denser = np.log((tags[1] + 10 * density) / (outside + 10)) - np.log((tags[0] + 10 * density) / (inside + 10))
     return odds | {"<tag>": float(np.clip(denser, 0.1, 1.0))}
 
 

@@ -110,6 +110,13 @@ def test_main_text(spark, tag):
     assert got == [TEXT, "", "", "", "", html[5], "cut off he"]
 
 
+def test_menus_inside_the_text_cost_nothing():
+    menu = "<nav><ul>" + '<li><a href="#x">part</a></li>' * 200 + "</ul></nav>"
+    html = f"<body><div><p>A short lead of the made-up page</p>{menu}<p>{'The long text follows. ' * 30}</p></div></body>"
+    text = main_text.main_text(html, {"<tag>": 1.0})
+    assert text.split("\n") == ["A short lead of the made-up page", ("The long text follows. " * 30).strip()]
+
+
 def test_best_region_equals_all_regions():
     rng = random.Random(6)
     for _ in range(200):
