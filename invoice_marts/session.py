@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: ``spark.checkpoint.dir``.
@@ -45,3 +46,15 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read back from Parquet in the shared folder.
+
+    Later uses read only the columns they need, a lost executor re-reads files instead of
+    computing anew, and joins know the table's real size.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/saved/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
