@@ -7,10 +7,10 @@ is confirmed on the full shingle sets, and confirmed links are joined into compo
 
 Documents with equal shingle sets form a class and are compared once. Inside a table's
 bucket each class is first compared with one hub class, which joins ordinary groups without
-comparing all pairs; classes left outside then try a few hubs of the largest component. Buckets that still hold several components are then compared
-pair by pair across those components, so no link that the tables offer is lost. Pairs whose
-minhashes agree far too rarely are dropped before their shingle sets are fetched; that loses
-one link in 100,000 at most.
+comparing all pairs. Pairs whose minhashes agree far too rarely are dropped before their
+shingle sets are fetched; that loses one link in 100,000 at most. Classes of buckets that then
+still hold several components are joined exactly (see :mod:`invoice_marts.llm.set_join`), so
+no link that the tables offer is lost.
 """
 
 from __future__ import annotations
@@ -23,16 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoice_marts.llm import words
-from invoice_marts.llm.components import smallest_member
-from invoice_marts.session import work_dir
+from invoice_marts.llm import set_join, words
+from invoice_marts.llm.components import labelled, numbered_classes, smallest_member
+from invoice_marts.session import saved, work_dir
 
 #: Sketches in each of the two collections, and minhashes in each sketch. Documents at a
 #: similarity of 0.8 (0.85) miss all tables with a probability of 0.3 (0.04) per cent.
 SKETCHES = 9
 ROWS = 3
-#: Hubs of a bucket's largest component that the other classes try in each pass.
-HUBS = 4
 
 _FACTORS = words.mix(np.arange(7, 7 + 2 * SKETCHES * ROWS, dtype=np.uint64)) | np.uint64(1)
 #: Filled anew for each block of shingles.
@@ -53,44 +51,28 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     """
     work_dir(docs.sparkSession)
     texts = words.keyed_texts(docs)
-    sketches = texts.mapInArrow(
-        _sketch(shingle),
-        "doc_id long, text_key long, n_shingles long, set_key long, sketch array<long>, marks array<long>",
-    ).checkpoint()
-    classes = (
-        sketches.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("set_key", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "text_key", "sketch", "marks")).alias("first"))
-        .select("set_key", "n_shingles", "first.*")
-        .checkpoint()
-    )
-    buckets = _buckets(classes).checkpoint()
-    sets = (
-        texts.join(
-            classes.select("doc_id", "text_key").join(buckets.select("doc_id").distinct(), "doc_id"),
-            ["doc_id", "text_key"],
+    sketches = saved(
+        texts.mapInArrow(
+            _sketch(shingle),
+            "doc_id long, text_key long, n_shingles long, set_key long, sketch array<long>, marks array<long>",
         )
-        .mapInArrow(_shingles(shingle), "doc_id long, shingles array<long>")
-        .checkpoint()
     )
-    marks = classes.select("doc_id", "marks")
-    groups = smallest_member(_links(buckets, marks, sets, percent)).withColumnRenamed("id", "class_id")
-    return (
-        sketches.select("doc_id", "text_key", "n_shingles", "set_key")
-        .join(
-            classes.select("set_key", "n_shingles", F.col("doc_id").alias("class_id")),
-            ["set_key", "n_shingles"],
-            "left",
-        )
-        .join(groups, "class_id", "left")
-        .withColumn("component_id", F.coalesce("component", "class_id", "doc_id"))
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
-            F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
-            "text_key",
-        )
+    classes = numbered_classes(sketches, "sketch", "marks")
+    buckets = saved(_buckets(classes))
+    candidates = classes.join(buckets.select("id").distinct(), "id").select("id", "doc_id", "text_key")
+    sets = saved(
+        texts.join(candidates, ["doc_id", "text_key"])
+        .select("id", "text")
+        .mapInArrow(words.shingle_sets(shingle), "id long, shingles array<long>")
+        .dropDuplicates(["id"])
+    )
+    links = _links(buckets, classes.select("id", "marks"), sets, percent)
+    return labelled(sketches, classes, links).select(
+        "doc_id",
+        "n_shingles",
+        "component_id",
+        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+        "text_key",
     )
 
 
@@ -100,12 +82,12 @@ def _buckets(classes: DataFrame) -> DataFrame:
     tables = F.flatten(
         F.transform(half[0], lambda a, i: F.transform(half[1], lambda b, j: F.xxhash64(a, b, i, j)))
     )
-    keys = classes.select("doc_id", F.explode(tables).alias("bucket"))
+    keys = classes.select("id", F.explode(tables).alias("bucket"))
     hubs = (
         keys.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
-            F.min("doc_id").alias("hub_id"),
+            F.min("id").alias("hub_id"),
         )
         .where("size > 1")
         .select("bucket", "hub_id")
@@ -114,52 +96,24 @@ def _buckets(classes: DataFrame) -> DataFrame:
 
 
 def _links(buckets: DataFrame, marks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All confirmed links that matter for the components.
+    """Enough confirmed links to connect all similar classes that share a bucket.
 
-    Each pass compares the classes of a bucket with its hub. Then only classes outside the
-    bucket's largest component are left to compare with the others. That happens at once if
-    it takes few pairs for the number of members, or if the last pass found no new link;
-    otherwise new hubs are tried first.
+    Each class is compared with the hub of its buckets. Classes of buckets that still hold
+    several components are then joined by their rarest shingles, which compares only those
+    that can be similar, however many share the bucket.
     """
-    hubs = buckets.where("doc_id != hub_id").select("doc_id", "hub_id")
-    links = _confirmed(hubs, marks, sets, percent).checkpoint()
-    n_links, n_rows, salt = links.count(), buckets.count(), 0
-    while True:
-        salt += 1
-        groups = smallest_member(links).withColumnRenamed("id", "doc_id")
-        members = buckets.join(groups, "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        )
-        largest = (
-            members.groupBy("bucket", "component")
-            .agg(
-                F.count("*").alias("n"),
-                F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(salt * HUBS + i))) for i in range(HUBS)])
-                .alias("hubs"),
-            )
-            .groupBy("bucket")
-            .agg(F.max(F.struct("n", "component", "hubs")).alias("main"), F.sum("n").alias("size"))
-            .where("main.n < size")
-            .select("bucket", "size", F.col("main.component").alias("main"), "main.hubs")
-        )
-        contested = members.join(largest, "bucket").checkpoint()
-        outside = contested.where("component != main")
-        work = outside.agg(F.sum("size")).first()[0] or 0
-        if work == 0:
-            return links
-        last = work <= n_rows
-        if not last:
-            found = _confirmed(outside.select("doc_id", F.explode("hubs")), marks, sets, percent)
-            links = links.union(found).distinct().checkpoint()
-            last, n_links = links.count() == n_links, links.count()
-            # Buckets that are settled stay settled, so later passes leave them out.
-            buckets = contested.select("bucket", "doc_id")
-        if last:
-            other = contested.select("bucket", F.col("doc_id").alias("other_id"), F.col("component").alias("with"))
-            pairs = outside.join(other, "bucket").where("component != with").select(
-                F.greatest("doc_id", "other_id"), F.least("doc_id", "other_id")
-            )
-            return links.union(_confirmed(pairs, marks, sets, percent))
+    found = saved(_confirmed(buckets.where("id != hub_id").select("id", "hub_id"), marks, sets, percent))
+    contested = (
+        buckets.join(smallest_member(found), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .groupBy("bucket")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("least != most")
+        .join(buckets, "bucket")
+        .select("id")
+        .distinct()
+    )
+    return found.union(set_join.links(saved(sets.join(contested, "id")), percent))
 
 
 def _confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,22 +149,11 @@ def _likely(percent: int) -> Column:
     return differing <= most
 
 
-def _distinct_shingles(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    hashes, offsets = words.word_hashes(texts, lower=True)
-    windows = words.window_hashes(hashes, length)
-    for a, b in zip(offsets, offsets[1:], strict=False):
-        if b - a >= length:
-            yield np.unique(windows[a:b - length + 1])
-        else:
-            yield words.window_hashes(hashes[a:b], max(b - a, 1))
-
-
 def _sketch(length: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             sizes, keys, sketches = [], [], []
-            for shingles in _distinct_shingles(batch.column("text"), length):
+            for shingles in words.distinct_shingles(batch.column("text"), length):
                 sizes.append(len(shingles))
                 keys.append(words.mix(shingles).sum(dtype=np.uint64))
                 least = np.zeros(len(_FACTORS), np.uint64)
@@ -230,8 +173,8 @@ def _sketch(length: int):
                     batch.column("text_key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
-                    _lists(rows.view(np.int64)),
-                    _lists(_packed(least.reshape(len(rows), -1))),
+                    words.lists(rows.view(np.int64)),
+                    words.lists(_packed(least.reshape(len(rows), -1))),
                 ],
                 names=["doc_id", "text_key", "n_shingles", "set_key", "sketch", "marks"],
             )
@@ -246,26 +189,3 @@ def _packed(minhashes: np.ndarray) -> np.ndarray:
     """
     marks = (words.mix(minhashes) >> np.uint64(56)).astype(np.uint8)
     return np.pad(marks, ((0, 0), (0, -marks.shape[1] % 8))).view(np.int64)
-
-
-def _lists(table: np.ndarray) -> pa.ListArray:
-    """The rows of a two-dimensional array as lists."""
-    ends = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(table).ravel()))
-
-
-def _shingles(length: int):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches):
-            sets = [x.view(np.int64) for x in _distinct_shingles(batch.column("text"), length)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets))
-                    ),
-                ],
-                names=["doc_id", "shingles"],
-            )
-
-    return emit

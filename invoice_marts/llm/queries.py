@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from invoice_marts.llm import (
     byte_bpe,
+    clustering,
+    divergence,
     fingerprints,
     language,
     line_dedup,
@@ -24,6 +26,7 @@ from invoice_marts.llm import (
     near_dedup,
     neighbours,
     packing,
+    set_join,
     substring_dedup,
     toxicity,
 )
@@ -128,3 +131,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset",
     )
+
+
+def similar_document_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by shared three-word shingles, 90 % of them or more; no link is missed."""
+    return set_join.similar_documents(_table(spark, data_dir, "documents"), percent=90, shingle=3)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of each source differs from other sources of its language, and by which terms."""
+    return divergence.audit(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters after five rounds, with exact integer distances."""
+    return clustering.cluster(_table(spark, data_dir, "embeddings"))

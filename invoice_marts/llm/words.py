@@ -125,3 +125,35 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         shift = whole - half
         hashes = mix(hashes[:-shift] * _ODD + (hashes[shift:] ^ (hashes[shift:] >> np.uint64(31))))
     return hashes
+
+
+def distinct_shingles(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    hashes, offsets = word_hashes(texts, lower=True)
+    windows = window_hashes(hashes, length)
+    for a, b in zip(offsets, offsets[1:], strict=False):
+        if b - a >= length:
+            yield np.unique(windows[a:b - length + 1])
+        else:
+            yield window_hashes(hashes[a:b], max(b - a, 1))
+
+
+def lists(table: np.ndarray) -> pa.ListArray:
+    """The rows of a two-dimensional array as lists."""
+    ends = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(table).ravel()))
+
+
+def shingle_sets(length: int):
+    """For ``mapInArrow`` over ``id`` and ``text``: the distinct shingles of each text."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [x.view(np.int64) for x in distinct_shingles(batch.column("text"), length)]
+            ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets)))],
+                names=["id", "shingles"],
+            )
+
+    return emit
