@@ -44,27 +44,28 @@ def audit(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFrame:
     rows. Other columns are not read.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = (
+    of_term = Window.partitionBy("lang", "term")
+    # Tasks have added up their counts already, so rows go straight to the task of their term.
+    uses = saved(
         docs.mapInArrow(_count_terms(COUNTED_AT_ONCE), "lang string, source string, term string, n long, docs long")
-        .groupBy("lang", "source", "term")
+        .repartition("lang", "term")
+        .groupBy("lang", "term", "source")
         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    )
-    terms = saved(
-        counted.groupBy("lang", "term")
-        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("uses"))
+        .withColumn("docs", F.sum("docs").over(of_term))
         .where(F.col("docs") >= min_docs)
-        .select("lang", "term", "lang_n", "uses")
+        .select("lang", "term", "source", "n", F.sum("n").over(of_term).alias("lang_n"),
+                (F.row_number().over(of_term.orderBy("source")) == 1).alias("first"))
     )
-    uses = terms.select("lang", "term", "lang_n", F.inline("uses"))
-    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    languages = uses.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("lang_total"))
     totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = saved(
         docs.select("lang", "source").distinct()
         .join(totals, ["lang", "source"], "left")
         .join(languages, "lang", "left")
         .na.fill(0, ["total", "terms", "lang_total"])
+        .withColumn("none", _share(F.lit(0), "total", "terms"))
     )
-    return _between_sources(terms, uses, sources).unionByName(_own_terms(uses, sources, top))
+    return _between_sources(uses, sources).unionByName(_own_terms(uses, sources, top))
 
 
 def _share(count: Column, total: str, terms: str) -> Column:
@@ -77,57 +78,46 @@ def _difference(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def _between_sources(terms: DataFrame, uses: DataFrame, sources: DataFrame) -> DataFrame:
+def _between_sources(uses: DataFrame, sources: DataFrame) -> DataFrame:
     """Every pair of sources of a language with its summed difference.
 
     The sum over all terms starts from "neither source has any" for each of them, is
-    corrected for the terms that one source has, and then for those that both have.
+    corrected for the terms that one source has, and then for those that both have. ``none``
+    is a source's share of a term that it doesn't have.
     """
+    shares = uses.join(sources, ["lang", "source"]).select(
+        "lang", "term", "source", _share(F.col("n"), "total", "terms").alias("share"), "none"
+    )
+    share, none, item_share, item_none = (F.col(c) for c in ("share", "none", "item_share", "item_none"))
     pairs = sources.join(
-        sources.select("lang", F.col("source").alias("item"), F.col("total").alias("item_total")), "lang"
+        sources.select("lang", F.col("source").alias("item"), none.alias("item_none")), "lang"
     ).where("source != item")
-    none = F.lit(0)
-
-    def difference(one: Column, other: Column) -> Column:
-        return _difference(_share(one, "total", "terms"), _share(other, "item_total", "terms"))
-
-    neither = pairs.select("lang", "source", "item", (F.col("terms") * difference(none, none)).alias("value"))
-    cells = uses.groupBy("lang", "source", "n").agg(F.count("*").alias("size"))
-    one_sided = (
+    neither = pairs.select("lang", "source", "item", (F.col("terms") * _difference(none, item_none)).alias("value"))
+    cells = shares.groupBy("lang", "source", "share").agg(F.count("*").alias("size"))
+    one_has = (
         pairs.join(cells, ["lang", "source"])
-        .withColumn("value", F.col("size") * (difference(F.col("n"), none) - difference(none, none)))
-        .select("lang", F.explode(_both_ways("source", "item")).alias("pair"), "value")
-        .select("lang", "pair.*", "value")
+        .withColumn("value", F.col("size") * (_difference(share, item_none) - _difference(none, item_none)))
+        .groupBy("lang", "source", "item")
+        .agg(F.sum("value").alias("value"))
     )
-    shared = (
-        terms.select("lang", "uses", F.explode("uses").alias("one"))
-        .select("lang", "one", F.explode(F.filter("uses", lambda other: other.source > F.col("one.source"))).alias("other"))
-        .groupBy("lang", F.col("one.source").alias("source"), F.col("other.source").alias("item"),
-                 F.col("one.n").alias("n"), F.col("other.n").alias("item_n"))
-        .agg(F.count("*").alias("size"))
+    others = shares.toDF("lang", "term", "item", "item_share", "item_none")
+    both_have = (
+        shares.join(others, ["lang", "term"])
+        .where("source < item")
+        .withColumn("value", _difference(share, item_share) - _difference(share, item_none)
+                    - _difference(none, item_share) + _difference(none, item_none))
+        .groupBy("lang", "source", "item")
+        .agg(F.sum("value").alias("value"))
     )
-    n, item_n = F.col("n"), F.col("item_n")
-    two_sided = (
-        pairs.join(shared, ["lang", "source", "item"])
-        .withColumn("value", F.col("size") * (
-            difference(n, item_n) - difference(n, none) - difference(none, item_n) + difference(none, none)
-        ))
-        .select("lang", F.explode(_both_ways("source", "item")).alias("pair"), "value")
-        .select("lang", "pair.*", "value")
-    )
-    summed = neither.union(one_sided).union(two_sided).groupBy("lang", "source", "item").agg(
-        F.coalesce(F.sum("value"), F.lit(0)).alias("value")
+    both_ways = F.expr("inline(array((source, item), (item, source))) as (source, item)")
+    summed = (
+        neither.union(one_has.union(both_have).select("lang", both_ways, "value"))
+        .groupBy("lang", "source", "item")
+        .agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
     )
     return _ranked(summed.withColumn("part", F.lit("pair")))
 
 
-def _both_ways(one: str, other: str) -> Column:
-    return F.array(
-        F.struct(F.col(one).alias(one), F.col(other).alias(other)),
-        F.struct(F.col(other).alias(one), F.col(one).alias(other)),
-    )
-
-
 def _own_terms(uses: DataFrame, sources: DataFrame, top: int) -> DataFrame:
     """The terms that each source uses most above its language's share."""
     p, q = _share(F.col("n"), "total", "terms"), _share(F.col("lang_n"), "lang_total", "terms")
