@@ -109,7 +109,7 @@ def _between_sources(uses: DataFrame, sources: DataFrame) -> DataFrame:
         .groupBy("lang", "source", "item")
         .agg(F.sum("value").alias("value"))
     )
-    both_ways = F.expr("inline(array((source, item), (item, source))) as (source, item)")
+    both_ways = F.inline(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
     summed = (
         neither.union(one_has.union(both_have).select("lang", both_ways, "value"))
         .groupBy("lang", "source", "item")
