@@ -55,6 +55,40 @@ REPORT_NAMES: tuple[str, ...] = (
     "data_quality_summary",
 )
 
+# The columns that readers of each published report can rely on.
+REPORT_SCHEMAS: dict[str, str] = {
+    "kpi_summary": """
+        curated_rows bigint, sale_rows bigint, cancellation_rows bigint, adjustment_rows bigint,
+        gross_sales decimal(38,3), net_recorded_value decimal(38,3), completed_orders bigint,
+        average_order_value double, cancellation_documents bigint,
+        cancellation_document_rate_pct double, known_customers bigint,
+        first_transaction_date date, last_transaction_date date""",
+    "monthly_sales": """
+        transaction_month date, gross_sales decimal(38,3), cancellation_value decimal(38,3),
+        net_recorded_value decimal(38,3), completed_orders bigint, cancellation_documents bigint,
+        known_customers bigint""",
+    "product_performance": """
+        stock_code string, description string, quantity_sold bigint, gross_sales decimal(38,3),
+        completed_orders bigint, known_customers bigint, cancelled_quantity bigint,
+        cancellation_value decimal(38,3), net_recorded_value decimal(38,3)""",
+    "country_performance": """
+        country string, gross_sales decimal(38,3), completed_orders bigint,
+        average_order_value double, cancellation_documents bigint,
+        cancellation_value decimal(38,3), known_customers bigint,
+        net_recorded_value decimal(38,3)""",
+    "customer_monthly": """
+        order_month date, active_known_customers bigint, known_customer_orders bigint,
+        new_customer_orders bigint, repeat_customer_orders bigint,
+        new_customer_sales decimal(38,3), repeat_customer_sales decimal(38,3)""",
+    "data_quality_summary": """
+        curated_rows bigint, sale_rows bigint, cancellation_rows bigint, adjustment_rows bigint,
+        missing_description_rows bigint, missing_customer_id_rows bigint,
+        non_positive_quantity_rows bigint, non_positive_price_rows bigint,
+        sale_value decimal(38,3), cancellation_value decimal(38,3),
+        adjustment_value decimal(38,3), net_recorded_value decimal(38,3),
+        earliest_timestamp timestamp_ntz, latest_timestamp timestamp_ntz""",
+}
+
 # Description shown for a product none of whose lines carries a description.
 MISSING_DESCRIPTION = "(missing description)"
 

@@ -3,8 +3,8 @@
 A data folder holds the tables as ``<table>.parquet`` (see :mod:`invoice_marts.tables`).
 Jobs that keep state (publication runs, streaming checkpoints) keep it under the session's
 shared working folder, in a sub-folder derived from the data folder, so the same job over
-the same data resumes its own state. Merged tables are built anew in each run. The publication root can be
-set with the ``invoice_marts.publish.root`` session setting.
+the same data resumes its own state. Received deliveries are added anew in each batch run.
+The publication root can be set with the ``invoice_marts.publish.root`` session setting.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from invoice_marts import tables
 from invoice_marts.operators import (
     approximate,
+    baskets,
     breakdowns,
     classify,
     dashboards,
     deliveries,
     diagnostics,
     orders,
+    origins,
     reports,
 )
-from invoice_marts.plans import catalog, publish, reconcile
-from invoice_marts.plans.incremental import CustomerOrdersTable, MonthlySalesTable
+from invoice_marts.plans import catalog, changes, publish, reconcile
+from invoice_marts.plans.received import ReceivedDeliveries
 from invoice_marts.session import scoped_dir
 from invoice_marts.sources import curated, landing, listing
 from invoice_marts.streaming import incremental as streams
@@ -395,22 +397,33 @@ def relabelled_orders_after_late_batch(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def _merged(spark: SparkSession, data_dir: str, table_class, kind: str) -> DataFrame:
-    """Both deliveries merged in turn into a new table, so no earlier run can count twice."""
-    table = table_class(spark, f"{scoped_dir(spark, kind, data_dir)}/{uuid.uuid4().hex}")
-    for name in (tables.LINES, tables.LATE_LINES):
-        table.merge(curated.curated_scan(spark, tables.table_path(data_dir, name)), name)
-    return table.table()
+def _received(spark: SparkSession, data_dir: str) -> ReceivedDeliveries:
+    """Both deliveries added in turn to a new folder, so no earlier run can count twice."""
+    received = ReceivedDeliveries(spark, f"{scoped_dir(spark, 'received', data_dir)}/{uuid.uuid4().hex}")
+    received.add(_lines(spark, data_dir), tables.LINES)
+    received.add(tables.late_lines(spark, data_dir), tables.LATE_LINES)
+    return received
 
 
 def monthly_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly sales table after merging the loaded, then the later delivery."""
-    return _merged(spark, data_dir, MonthlySalesTable, "monthly_sales_table")
+    """Monthly sales after the later delivery was added to the partial results of the first."""
+    return _received(spark, data_dir).monthly_sales()
 
 
 def customer_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer orders table after merging the loaded, then the later delivery."""
-    return _merged(spark, data_dir, CustomerOrdersTable, "customer_orders_table")
+    """Customer orders after the later delivery was added to the partial results of the first."""
+    return _received(spark, data_dir).customer_orders()
+
+
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the published reports that a refresh with the later delivery changes."""
+    received = ReceivedDeliveries(spark, f"{scoped_dir(spark, 'received', data_dir)}/{uuid.uuid4().hex}")
+    runs = []
+    for name, lines in ((tables.LINES, _lines), (tables.LATE_LINES, tables.late_lines)):
+        received.add(lines(spark, data_dir), name)
+        run = publish.publish_reports(spark, received.models(), _publish_root(spark, data_dir))
+        runs.append(publish.reports_of(spark, run.run_dir))
+    return changes.report_changes(*runs)
 
 
 # Streaming.
@@ -429,25 +442,32 @@ def _delivery_sources(data_dir: str) -> list[str]:
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge arriving curated files into the monthly sales table; return the table."""
+    """Monthly sales, kept current while curated files arrive."""
     table, checkpoint = _stream_dirs(spark, "monthly_sales", data_dir)
     return streams.streaming_monthly_sales(spark, _delivery_sources(data_dir), table, checkpoint)
 
 
 def streaming_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain numbered customer orders as lines arrive; return the orders table."""
+    """Numbered customer orders, kept current while curated files arrive."""
     table, checkpoint = _stream_dirs(spark, "customer_orders", data_dir)
     return streams.streaming_customer_orders(spark, _delivery_sources(data_dir), table, checkpoint)
 
 
 def streaming_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A running one-row quality profile: each batch's profile is added to the stored one."""
+    """The one-row quality profile, kept current while curated files arrive."""
     table, checkpoint = _stream_dirs(spark, "data_quality", data_dir)
     return streams.streaming_data_quality_summary(
         spark, _delivery_sources(data_dir), table, checkpoint
     )
 
 
+def automatic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six reports anew whenever curated files arrive; audit the current run."""
+    table, checkpoint = _stream_dirs(spark, "automatic_refresh", data_dir)
+    published = scoped_dir(spark, "streams/automatic_refresh/published", data_dir)
+    return streams.automatic_refresh(spark, _delivery_sources(data_dir), table, published, checkpoint)
+
+
 def streaming_landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check landing listings as they arrive; keep every difference in a quarantine table."""
     quarantine, checkpoint = _stream_dirs(spark, "landing_validation", data_dir)
@@ -468,3 +488,16 @@ def late_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_delivery_lateness(
         tables.late_lines(spark, data_dir), tables.read_table(spark, data_dir, tables.RECEIPTS)
     )
+
+
+# Products bought together, and sales that were cancelled later.
+
+
+def cancellation_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled line with the customer's latest earlier sale of the same product."""
+    return origins.cancellation_origins(_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered pairs of products that at least 1 % of all baskets hold together."""
+    return baskets.products_bought_together(_lines(spark, data_dir))

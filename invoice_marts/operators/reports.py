@@ -193,63 +193,22 @@ def distinct_per_key(rows: DataFrame, key: str | list[str], value: str, name: st
     )
 
 
-def product_measures(lines: DataFrame) -> DataFrame:
-    """Per stock code measures, the latest description and the sale-or-cancellation rows.
-
-    - Sums and the latest description come from one aggregation per
-      ``(stock_code, description)`` (a small table: a code carries a few texts), folded
-      per code, where the latest text is picked (latest timestamp, then greatest text).
-    - The two distinct counts come from de-duplicated ``(stock_code, invoice)`` and
-      ``(stock_code, customer)`` pairs of the sale lines, each combined on every task before
-      its shuffle; no line is expanded once per distinct count.
+def product_grain(lines: DataFrame) -> DataFrame:
+    """Lines reduced to one row per ``(stock_code, invoice, customer_id, description)``.
+
+    Every product measure follows from this grain: sums add up, exact distinct counts take
+    the rows with a sale, and the latest description is that of the row seen last.
     """
     sale, cancel = is_sale(), is_cancellation()
-    per_text = lines.groupBy("stock_code", "description").agg(
-        F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("t_quantity_sold"),
-        F.sum(F.when(sale, exact_amount(F.col("line_amount")))).alias("t_gross"),
-        F.sum(F.when(cancel, abs_quantity())).alias("t_cancelled_quantity"),
-        F.sum(F.when(cancel, exact_amount(abs_amount()))).alias("t_cancel_value"),
-        F.sum(exact_amount(F.col("line_amount"))).alias("t_net"),
-        F.count_if(sale | cancel).alias("t_kept"),
-        F.max("invoice_timestamp").alias("t_last_seen"),
-    )
-    latest = F.max(
-        F.when(F.col("description").isNotNull(), F.struct("t_last_seen", "description"))
-    )
-    per_code = per_text.groupBy("stock_code").agg(
-        F.coalesce(F.sum("t_quantity_sold"), F.lit(0)).cast("long").alias("quantity_sold"),
-        money_total(F.col("t_gross")).alias("gross_sales"),
-        F.coalesce(F.sum("t_cancelled_quantity"), F.lit(0)).cast("long").alias(
-            "cancelled_quantity"
-        ),
-        money_total(F.col("t_cancel_value")).alias("cancellation_value"),
-        money_total(F.col("t_net")).alias("net_recorded_value"),
-        F.sum("t_kept").alias("_kept_rows"),
-        latest["description"].alias("_latest_description"),
-    )
-
-    sold = lines.where(sale)
-    orders = distinct_per_key(sold, "stock_code", "invoice", "completed_orders")
-    customers = distinct_per_key(sold, "stock_code", "customer_id", "known_customers")
-    return (
-        per_code.join(orders, on="stock_code", how="left")
-        .join(customers, on="stock_code", how="left")
-        .select(
-            "stock_code",
-            "quantity_sold",
-            "gross_sales",
-            F.coalesce(F.col("completed_orders"), F.lit(0)).cast("long").alias(
-                "completed_orders"
-            ),
-            F.coalesce(F.col("known_customers"), F.lit(0)).cast("long").alias(
-                "known_customers"
-            ),
-            "cancelled_quantity",
-            "cancellation_value",
-            "net_recorded_value",
-            "_kept_rows",
-            "_latest_description",
-        )
+    return lines.groupBy("stock_code", "invoice", "customer_id", "description").agg(
+        F.count_if(sale).alias("p_sale_rows"),
+        F.count_if(sale | cancel).alias("p_kept_rows"),
+        F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("p_sale_quantity"),
+        F.sum(F.when(sale, exact_amount(F.col("line_amount")))).alias("p_sale_value"),
+        F.sum(F.when(cancel, abs_quantity())).alias("p_cancel_abs_quantity"),
+        F.sum(F.when(cancel, exact_amount(abs_amount()))).alias("p_cancel_abs_value"),
+        F.sum(exact_amount(F.col("line_amount"))).alias("p_net_value"),
+        F.max("invoice_timestamp").alias("p_last_seen"),
     )
 
 
@@ -260,20 +219,33 @@ def product_performance(lines: DataFrame) -> DataFrame:
     adjustments in the net value. The description is the text at the code's latest
     timestamp (ties to the greatest text), or ``(missing description)``.
     """
-    measures = product_measures(lines).where(F.col("_kept_rows") > 0)
-    return measures.select(
-        "stock_code",
-        F.coalesce(F.col("_latest_description"), F.lit(MISSING_DESCRIPTION)).alias(
-            "description"
-        ),
-        "quantity_sold",
-        "gross_sales",
-        "completed_orders",
-        "known_customers",
-        "cancelled_quantity",
-        "cancellation_value",
-        "net_recorded_value",
-    ).orderBy(F.desc("gross_sales"), F.asc("stock_code"))
+    return products_from_grain(product_grain(lines))
+
+
+def products_from_grain(grain: DataFrame) -> DataFrame:
+    """The product report from a product grain (see :func:`product_grain`)."""
+
+    def total(col: str) -> Column:
+        return F.coalesce(F.sum(col), F.lit(0)).cast("long")
+
+    latest = F.max(F.when(F.col("description").isNotNull(), F.struct("p_last_seen", "description")))
+    return (
+        grain.groupBy("stock_code")
+        .agg(
+            F.coalesce(latest["description"], F.lit(MISSING_DESCRIPTION)).alias("description"),
+            total("p_sale_quantity").alias("quantity_sold"),
+            money_total(F.col("p_sale_value")).alias("gross_sales"),
+            distinct_when(_has("p_sale_rows"), "invoice").alias("completed_orders"),
+            distinct_when(_has("p_sale_rows"), "customer_id").alias("known_customers"),
+            total("p_cancel_abs_quantity").alias("cancelled_quantity"),
+            money_total(F.col("p_cancel_abs_value")).alias("cancellation_value"),
+            money_total(F.col("p_net_value")).alias("net_recorded_value"),
+            F.sum("p_kept_rows").alias("p_kept_rows"),
+        )
+        .where(_has("p_kept_rows"))
+        .drop("p_kept_rows")
+        .orderBy(F.desc("gross_sales"), F.asc("stock_code"))
+    )
 
 
 def country_performance(lines: DataFrame) -> DataFrame:

@@ -14,28 +14,30 @@ from invoice_marts.operators.orders import (
     number_orders,
     order_rollup_from_grain,
 )
-from invoice_marts.session import work_dir
+from invoice_marts.session import saved
+
 
 class ReportModels:
-    """The models every report reads: the lines, a document grain and the order model.
+    """The models every report reads: a document grain, a product grain and the order model.
 
-    The document grain is computed from one scan of the lines and materialised in the
-    checkpoint folder; the headline, monthly, country and quality reports and the order
-    model all derive from it. Only the product report reads the lines again. The order
-    model is numbered once and shared.
+    Given ``lines``, both grains are computed from them; the document grain, which feeds five
+    reports, is written once as Parquet. Given ``documents`` and ``products``, as kept for
+    earlier deliveries, no line is read at all. The order model is numbered once and shared.
     """
 
-    def __init__(self, lines: DataFrame):
-        self.lines = lines
-        self._grain: DataFrame | None = None
+    def __init__(
+        self, lines: DataFrame | None = None, *, documents: DataFrame | None = None, products: DataFrame | None = None
+    ):
+        self._lines = lines
+        self._documents = documents
         self._orders: DataFrame | None = None
+        self.products = reports.product_grain(lines) if products is None else products
 
     @property
     def grain(self) -> DataFrame:
-        if self._grain is None:
-            work_dir(self.lines.sparkSession)
-            self._grain = reports.document_grain(self.lines).checkpoint(eager=True)
-        return self._grain
+        if self._documents is None:
+            self._documents = saved(reports.document_grain(self._lines))
+        return self._documents
 
     @property
     def orders(self) -> DataFrame:
@@ -47,7 +49,7 @@ class ReportModels:
 _BUILDERS: dict[str, Callable[[ReportModels], DataFrame]] = {
     "kpi_summary": lambda m: reports.kpi_from_grain(m.grain),
     "monthly_sales": lambda m: reports.monthly_from_grain(m.grain),
-    "product_performance": lambda m: reports.product_performance(m.lines),
+    "product_performance": lambda m: reports.products_from_grain(m.products),
     "country_performance": lambda m: reports.country_from_grain(m.grain),
     "customer_monthly": lambda m: reports.customer_monthly(m.orders),
     "data_quality_summary": lambda m: reports.quality_from_grain(m.grain),

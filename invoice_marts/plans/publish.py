@@ -3,11 +3,11 @@
 A publication is a run: a new folder ``<root>/run=<run_id>/`` that is never written over.
 
 1. the six reports are built from one line model and one order model and materialised
-   once in the checkpoint folder, so what is audited is exactly what is written;
+   once in the shared folder, so what is audited is exactly what is written;
 2. the eleven reconciliation rules must all pass before anything is written;
 3. each report is written to ``run=<run_id>/<report>``;
-4. the written reports are read back, their schemas and rows compared with the built
-   ones, and the rules evaluated again on the read-back tables;
+4. the written reports are read back, their columns compared with those
+   promised and their rows with the built ones, and the rules evaluated again on the read-back tables;
 5. the manifest is written last. A run counts as published only when its manifest holds
    all six reports; readers take the newest such run.
 
@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from invoice_marts.contract import REPORT_NAMES
+from invoice_marts.contract import REPORT_NAMES, REPORT_SCHEMAS
 from invoice_marts.plans.catalog import ReportModels, build_reports
 from invoice_marts.plans.reconcile import assert_reconciled
-from invoice_marts.session import work_dir
+from invoice_marts.session import saved
 
 MANIFEST_FILE_SCHEMA = T.StructType(
     [
@@ -56,8 +56,7 @@ READBACK_SCHEMA = T.StructType(
     ]
 )
 
-
-T = TypeVar("T")
+Result = TypeVar("Result")
 
 
 class PublicationError(RuntimeError):
@@ -72,7 +71,7 @@ class Publication:
     readback: DataFrame
 
 
-def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(tasks: dict[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent Spark actions from driver threads and return their results by key.
 
     Spark schedules jobs submitted from several threads side by side, so small independent
@@ -92,11 +91,10 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
-def _same_schema(built: DataFrame, read: DataFrame) -> bool:
-    """Column names, order and types equal; nullability is not stored in files Spark reads."""
-    return [(f.name, f.dataType) for f in built.schema.fields] == [
-        (f.name, f.dataType) for f in read.schema.fields
-    ]
+def has_promised_columns(name: str, report: DataFrame) -> bool:
+    """Whether a report has the names, order and types that its contract promises."""
+    promised = T.StructType.fromDDL(REPORT_SCHEMAS[name])
+    return [(f.name, f.dataType) for f in report.schema] == [(f.name, f.dataType) for f in promised]
 
 
 def _row_texts(name: str, df: DataFrame, side: int) -> DataFrame:
@@ -140,15 +138,14 @@ def publish_reports(
     run_id: str | None = None,
 ) -> Publication:
     """Build, audit, write, verify and commit the six reports as one new run."""
-    work_dir(spark)
     run_id = run_id or new_run_id()
     run_dir = f"{output_root.rstrip('/')}/run={run_id}"
 
-    # Each report is computed once and written to the checkpoint folder; the six jobs are
+    # Each report is computed once and written to the shared folder; the six jobs are
     # submitted side by side so the scheduler can overlap them. The audit, the writes and
     # the comparison then all read the same materialised rows.
     built = concurrently(
-        {name: partial(df.checkpoint, eager=True) for name, df in build_reports(lines).items()}
+        {name: partial(saved, df) for name, df in build_reports(lines).items()}
     )
     assert_reconciled(built)
 
@@ -159,10 +156,10 @@ def publish_reports(
         written_at[name] = _now()
 
     concurrently({name: partial(write, name) for name in REPORT_NAMES})
-    read = {name: spark.read.parquet(f"{run_dir}/{name}") for name in REPORT_NAMES}
+    read = reports_of(spark, run_dir)
     compared = compare_reports(built, read)
     checks = [
-        (name, compared[name][0], _same_schema(built[name], read[name]), compared[name][1])
+        (name, compared[name][0], has_promised_columns(name, read[name]), compared[name][1])
         for name in REPORT_NAMES
     ]
     readback = spark.createDataFrame(checks, READBACK_SCHEMA)
@@ -206,12 +203,17 @@ def published_runs(spark: SparkSession, output_root: str) -> DataFrame:
     )
 
 
-def read_current_report(spark: SparkSession, output_root: str, report: str) -> DataFrame:
-    """The named report of the current run (see :func:`current_published_run`)."""
+def reports_of(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The six reports of one published run."""
+    return {name: spark.read.parquet(f"{run_dir}/{name}") for name in REPORT_NAMES}
+
+
+def current_reports(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
+    """The six reports of the current run (see :func:`current_published_run`)."""
     current = current_published_run(published_runs(spark, output_root)).collect()
     if not current:
         raise FileNotFoundError(f"no committed publication under {output_root}")
-    return spark.read.parquet(f"{output_root.rstrip('/')}/run={current[0]['run_id']}/{report}")
+    return reports_of(spark, f"{output_root.rstrip('/')}/run={current[0]['run_id']}")
 
 
 def _run_facts(publish_runs: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Keeping reports current while curated files keep arriving.
 
 Each job is a Structured Streaming query over one or more Parquet file sources. Every
-micro-batch is merged into a versioned table with the batch id as its delivery id: a batch
-replayed after a restart (the checkpoint records which batches committed) is recognised
-and skipped, so nothing is lost or counted twice. Late rows need no watermark: a merge
-recomputes exactly the months or customers the batch touches, however old they are.
+micro-batch is kept as one received delivery, named after the batch (see
+:mod:`invoice_marts.plans.received`): a batch replayed after a restart is recognised, so
+nothing is lost or counted twice. Late rows need no watermark, however old they are.
 
 Exact distinct counts and per-customer numbering are not streaming aggregations Spark
-supports in state, which is why the merge runs as batch work inside ``foreachBatch``.
+supports in state, which is why the work runs as batch jobs inside ``foreachBatch``.
 """
 
 from __future__ import annotations
@@ -15,14 +14,15 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from invoice_marts.contract import CONTRACT_COLUMNS, CURATED_SCHEMA, MONEY
-from invoice_marts.operators.reports import data_quality_summary
-from invoice_marts.plans.incremental import CustomerOrdersTable, MonthlySalesTable
-from invoice_marts.plans.store import PartitionedStore, read_if_present
+from invoice_marts.contract import CONTRACT_COLUMNS, CURATED_SCHEMA
+from invoice_marts.plans.publish import current_reports, publish_reports
+from invoice_marts.plans.received import ReceivedDeliveries
+from invoice_marts.plans.reconcile import reconciliation_checks
 from invoice_marts.sources.curated import validate_footers
 from invoice_marts.sources.footers import (
     contract_fields_from_table,
@@ -80,93 +80,53 @@ def run_until_caught_up(
         raise query.exception()
 
 
-def streaming_monthly_sales(
-    spark: SparkSession, sources: Sequence[str], table_root: str, checkpoint: str
-) -> DataFrame:
-    """Merge arriving curated files into the monthly sales table; return the table."""
-    table = MonthlySalesTable(spark, table_root)
+def _receive(
+    spark: SparkSession,
+    sources: Sequence[str],
+    root: str,
+    checkpoint: str,
+    then: Callable[[ReceivedDeliveries], object] = lambda received: None,
+) -> ReceivedDeliveries:
+    """Keep every arriving batch as a delivery, and do something ``then``, also when resuming."""
+    received = ReceivedDeliveries(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_validate_batch_files(batch), f"batch-{batch_id}")
+        received.add(_validate_batch_files(batch), f"batch-{batch_id}")
+        then(received)
 
     run_until_caught_up(curated_stream(spark, sources), checkpoint, handle)
-    return table.table()
-
-
-def streaming_customer_orders(
-    spark: SparkSession, sources: Sequence[str], table_root: str, checkpoint: str
-) -> DataFrame:
-    """Maintain numbered customer orders as lines arrive; return the orders table."""
-    table = CustomerOrdersTable(spark, table_root)
+    return received
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_validate_batch_files(batch), f"batch-{batch_id}")
 
-    run_until_caught_up(curated_stream(spark, sources), checkpoint, handle)
-    return table.table()
+def streaming_monthly_sales(spark: SparkSession, sources: Sequence[str], root: str, checkpoint: str) -> DataFrame:
+    """Monthly sales over everything that has arrived."""
+    return _receive(spark, sources, root, checkpoint).monthly_sales()
 
 
-QUALITY_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("profile", T.StringType()),
-        *[
-            T.StructField(c, T.LongType())
-            for c in (
-                "curated_rows", "sale_rows", "cancellation_rows", "adjustment_rows",
-                "missing_description_rows", "missing_customer_id_rows",
-                "non_positive_quantity_rows", "non_positive_price_rows",
-            )
-        ],
-        *[
-            T.StructField(c, MONEY)
-            for c in ("sale_value", "cancellation_value", "adjustment_value", "net_recorded_value")
-        ],
-        T.StructField("earliest_timestamp", T.TimestampNTZType()),
-        T.StructField("latest_timestamp", T.TimestampNTZType()),
-    ]
-)
-
-_QUALITY_SUMS = [f.name for f in QUALITY_STATE_SCHEMA.fields[1:13]]
+def streaming_customer_orders(spark: SparkSession, sources: Sequence[str], root: str, checkpoint: str) -> DataFrame:
+    """Numbered customer orders over everything that has arrived."""
+    return _receive(spark, sources, root, checkpoint).customer_orders()
 
 
 def streaming_data_quality_summary(
-    spark: SparkSession, sources: Sequence[str], table_root: str, checkpoint: str
+    spark: SparkSession, sources: Sequence[str], root: str, checkpoint: str
 ) -> DataFrame:
-    """A running one-row quality profile: each batch's profile is added to the stored one."""
-    store = PartitionedStore(spark, table_root, QUALITY_STATE_SCHEMA, "profile")
+    """The one-row quality profile over everything that has arrived."""
+    return _receive(spark, sources, root, checkpoint).data_quality_summary()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delivery = f"batch-{batch_id}"
-        snap = store.snapshot()
-        if delivery in snap.deliveries:
-            return
-        profile = data_quality_summary(_validate_batch_files(batch)).withColumn(
-            "profile", F.lit("all")
-        )
-        merged = (
-            store.read(["all"], snap)
-            .unionByName(profile.select(*QUALITY_STATE_SCHEMA.fieldNames()))
-            .groupBy("profile")
-            .agg(
-                *[
-                    F.coalesce(F.sum(c), F.lit(0)).cast(
-                        QUALITY_STATE_SCHEMA[c].dataType).alias(c)
-                    for c in _QUALITY_SUMS
-                ],
-                F.min("earliest_timestamp").alias("earliest_timestamp"),
-                F.max("latest_timestamp").alias("latest_timestamp"),
-            )
-        )
-        store.commit(delivery, merged, ["all"], snap)
 
-    run_until_caught_up(curated_stream(spark, sources), checkpoint, handle)
-    # A global aggregate gives exactly one row, also before any line has arrived.
-    return store.read(["all"]).groupBy().agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast(QUALITY_STATE_SCHEMA[c].dataType).alias(c)
-          for c in _QUALITY_SUMS],
-        F.min("earliest_timestamp").alias("earliest_timestamp"),
-        F.max("latest_timestamp").alias("latest_timestamp"),
-    )
+def automatic_refresh(
+    spark: SparkSession, sources: Sequence[str], root: str, published: str, checkpoint: str
+) -> DataFrame:
+    """Publish all six reports anew whenever curated files arrive; audit what is current.
+
+    Each arrival is validated, kept and followed by an audited publication over everything
+    received so far. If a rule fails, nothing is published, the last good run stays current
+    and the stream stops; started again, it resumes with the same files. Returns the eleven
+    reconciliation rules over the reports as published.
+    """
+    _receive(spark, sources, root, checkpoint, lambda received: publish_reports(spark, received.models(), published))
+    return reconciliation_checks(current_reports(spark, published)).drop("check_name")
 
 
 DIFFERENCE_COLUMNS = ("file_path", "column_position", "problem", "expected", "actual")
@@ -213,7 +173,10 @@ QUARANTINE_SCHEMA = T.StructType(
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """All differences recorded in a quarantine folder, each once."""
-    rows = read_if_present(spark.read.schema(QUARANTINE_SCHEMA), quarantine)
-    if rows is None:
+    try:
+        rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return rows.select(*DIFFERENCE_COLUMNS).distinct()
