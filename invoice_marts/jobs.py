@@ -22,15 +22,17 @@ from invoice_marts.operators import (
     dashboards,
     deliveries,
     diagnostics,
+    levels,
     orders,
     origins,
     reports,
 )
 from invoice_marts.plans import catalog, changes, publish, reconcile
 from invoice_marts.plans.received import ReceivedDeliveries
-from invoice_marts.session import scoped_dir
+from invoice_marts.session import saved, scoped_dir
 from invoice_marts.sources import curated, landing, listing
 from invoice_marts.streaming import incremental as streams
+from invoice_marts.streaming import late_orders
 
 PUBLISH_ROOT_SETTING = "invoice_marts.publish.root"
 REPORT_NAME_SETTING = "invoice_marts.report.name"
@@ -501,3 +503,30 @@ def cancellation_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs of products that at least 1 % of all baskets hold together."""
     return baskets.products_bought_together(_lines(spark, data_dir))
+
+
+# Drilling down, overlaps between months, and customers over time.
+
+
+def sales_at_every_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales for every combination of month, market and product, and all their totals."""
+    return levels.sales_at_every_level(_lines(spark, data_dir))
+
+
+def shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers that a market's months share, from stored monthly summaries."""
+    return levels.shared_customers(saved(levels.monthly_customer_sketches(_lines(spark, data_dir))))
+
+
+def customer_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of months in which a known customer ordered."""
+    return levels.customer_active_runs(orders.order_rollup(_lines(spark, data_dir)))
+
+
+def customer_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order of the later delivery changed in its customer's history on arrival."""
+    folder = f"{scoped_dir(spark, 'streams/order_events', data_dir)}/{uuid.uuid4().hex}"
+    late_orders.order_arrivals(
+        _lines(spark, data_dir), tables.late_lines(spark, data_dir), tables.read_table(spark, data_dir, tables.RECEIPTS)
+    ).write.parquet(f"{folder}/arrivals")
+    return late_orders.follow_order_events(spark, f"{folder}/arrivals", f"{folder}/events", f"{folder}/checkpoint")
