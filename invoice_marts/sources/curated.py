@@ -29,8 +29,15 @@ from invoice_marts.sources.footers import (
     footer_differences,
     footer_reader,
     read_footers,
+    store_access,
+)
+from invoice_marts.sources.listing import (
+    PARQUET_GLOB,
+    check_source,
+    entries_with_prefix,
+    file_listing,
+    literal_path,
 )
-from invoice_marts.sources.listing import PARQUET_GLOB, check_source, file_listing
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -103,25 +110,31 @@ def _validated_scan(
     larger one by a distributed job (threshold:
     ``spark.sql.sources.parallelPartitionDiscovery.threshold``).
     """
-    files: list[str] = []
-    frames = []
-    for source in sources:
-        frame = (
-            spark.read.schema(CURATED_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", PARQUET_GLOB)
-            .parquet(check_source(source))
-        )
-        found = sorted(frame.inputFiles())
-        if not found:
-            raise DataSourceError(f"no Parquet files found under: {source}")
-        files += found
-        frames.append(frame)
+    return _validated([_below(spark, [check_source(source)], source) for source in sources], allow_nullable)
+
+
+def _below(spark: SparkSession, paths: list[str], source: str) -> DataFrame:
+    """The curated Parquet files at or below ``paths`` as one table; there must be some."""
+    frame = (
+        spark.read.schema(CURATED_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", PARQUET_GLOB)
+        .parquet(*map(literal_path, paths))
+    )
+    if not paths or not frame.inputFiles():
+        raise DataSourceError(f"no Parquet files found under: {source}")
+    return frame
+
+
+def _validated(frames: list[DataFrame], allow_nullable: bool) -> tuple[DataFrame, dict]:
+    """The frames as one table, and the totals of their files' footers, all checked."""
+    spark = frames[0].sparkSession
+    files = sorted(path for frame in frames for path in frame.inputFiles())
     threshold = int(
         spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
     )
     if len(files) <= threshold:
-        read_one = footer_reader()
+        read_one = footer_reader(store_access(spark))
         totals = _check_local([(path, *read_one(path)) for path in files], allow_nullable)
     else:
         listed = spark.createDataFrame([(path,) for path in files], "path string")
@@ -142,6 +155,19 @@ def curated_scan(
     return _validated_scan(spark, names, allow_nullable)[0].select(*CONTRACT_COLUMNS)
 
 
+def key_prefix_scan(spark: SparkSession, prefix: str) -> DataFrame:
+    """The curated lines of every Parquet object whose key starts with the text ``prefix``.
+
+    ``s3://bucket/curated/tx_2024`` thus reads files and folders such as ``tx_2024_01.parquet``
+    and ``tx_2024_02/``. Each file is validated like those of :func:`curated_scan`; a prefix
+    without any Parquet object is an error.
+    """
+    entries = entries_with_prefix(spark, prefix)
+    if not entries:
+        raise DataSourceError(f"no Parquet files found under: {prefix}")
+    return _validated([_below(spark, entries, prefix)], allow_nullable=False)[0].select(*CONTRACT_COLUMNS)
+
+
 def inspect_curated_source(spark: SparkSession, source: str) -> DataFrame:
     """One row describing a validated source: name, file count, row count and columns.
 
@@ -200,8 +226,11 @@ def file_contract_report(spark: SparkSession, source: str) -> DataFrame:
     """Every difference between the footers of a source's files and the contract.
 
     Unlike the strict scan, which stops at the first mismatch, this lists them all, one row
-    per file and differing position (see :func:`footer_differences`). Footers are read on
-    executors.
+    per file and differing position (see :func:`footer_differences`). Paths are relative to
+    the source. Footers are read on executors.
     """
-    listing = file_listing(spark, source)
-    return footer_differences(read_footers(listing), default_contract_fields())
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(check_source(source))
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    below = len(files.makeQualified(root).toString().rstrip("/")) + 2
+    differences = footer_differences(read_footers(file_listing(spark, source)), default_contract_fields())
+    return differences.withColumn("file_path", F.expr(f"substring(file_path, {below})"))

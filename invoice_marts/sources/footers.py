@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +24,31 @@ FOOTER_SCHEMA = T.StructType(
     ]
 )
 
-def footer_reader():
+#: How PyArrow names the settings with which Spark reaches an object store.
+_STORE_SETTINGS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
+
+
+def store_access(spark: SparkSession) -> dict[str, str]:
+    """The session's object-store settings, so that footers and rows are read by one caller.
+
+    What is not set is found by both in the environment.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return {name: conf.get(key) for key, name in _STORE_SETTINGS.items() if conf.get(key)}
+
+
+def footer_reader(access: dict[str, str] | None = None):
     """A self-contained function ``uri -> (rows, fields)`` reading one Parquet footer.
 
     It is built inside a factory so that it ships with the task by value and executors need
-    nothing installed beyond PySpark and PyArrow. An unreadable footer gives ``(None,
-    None)``.
+    nothing installed beyond PySpark and PyArrow. A file without a readable footer gives
+    ``(None, None)``; one that can't be opened, for lack of access or otherwise, is an error.
     """
 
     def read_one(uri):
@@ -38,22 +57,23 @@ def footer_reader():
         import pyarrow.parquet as pq
         from pyarrow import fs
 
-        parsed = urlparse(uri)
-        try:
-            if parsed.scheme in ("", "file"):
-                filesystem = fs.LocalFileSystem()
-                path = unquote(parsed.path) if parsed.scheme else uri
-            elif parsed.scheme in ("s3", "s3a", "s3n"):
-                filesystem = fs.S3FileSystem()
-                path = f"{parsed.netloc}{unquote(parsed.path)}"
-            else:
-                filesystem, path = fs.FileSystem.from_uri(uri)
-            with filesystem.open_input_file(path) as handle:
+        # Listings give these characters as they are; in a URI they would end the path.
+        parsed = urlparse(uri.replace("?", "%3F").replace("#", "%23"))
+        if parsed.scheme in ("", "file"):
+            filesystem = fs.LocalFileSystem()
+            path = unquote(parsed.path) if parsed.scheme else uri
+        elif parsed.scheme in ("s3", "s3a", "s3n"):
+            filesystem = fs.S3FileSystem(**(access or {}))
+            path = f"{parsed.netloc}{unquote(parsed.path)}"
+        else:
+            filesystem, path = fs.FileSystem.from_uri(uri)
+        with filesystem.open_input_file(path) as handle:
+            try:
                 parquet = pq.ParquetFile(handle)
                 schema = parquet.schema_arrow
                 rows = parquet.metadata.num_rows
-        except Exception:
-            return None, None
+            except Exception:
+                return None, None
         fields = [
             {"name": f.name, "arrow_type": str(f.type), "nullable": bool(f.nullable)}
             for f in schema
@@ -68,7 +88,7 @@ def read_footers(paths: DataFrame) -> DataFrame:
 
     Only the footer of each file is read, one small read per file spread over the tasks.
     """
-    read_one = footer_reader()
+    read_one = footer_reader(store_access(paths.sparkSession))
 
     def footer_batches(batches):
         import pandas as pd

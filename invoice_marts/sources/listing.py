@@ -10,6 +10,7 @@ directories whose names start with ``_`` or ``.`` (``_temporary/``, ``.staging/`
 from __future__ import annotations
 
 import os
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,27 @@ def check_source(source: str) -> str:
     return source
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers that stands for itself, also with pattern characters in it."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def entries_with_prefix(spark: SparkSession, prefix: str) -> list[str]:
+    """The files and folders whose path starts with the text ``prefix``.
+
+    The prefix may end inside a name and is compared character by character. Only the folder
+    that it ends in is listed here, through Spark's own file system and with its credentials;
+    Spark lists what lies below in parallel. As everywhere, names that start with ``_`` or
+    ``.`` are skipped.
+    """
+    folder, _, start = _hadoop_uri(prefix).rpartition("/")
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/")
+    statuses = path.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(path)
+    entries = [status.getPath() for status in statuses]
+    return sorted(e.toString() for e in entries if e.getName().startswith(start) and e.getName()[0] not in "_.")
+
+
 def file_listing(spark: SparkSession, source: str) -> DataFrame:
     """``(path, length, modificationTime)`` of every Parquet file below ``source``.
 
@@ -62,7 +84,7 @@ def file_listing(spark: SparkSession, source: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", PARQUET_GLOB)
-        .load(uri)
+        .load(literal_path(uri))
         .select("path", "length", "modificationTime")
     )
 

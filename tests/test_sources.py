@@ -11,6 +11,7 @@ from conftest import ARROW_CONTRACT, line, write_lines
 
 from invoice_marts.contract import DataSourceError, SchemaMismatchError
 from invoice_marts.sources import curated, listing
+from invoice_marts.sources.footers import footer_reader, store_access
 
 LAMP_ROWS = [
     line("A88", "LAMP", None, 0, "2024-02-29 23:59:00", "-0.125", None, "Perú"),
@@ -168,3 +169,47 @@ def test_file_contract_report_lists_every_difference(spark, tmp_path):
         ("bad.parquet", 9, "name", "is_cancelled", "line_amount"),
         ("bad.parquet", 10, "missing", "line_amount", None),
     ]
+
+
+@pytest.mark.parametrize("name", ["run [1]", "a{b,c}", "what? *", "back\\slash"])
+def test_pattern_characters_stand_for_themselves(spark, tmp_path, name):
+    write_lines(str(tmp_path / name / "lines.parquet"), LAMP_ROWS)
+    write_lines(str(tmp_path / "run 1" / "lines.parquet"), LAMP_ROWS)
+    assert curated.curated_scan(spark, str(tmp_path / name)).count() == len(LAMP_ROWS)
+    assert curated.file_contract_report(spark, str(tmp_path / name)).isEmpty()
+    assert curated.key_prefix_scan(spark, str(tmp_path / name)).count() == len(LAMP_ROWS)
+
+
+def test_key_prefix_may_end_inside_a_name(spark, tmp_path):
+    for name in ("tx_2024_01.parquet", "tx_2024_02/deeper/a.PARQUET", "tx_2023_12.parquet", "tx_2024*.parquet",
+                 "_tx_2024/b.parquet", "other/tx_2024.parquet"):
+        write_lines(str(tmp_path / name), LAMP_ROWS)
+    (tmp_path / "tx_2024_notes.txt").write_text("not data")
+    rows = len(LAMP_ROWS)
+    counts = {prefix: curated.key_prefix_scan(spark, f"{tmp_path}/{prefix}").count() for prefix in ("tx_2024", "tx_2024*", "")}
+    assert counts == {"tx_2024": 3 * rows, "tx_2024*": rows, "": 5 * rows}
+    for prefix in ("tx_2022", "tx_2024_n"):
+        with pytest.raises(DataSourceError, match="no Parquet files"):
+            curated.key_prefix_scan(spark, f"{tmp_path}/{prefix}")
+    write_lines(str(tmp_path / "tx_2024_03" / "bad.parquet"), LAMP_ROWS, pa.schema([f.with_nullable(True) for f in ARROW_CONTRACT]))
+    with pytest.raises(SchemaMismatchError, match="bad.parquet"):
+        curated.key_prefix_scan(spark, f"{tmp_path}/tx_2024")
+
+
+def test_a_file_that_cannot_be_opened_is_no_schema_difference(tmp_path):
+    (tmp_path / "text.parquet").write_text("not Parquet")
+    assert footer_reader()(str(tmp_path / "text.parquet")) == (None, None)
+    with pytest.raises(FileNotFoundError):
+        footer_reader()(str(tmp_path / "gone.parquet"))
+
+
+def test_footers_are_read_with_the_settings_of_the_session(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    # Made up for the test.
+    conf.set("fs.s3a.access.key", "reader")
+    conf.set("fs.s3a.secret.key", "secret")
+    try:
+        assert {"access_key": "reader", "secret_key": "secret"}.items() <= store_access(spark).items()
+    finally:
+        conf.unset("fs.s3a.access.key")
+        conf.unset("fs.s3a.secret.key")
