@@ -121,20 +121,28 @@ def half_replaced(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n_ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = [i / n_ranges for i in range(n_ranges)]
-    firsts = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", steps, 10_000)).first()
-    starts = np.unique([x for x in [firsts[0], *(firsts[1] or [])] if x is not None] or [0])
+    # Percentiles are computed in doubles, so they only say roughly where to cut.
+    cuts = np.unique(docs.agg(F.percentile_approx("doc_id", steps, 10_000)).first()[0] or [0]).astype(np.int64)
+
+    @F.pandas_udf("long")
+    def cut(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(np.int64), "right"))
+
+    firsts = docs.where("doc_id is not null").groupBy(cut("doc_id").alias("cut")).agg(F.min("doc_id").alias("first"))
+    starts = np.array(sorted(row["first"] for row in firsts.collect()) or [0], np.int64)
 
     @F.pandas_udf("array<struct<range:int,lent:boolean>>")
-    def ranges(ids: pd.Series) -> pd.Series:
-        known = ids.fillna(starts[0]).to_numpy(np.int64)
+    def ranges(ids: pd.Series, given: pd.Series) -> pd.Series:
+        known = ids.to_numpy(np.int64)
         own = np.maximum(np.searchsorted(starts, known, "right") - 1, 0)
-        first = (starts[own] == known) & ids.notna().to_numpy()
+        first = (starts[own] == known) & given.to_numpy(bool)
         return pd.Series([
             [(int(r), False), (int(r - 1) % len(starts), True)] if f else [(int(r), False)]
             for r, f in zip(own, first, strict=True)
         ])
 
-    placed = docs.select("*", F.explode(ranges("doc_id")).alias("at")).select("doc_id", "text", "at.*")
+    id_or_first = F.coalesce("doc_id", F.lit(int(starts[0])))
+    placed = docs.select("*", F.explode(ranges(id_or_first, F.col("doc_id").isNotNull())).alias("at")).select("doc_id", "text", "at.*")
     return (
         placed.repartition("range")
         .sortWithinPartitions("range", "lent", "doc_id", "text")

@@ -8,7 +8,6 @@ labelled word by word, and a document gets the language that most of its words h
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,7 +21,6 @@ from invoice_marts.llm import words
 from invoice_marts.llm.pieces import Remembered
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 1 << 17
 #: Words in a training sequence, sequences in a training step, and steps.
 LENGTH, BATCH, STEPS = 48, 64, 250
@@ -47,7 +45,7 @@ def features(some: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first row also holds the whole word. Cells without a feature hold ``BUCKETS``.
     """
     bare = [w.lower().strip(".,;:!?\"'()[]") for w in some]
-    lettered = np.array([LETTER.search(w) is not None for w in bare], bool)
+    lettered = np.array([any(map(str.isalpha, w)) for w in bare], bool)
     marked = "".join([f"<{w}>" for w in bare])
     points = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.fromiter(map(len, bare), np.int64, len(bare)) + 2

@@ -132,7 +132,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         sizes = [len(r[1]) for r in rows]
         return pa.table({
             "query_id": pa.array(np.repeat([r[0] for r in rows], sizes), pa.int64()),
-            "vec_id": pa.array(np.concatenate([[], *(r[1] for r in rows)]).astype(np.int64)),
+            "vec_id": pa.array(np.concatenate([np.zeros(0, np.int64), *(r[1] for r in rows)])),
             "score": pa.array(np.concatenate([[], *(r[2] for r in rows)]), pa.float64()),
         })
 

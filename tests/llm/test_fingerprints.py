@@ -54,3 +54,15 @@ def test_odd_ids_and_empty_table(spark):
     assert fp.half_replaced(spark.createDataFrame([], schema)).collect() == []
     rows = [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (1, "d"), (2, "e")]
     assert len(fp.half_replaced(spark.createDataFrame(rows, schema)).collect()) == len(rows)
+
+
+def test_ids_beyond_the_precision_of_doubles(spark):
+    rng = random.Random(7)
+    ids = sorted({2**61 + rng.randrange(10**6) for _ in range(300)})
+    docs = [(i, f"text {n} of {rng.random()}") for n, i in enumerate(ids)]
+    df = spark.createDataFrame([*docs, (None, "none")], "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r for r in fp.half_replaced(df).collect()}
+    assert len(got) == len(docs) + 1
+    for (doc_id, text), (_, following) in zip(docs, docs[1:]):
+        edited = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
+        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()

@@ -23,7 +23,7 @@ def test_language_in_context(spark):
     model = language.train(spark.createDataFrame(rows, DOC))
     new = [(i, sentence(rng, kinds[k], 12), k, 0.0) for i, k in enumerate(list(kinds) * 20)]
     mixed = sentence(rng, kinds["xa"], 30) + " " + sentence(rng, kinds["xb"], 10)
-    odd = [(900, None), (901, ""), (902, "12 ... !"), (903, mixed), (904, sentence(rng, kinds["xc"], 9000)), (None, "whing")]
+    odd = [(900, None), (901, ""), (902, "12 ½ ² ... !"), (903, mixed), (904, sentence(rng, kinds["xc"], 9000)), (None, "whing")]
     got = {r.doc_id: r for r in language.identify(
         spark.createDataFrame(new + [(*o, None, 0.0) for o in odd], DOC).repartition(3), model).collect()}
     assert sum(got[i].lang_pred == k for i, _, k, _ in new) >= 0.95 * len(new)
