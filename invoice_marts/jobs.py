@@ -43,6 +43,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known customers' orders without their numbers, which need more work."""
+    return orders.order_rollup(_lines(spark, data_dir))
+
+
+def _numbered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_orders(_lines(spark, data_dir))
 
 
@@ -56,7 +61,7 @@ def classified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-customer orders with their per-customer sequence number and new/repeat type."""
-    return _orders(spark, data_dir)
+    return _numbered_orders(spark, data_dir)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +163,12 @@ def product_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, total and average order value of new and of repeat orders per order month."""
-    return orders.order_value_by_customer_type(_orders(spark, data_dir))
+    return orders.order_value_by_customer_type(_numbered_orders(spark, data_dir))
 
 
 def daily_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-customer orders, new orders and active customers per calendar day."""
-    return orders.daily_customer_orders(_orders(spark, data_dir))
+    return orders.daily_customer_orders(_numbered_orders(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,12 +183,12 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between each order and the same customer's previous one (orders 2 and up)."""
-    return orders.customer_order_intervals(_orders(spark, data_dir))
+    return orders.customer_order_intervals(_numbered_orders(spark, data_dir))
 
 
 def tied_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with several orders at one timestamp, where the invoice tie-break decides."""
-    return orders.tied_customer_orders(_orders(spark, data_dir))
+    return orders.tied_customer_orders(_numbered_orders(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,7 +525,7 @@ def shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of months in which a known customer ordered."""
-    return levels.customer_active_runs(orders.order_rollup(_lines(spark, data_dir)))
+    return levels.customer_active_runs(_orders(spark, data_dir))
 
 
 def customer_order_events(spark: SparkSession, data_dir: str) -> DataFrame:

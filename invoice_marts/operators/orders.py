@@ -159,9 +159,7 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_orders"),
         F.sum(exact_amount(F.col("order_value"))).alias("_value"),
     )
-    cohorts = orders.where(F.col("customer_order_number") == 1).select(
-        "customer_id", F.col("order_month").alias("cohort_month")
-    )
+    cohorts = orders.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
     return (
         per_month.join(cohorts, on="customer_id", how="inner")
         .groupBy("cohort_month", "order_month")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoice_marts.contract import MISSING_DESCRIPTION
+from invoice_marts.contract import MISSING_DESCRIPTION, MONEY
 from invoice_marts.functions import (
     abs_amount,
     abs_quantity,
@@ -276,19 +276,33 @@ def customer_monthly(orders: DataFrame) -> DataFrame:
     """Known-customer orders per order month, split into new and repeat.
 
     An order spanning a month end counts only in the month of its first line; a customer can
-    be new and repeat in the same month.
+    be new and repeat in the same month. Orders need no number: a customer's new order is the
+    one with the least time and then invoice, and all others are repeats. Each customer is
+    thus reduced to one row on every task, however many orders it has.
     """
-    new = F.col("customer_order_type") == "new"
-    repeat = F.col("customer_order_type") == "repeat"
+    first = (
+        orders.groupBy("customer_id")
+        .agg(F.min(F.struct("order_timestamp", "invoice", "order_month", "order_value")).alias("first"))
+        .groupBy("first.order_month")
+        .agg(F.count("*").alias("new_orders"), money(F.col("first.order_value")).alias("new_sales"))
+    )
+    all_orders = orders.groupBy("order_month").agg(
+        F.count_distinct("customer_id").alias("active_known_customers"),
+        F.count("*").alias("known_customer_orders"),
+        money(F.col("order_value")).alias("sales"),
+    )
+    new_orders = F.coalesce("new_orders", F.lit(0))
+    new_sales = F.coalesce("new_sales", F.lit(0)).cast(MONEY)
     return (
-        orders.groupBy("order_month")
-        .agg(
-            F.count_distinct("customer_id").cast("long").alias("active_known_customers"),
-            F.count(F.lit(1)).cast("long").alias("known_customer_orders"),
-            count_when(new).alias("new_customer_orders"),
-            count_when(repeat).alias("repeat_customer_orders"),
-            money_when(new, "order_value").alias("new_customer_sales"),
-            money_when(repeat, "order_value").alias("repeat_customer_sales"),
+        all_orders.join(first, "order_month", "left")
+        .select(
+            "order_month",
+            "active_known_customers",
+            "known_customer_orders",
+            new_orders.alias("new_customer_orders"),
+            (F.col("known_customer_orders") - new_orders).alias("repeat_customer_orders"),
+            new_sales.alias("new_customer_sales"),
+            (F.col("sales") - new_sales).cast(MONEY).alias("repeat_customer_sales"),
         )
         .orderBy("order_month")
     )

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from invoice_marts.contract import REPORT_NAMES
 from invoice_marts.operators import reports
-from invoice_marts.operators.orders import (
-    customer_orders,
-    number_orders,
-    order_rollup_from_grain,
-)
+from invoice_marts.operators.orders import order_rollup, order_rollup_from_grain
 from invoice_marts.session import saved
 
 
@@ -22,7 +18,7 @@ class ReportModels:
 
     Given ``lines``, both grains are computed from them; the document grain, which feeds five
     reports, is written once as Parquet. Given ``documents`` and ``products``, as kept for
-    earlier deliveries, no line is read at all. The order model is numbered once and shared.
+    earlier deliveries, no line is read at all.
     """
 
     def __init__(
@@ -30,7 +26,6 @@ class ReportModels:
     ):
         self._lines = lines
         self._documents = documents
-        self._orders: DataFrame | None = None
         self.products = reports.product_grain(lines) if products is None else products
 
     @property
@@ -41,9 +36,8 @@ class ReportModels:
 
     @property
     def orders(self) -> DataFrame:
-        if self._orders is None:
-            self._orders = number_orders(order_rollup_from_grain(self.grain))
-        return self._orders
+        """Known customers' orders, not numbered."""
+        return order_rollup_from_grain(self.grain)
 
 
 _BUILDERS: dict[str, Callable[[ReportModels], DataFrame]] = {
@@ -62,7 +56,7 @@ _STANDALONE: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monthly_sales": reports.monthly_sales,
     "product_performance": reports.product_performance,
     "country_performance": reports.country_performance,
-    "customer_monthly": lambda lines: reports.customer_monthly(customer_orders(lines)),
+    "customer_monthly": lambda lines: reports.customer_monthly(order_rollup(lines)),
     "data_quality_summary": reports.data_quality_summary,
 }
 
