@@ -1,10 +1,14 @@
 """Remove lines that repeat an earlier line, exactly or with a few edits.
 
-Longer lines may differ by more edits. Edits cut a line into stretches that stand unchanged
-in the other one, and the longest of these has a known least length. So every line is
-indexed under the smallest hash of each window of that length, where the hashes are those of
-short character sequences: two lines that are near enough share at least one of them. The
-candidates are verified by their edit distance.
+Near-equal lines are found by a segment-partition join. Lines fall into length classes, each
+with its number of allowed edits ``t``. If ``t + 1`` segments are cut from a line, at least one
+of them stands unchanged in every line within ``t`` edits, and segment ``i`` (from 0) at most
+``i`` characters from its place. So every line is listed, in the index of its length class,
+under its substrings at all these places. The candidates are verified by a banded,
+bit-parallel edit distance.
+
+Neighbouring substrings overlap. Each is reduced to a part that starts at a word, so most of
+them give one and the same index entry.
 
 A line is first compared with the first line of each of its index entries, which settles
 most members of large groups; only the others are compared with all earlier lines there.
@@ -15,17 +19,33 @@ candidates only.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_marts.llm.words import keyed_texts
-from invoice_marts.session import work_dir
+from invoice_marts.session import saved, work_dir
 
 KEYS = ["doc_id", "text_key"]
-#: Lines may differ by one edit for so many characters of the longer one.
-CHARS_PER_EDIT = 25
-#: Characters in an indexed sequence, or fewer if short lines may have many edits.
-GRAM = 10
+#: Lines may differ by one edit for so many characters of the shorter one ...
+CHARS_PER_EDIT = 40
+#: ... up to so many edits.
+MOST_EDITS = 5
+#: Least number of characters of a segment that an index entry stands for, if it has as many.
+PART = 20
+
+
+class LengthClass(NamedTuple):
+    """Lines of at least ``chars`` characters, up to the next class."""
+
+    chars: int
+    edits: int
+
+    @property
+    def segment(self) -> int:
+        """Characters in each of the ``edits + 1`` segments."""
+        return self.chars // (self.edits + 1)
 
 
 def remove_repeated_lines(
@@ -36,8 +56,9 @@ def remove_repeated_lines(
     Lines end at ``\\n`` and are compared without white space at their ends. A line of at
     least ``min_chars`` characters goes if an earlier one, by ``doc_id`` and then by place,
     is equal or can be turned into it by a few insertions, deletions and substitutions: one
-    for every 25 characters of the longer line, and ``max_edits`` where that is more. Lines
-    are judged on the input, not on what is left. Shorter lines recur by chance and stay.
+    for every 40 characters of the shorter line up to five, and ``max_edits`` where that is
+    more. Lines are judged on the input, not on what is left. Shorter lines recur by chance
+    and stay.
 
     One row comes back per input row. A null text stays null with no lines. Rows that share
     a ``doc_id`` and a text count as one; rows without a ``doc_id`` are not compared and come
@@ -94,82 +115,141 @@ def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
 
 def _later_lines(lines: DataFrame, first: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The ``line_key`` of every line that is near a different, earlier one."""
-    distinct = lines.groupBy("line_key").agg(F.min("line").alias("line"), F.min("at.doc_id").alias("doc_id"))
-    entry = Window.partitionBy("gram")
-    member = F.struct("doc_id", "line_key", "size")
-    shared = (
-        distinct.select(
-            "doc_id", "line_key", F.length("line").alias("size"),
-            F.explode(_grams("line", max_edits, min_chars)).alias("gram"),
-        )
-        .select("gram", member.alias("one"))
+    most = max(max_edits, MOST_EDITS)
+    listed = F.struct("at.doc_id", F.length("line").alias("size"), _entries(most).alias("entries"))
+    distinct = (
+        _with_class(lines, max_edits, min_chars)
+        .select("line_key", "class", listed.alias("of"))
+        .groupBy("line_key", "class")
+        .agg(F.min("of").alias("of"))
+    )
+    entry = Window.partitionBy("entry")
+    shared = saved(
+        distinct.select(F.explode("of.entries").alias("entry"), F.struct("of.doc_id", "line_key", "of.size").alias("one"))
         .withColumn("two", F.min("one").over(entry))
         .withColumn("n", F.count("*").over(entry))
         .where("n > 1")
-        .checkpoint()
+        .drop("n")
     )
+    candidates = shared.select("one.line_key").distinct()
+    texts = saved(lines.join(candidates, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")))
+    text = texts.join(first, "line_key").select("line_key", "line", "first")
 
     def later(pairs: DataFrame) -> DataFrame:
-        longer = F.greatest("one.size", "two.size")
-        close = F.abs(F.col("one.size") - F.col("two.size")) <= _allowed(longer, max_edits)
-        text = distinct.select("line_key", "line").join(first, "line_key")
+        allowed = _allowed(F.least("one.size", "two.size"), max_edits)
+        different = F.col("one.line_key") != F.col("two.line_key")
         return (
-            pairs.where((F.col("one.line_key") != F.col("two.line_key")) & close)
+            pairs.where(different & (F.abs(F.col("one.size") - F.col("two.size")) <= allowed))
             .select(
                 F.greatest("one.line_key", "two.line_key").alias("a"),
                 F.least("one.line_key", "two.line_key").alias("b"),
+                allowed.alias("allowed"),
             )
             .distinct()
             .join(text.toDF("a", "one", "a_first"), "a")
             .join(text.toDF("b", "two", "b_first"), "b")
-            .where(within_edits("one", "two", _allowed(F.greatest(F.length("one"), F.length("two")), max_edits)))
+            .where(edit_distance("one", "two", most) <= F.col("allowed"))
             .select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("line_key"))
             .distinct()
         )
 
-    settled = later(shared.select("one", "two")).checkpoint()
-    open_ = shared.join(settled, F.col("one.line_key") == settled.line_key, "left_anti").select("gram", "one")
-    earlier = shared.select("gram", F.col("one").alias("two"))
-    rest = open_.join(earlier, "gram").where("two.doc_id <= one.doc_id")
-    return settled.union(later(rest)).distinct().checkpoint()
-
+    settled = saved(later(shared.select("one", "two")))
+    open_ = shared.join(settled, F.col("one.line_key") == settled.line_key, "left_anti").select("entry", "one")
+    earlier = shared.select("entry", F.col("one").alias("two"))
+    rest = open_.join(earlier, "entry").where("two.doc_id <= one.doc_id")
+    return saved(settled.union(later(rest)).distinct())
 
-def _allowed(length: Column, max_edits: int) -> Column:
-    """Edits allowed between two lines of which the longer has ``length`` characters."""
-    return F.greatest(F.floor(length / CHARS_PER_EDIT).cast("int"), F.lit(max_edits))
 
+def _allowed(chars: Column, max_edits: int) -> Column:
+    """Edits allowed between two lines of which the shorter has so many characters."""
+    return F.greatest(F.least(F.floor(chars / CHARS_PER_EDIT).cast("int"), F.lit(MOST_EDITS)), F.lit(max_edits))
 
-def _grams(line: str, max_edits: int, min_chars: int) -> Column:
-    """Hashes under which a line is indexed; lines that are near enough share one of them.
 
-    ``t`` edits leave all but ``t`` characters of the longer line in ``t + 1`` stretches at
-    most. The smallest hash in the longest stretch is also the smallest of any window inside
-    it, so it is found from both lines even if their windows differ in length.
-    """
-    shortest = -(-(min_chars - max_edits) // (max_edits + 1))
-    if shortest < 1:
+def length_classes(max_edits: int, min_chars: int) -> list[LengthClass]:
+    """Classes from ``min_chars`` on, narrow enough for long segments; the last has no end."""
+    if min_chars <= max_edits:
         raise ValueError("min_chars must be greater than max_edits")
-    gram = min(GRAM, shortest)
-    size = F.length(line)
-    # A near line can be longer, and then more edits are allowed.
-    edits = _allowed(size + F.floor(size / (CHARS_PER_EDIT - 1)) + 1, max_edits)
-    window = F.greatest(F.ceil((size - edits) / (edits + 1)).cast("int") - gram + 1, F.lit(1))
-
-    def hashed(line: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(line.letters) - gram)
-        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(line.letters, i + k) for k in range(gram)]))
-        return F.struct(hashes.alias("hashes"), line.window.alias("window"))
-
-    def smallest(line: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(line.hashes) - line.window + 1)
-        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(line.hashes, i, line.window))))
-
-    # Arrays of one element hold values that every character needs, so they are computed once.
-    start = F.array(F.struct(F.split(line, "").alias("letters"), window.alias("window")))
-    return F.flatten(F.transform(F.transform(start, hashed), smallest))
-
-
-def within_edits(one: str, two: str, t: Column | int) -> Column:
-    """Whether two text columns are at an edit distance of at most ``t``."""
-    most = t if isinstance(t, Column) else F.lit(t)
-    return F.call_function("levenshtein", F.col(one), F.col(two), most) >= 0
+    most = max(max_edits, MOST_EDITS)
+    classes, chars = [], min_chars
+    while not classes or classes[-1].chars < CHARS_PER_EDIT * (MOST_EDITS + 3):
+        classes.append(LengthClass(chars, max(max_edits, min(MOST_EDITS, chars // CHARS_PER_EDIT))))
+        # A class ends where more edits are allowed, and near lines lie in neighbouring ones.
+        step = chars + max(chars // 3, most)
+        border = (chars // CHARS_PER_EDIT + 1) * CHARS_PER_EDIT
+        chars = border if chars < border < step + most else step
+    return classes
+
+
+def _with_class(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Each line with the length classes that a near, shorter line (or its equal) can be in."""
+    classes = length_classes(max_edits, min_chars)
+
+    def number(chars: Column) -> Column:
+        found = F.lit(0)
+        for i, c in enumerate(classes[1:], 1):
+            found = F.when(chars >= c.chars, i).otherwise(found)
+        return found
+
+    size = F.length("line")
+    known = F.array(*[F.struct(*map(F.lit, (i, c.edits, c.segment))) for i, c in enumerate(classes)])
+    numbers = F.array_distinct(F.array(number(size), number(size - _allowed(size, max_edits))))
+    of_line = lines.select("*", F.explode(numbers).alias("class"))
+    return of_line.select("*", F.get(known, F.col("class")).cast("struct<number:int,edits:int,segment:int>").alias("of"))
+
+
+def _entries(most: int) -> Column:
+    """The index entries of ``line`` in one class; lines that are near enough share one of them."""
+    size = F.col("of.segment")
+    part = F.greatest(F.least(size, F.lit(PART)), F.floor(size / 2).cast("int"))
+    found = []
+    for i in range(most + 1):
+        for shift in range(-i, i + 1):
+            segment = F.substring("line", size * i + (shift + 1), size)
+            # The place of the first space depends on the segment only, not on where it stands.
+            start = F.locate(" ", segment) % (size - part + 1)
+            entry = F.xxhash64("of.number", F.lit(i), F.substring(segment, start, part))
+            found.append(F.when(F.col("of.edits") >= i, entry))
+    return F.array_compact(F.array_distinct(F.array(*found)))
+
+
+def edit_distance(one: str, two: str, t: int) -> Column:
+    """The edit distance of two text columns if it is at most ``t``, else a greater number.
+
+    Only the ``2 t + 1`` diagonals around the main one of the distance table matter. The
+    differences between neighbouring cells of a column on these diagonals are the bits of
+    two numbers, ``up`` and ``down``, which each letter of the shorter text updates with a
+    few bit operations. ``cost`` is the cell on the main diagonal.
+    """
+    width = 2 * t + 1
+    ones = (1 << width) - 1
+    equal = " + ".join(
+        f"if(get(p.longer, j - {t} + {k}) <=> get(p.shorter, j), {1 << k}L, 0L)" for k in range(width)
+    )
+    # Each line names the values that the next ones use.
+    steps = [
+        f"named_struct('up', shiftright(s.up, 1) | {1 << (width - 1)}L, 'down', shiftright(s.down, 1), "
+        f"'cost', s.cost, 'equal', {equal})",
+        f"named_struct('up', s.up, 'down', s.down, 'cost', s.cost, "
+        f"'same', ((((s.equal & s.up) + s.up) ^ s.up) | s.equal | s.down) & {ones}L)",
+        f"named_struct('same', s.same, 'cost', s.cost + if(s.same & {1 << t}L = 0, 1, 0), "
+        f"'more', (shiftleft(s.down | (~(s.same | s.up) & {ones}L), 1) | 1L) & {ones}L, "
+        f"'less', shiftleft(s.same & s.up, 1) & {ones}L)",
+        f"named_struct('up', s.less | (~(s.same | s.more) & {ones}L), 'down', s.more & s.same, 'cost', s.cost)",
+    ]
+    state = "s"
+    for step in steps:
+        state = f"transform(array({state}), s -> {step})[0]"
+    start = (
+        f"named_struct('up', {((1 << t) - 1) << (t + 1)}L, 'down', {(1 << (t + 1)) - 1}L, 'cost', 0)"
+    )
+    gap = f"abs(length({one}) - length({two}))"
+    below = f"shiftleft(shiftleft(1L, {gap}) - 1L, {t + 1})"
+    total = f"s.cost + bit_count(s.up & {below}) - bit_count(s.down & {below})"
+    first = f"length({one}) >= length({two})"
+    letters = (
+        f"named_struct('longer', split(if({first}, {one}, {two}), ''), "
+        f"'shorter', split(if({first}, {two}, {one}), ''))"
+    )
+    size = f"least(length({one}), length({two}))"
+    table = f"aggregate(slice(sequence(0, {size}), 1, {size}), {start}, (s, j) -> {state}, s -> {total})"
+    return F.expr(f"if({gap} <= {t}, transform(array({letters}), p -> {table})[0], {t + 1})")
