@@ -29,6 +29,10 @@ PACKED = (
 )
 #: Pieces of documents buffered before they are handed to Spark.
 ROWS = 2_000
+#: Bytes of text whose distinct words are looked up together.
+BATCH_BYTES = 4_000_000
+#: A character that hardly any text holds, to tell apart the ids of neighbouring words.
+MARK = "\0"
 
 
 class Packer:
@@ -111,10 +115,22 @@ def _word_ids(path: str) -> Remembered:
 
     tokenizer = Tokenizer.from_file(path)
 
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.int32) for e in found]
+
+    mark = ids_of([MARK])[0]
+
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        counts = np.array([*map(len, ids)], np.int64)
-        return np.fromiter((t for x in ids for t in x), np.int32, int(counts.sum())), counts
+        # One text of many words is encoded faster than many texts. The mark's id ends each word.
+        joined = f" {MARK} ".join([*pieces, ""])
+        if len(mark) == 1 and joined.count(MARK) == len(pieces):
+            ids = ids_of([joined])[0]
+            ends = np.flatnonzero(ids == mark[0])
+            if len(ends) == len(pieces):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        parts = ids_of(pieces)
+        return np.concatenate(parts), np.array([*map(len, parts)], np.int64)
 
     return Remembered(encode)
 
@@ -142,7 +158,7 @@ def pack(
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _word_ids(tokenizer_path)
         packer = Packer(TaskContext.get().partitionId(), size, open_sequences, least_piece)
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, BATCH_BYTES):
             texts = pc.fill_null(batch.column("text"), "")
             lists = pc.ascii_split_whitespace(texts)
             ids, counts = ids_of(lists.flatten())

@@ -56,15 +56,15 @@ def carried_type(docs: DataFrame, carry: str | None) -> str:
     return f", carried {docs.schema[carry].dataType.simpleString()}" if carry else ""
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of text (a longer text stands alone)."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text (a longer text stands alone)."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         sizes = np.asarray(
             pc.fill_null(pc.binary_length(batch.column("text")), 0), np.int64
         )
-        part = np.cumsum(sizes) // BATCH_BYTES
+        part = np.cumsum(sizes) // size
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], len(part)], strict=True):
             yield batch.slice(start, end - start)
