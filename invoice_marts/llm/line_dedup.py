@@ -4,8 +4,8 @@ Near-equal lines are found by a segment-partition join. Lines fall into length c
 with its number of allowed edits ``t``. If ``t + 1`` segments are cut from a line, at least one
 of them stands unchanged in every line within ``t`` edits, and segment ``i`` (from 0) at most
 ``i`` characters from its place. So every line is listed, in the index of its length class,
-under its substrings at all these places. The candidates are verified by a banded,
-bit-parallel edit distance.
+under its substrings at all these places. The candidates are verified by their edit distance,
+of which only a band of the table is computed.
 
 Neighbouring substrings overlap. Each is reduced to a part that starts at a word, so most of
 them give one and the same index entry.
@@ -47,6 +47,11 @@ class LengthClass(NamedTuple):
         """Characters in each of the ``edits + 1`` segments."""
         return self.chars // (self.edits + 1)
 
+    @property
+    def part(self) -> int:
+        """Characters of a segment that its index entry stands for."""
+        return max(min(self.segment, PART), self.segment // 2)
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 1, min_chars: int = 20, carry: str | None = None
@@ -191,65 +196,28 @@ def _with_class(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         return found
 
     size = F.length("line")
-    known = F.array(*[F.struct(*map(F.lit, (i, c.edits, c.segment))) for i, c in enumerate(classes)])
+    known = F.array(*[F.struct(*map(F.lit, (i, c.edits, c.segment, c.part))) for i, c in enumerate(classes)])
     numbers = F.array_distinct(F.array(number(size), number(size - _allowed(size, max_edits))))
     of_line = lines.select("*", F.explode(numbers).alias("class"))
-    return of_line.select("*", F.get(known, F.col("class")).cast("struct<number:int,edits:int,segment:int>").alias("of"))
+    return of_line.select("*", F.get(known, F.col("class")).cast("struct<number:int,edits:int,segment:int,part:int>").alias("of"))
 
 
 def _entries(most: int) -> Column:
     """The index entries of ``line`` in one class; lines that are near enough share one of them."""
-    size = F.col("of.segment")
-    part = F.greatest(F.least(size, F.lit(PART)), F.floor(size / 2).cast("int"))
-    found = []
-    for i in range(most + 1):
-        for shift in range(-i, i + 1):
-            segment = F.substring("line", size * i + (shift + 1), size)
-            # The place of the first space depends on the segment only, not on where it stands.
-            start = F.locate(" ", segment) % (size - part + 1)
-            entry = F.xxhash64("of.number", F.lit(i), F.substring(segment, start, part))
-            found.append(F.when(F.col("of.edits") >= i, entry))
-    return F.array_compact(F.array_distinct(F.array(*found)))
+    # Segment i (from 0) and how far it has moved; the first (t + 1) ** 2 places serve t edits.
+    places = [F.struct(F.lit(i), F.lit(shift)) for i in range(most + 1) for shift in range(-i, i + 1)]
+    used = F.slice(F.array(*places).cast("array<struct<i:int,shift:int>>"), 1, (F.col("of.edits") + 1) * (F.col("of.edits") + 1))
+    size, part = F.col("of.segment"), F.col("of.part")
+    segments = F.transform(
+        used, lambda p: F.struct(p.i.alias("i"), F.substring("line", size * p.i + p.shift + 1, size).alias("text"))
+    )
+    # The place of the first space depends on the segment only, not on where it stands.
+    return F.array_distinct(F.transform(segments, lambda s: F.xxhash64(
+        "of.number", s.i, F.substring(s.text, F.call_function("locate", F.lit(" "), s.text) % (size - part + 1), part)
+    )))
 
 
 def edit_distance(one: str, two: str, t: int) -> Column:
-    """The edit distance of two text columns if it is at most ``t``, else a greater number.
-
-    Only the ``2 t + 1`` diagonals around the main one of the distance table matter. The
-    differences between neighbouring cells of a column on these diagonals are the bits of
-    two numbers, ``up`` and ``down``, which each letter of the shorter text updates with a
-    few bit operations. ``cost`` is the cell on the main diagonal.
-    """
-    width = 2 * t + 1
-    ones = (1 << width) - 1
-    equal = " + ".join(
-        f"if(get(p.longer, j - {t} + {k}) <=> get(p.shorter, j), {1 << k}L, 0L)" for k in range(width)
-    )
-    # Each line names the values that the next ones use.
-    steps = [
-        f"named_struct('up', shiftright(s.up, 1) | {1 << (width - 1)}L, 'down', shiftright(s.down, 1), "
-        f"'cost', s.cost, 'equal', {equal})",
-        f"named_struct('up', s.up, 'down', s.down, 'cost', s.cost, "
-        f"'same', ((((s.equal & s.up) + s.up) ^ s.up) | s.equal | s.down) & {ones}L)",
-        f"named_struct('same', s.same, 'cost', s.cost + if(s.same & {1 << t}L = 0, 1, 0), "
-        f"'more', (shiftleft(s.down | (~(s.same | s.up) & {ones}L), 1) | 1L) & {ones}L, "
-        f"'less', shiftleft(s.same & s.up, 1) & {ones}L)",
-        f"named_struct('up', s.less | (~(s.same | s.more) & {ones}L), 'down', s.more & s.same, 'cost', s.cost)",
-    ]
-    state = "s"
-    for step in steps:
-        state = f"transform(array({state}), s -> {step})[0]"
-    start = (
-        f"named_struct('up', {((1 << t) - 1) << (t + 1)}L, 'down', {(1 << (t + 1)) - 1}L, 'cost', 0)"
-    )
-    gap = f"abs(length({one}) - length({two}))"
-    below = f"shiftleft(shiftleft(1L, {gap}) - 1L, {t + 1})"
-    total = f"s.cost + bit_count(s.up & {below}) - bit_count(s.down & {below})"
-    first = f"length({one}) >= length({two})"
-    letters = (
-        f"named_struct('longer', split(if({first}, {one}, {two}), ''), "
-        f"'shorter', split(if({first}, {two}, {one}), ''))"
-    )
-    size = f"least(length({one}), length({two}))"
-    table = f"aggregate(slice(sequence(0, {size}), 1, {size}), {start}, (s, j) -> {state}, s -> {total})"
-    return F.expr(f"if({gap} <= {t}, transform(array({letters}), p -> {table})[0], {t + 1})")
+    """The edit distance of two text columns if it is at most ``t``, else ``t + 1``."""
+    found = F.call_function("levenshtein", F.col(one), F.col(two), F.lit(t))
+    return F.coalesce(F.nullif(found, F.lit(-1)), F.lit(t + 1))
