@@ -1,11 +1,12 @@
 """Remove lines that repeat an earlier line, exactly or with a few edits.
 
 Near-equal lines are found by a segment-partition join. Lines fall into length classes, each
-with its number of allowed edits ``t``. If ``t + 1`` segments are cut from a line, at least one
-of them stands unchanged in every line within ``t`` edits, and segment ``i`` (from 0) at most
-``i`` characters from its place. So every line is listed, in the index of its length class,
-under its substrings at all these places. The candidates are verified by their edit distance,
-of which only a band of the table is computed.
+with its number of allowed edits ``t``. If ``t + 1`` segments are cut from a line, then in every
+line within ``t`` edits some segment ``i`` (from 0) stands unchanged, with at most ``i`` edits
+before it and ``t - i`` after it. The first half of the segments is therefore placed from the
+line's start, the other half from its end, and none moves by more than ``t / 2`` characters. So
+every line is listed, in the index of its length class, under its substrings at all these places.
+The candidates are verified by their edit distance, of which only a band of the table is computed.
 
 Neighbouring substrings overlap. Each is reduced to a part that starts at a word, so most of
 them give one and the same index entry.
@@ -34,6 +35,8 @@ CHARS_PER_EDIT = 40
 MOST_EDITS = 5
 #: Least number of characters of a segment that an index entry stands for, if it has as many.
 PART = 20
+#: Characters at both ends of two lines that are compared before the whole lines.
+ENDS = 48
 
 
 class LengthClass(NamedTuple):
@@ -74,9 +77,10 @@ def remove_repeated_lines(
     texts = keyed_texts(docs, carry)
     carried = ["carried"] if carry else []
     lines = _lines(texts, min_chars)
-    first = lines.groupBy("line_key").agg(F.min("at").alias("first")).checkpoint()
-    later = _later_lines(lines, first, max_edits, min_chars).withColumn("near", F.lit(True))
-    kept = first.join(later, "line_key", "left").withColumnRenamed("first", "at")
+    listed = F.struct("at", "chars", _entries(max_edits, min_chars).alias("entries"))
+    first = saved(lines.groupBy("line_key").agg(F.min(listed).alias("of")).select("line_key", "of.*"))
+    later = _later_lines(lines, first, max_edits).withColumn("near", F.lit(True))
+    kept = first.join(later, "line_key", "left")
     kept_places = kept.where("near is null").select("at.*").groupBy(*KEYS).agg(F.collect_set("place").alias("kept"))
     parts = F.split("text", "\n", -1)
     stays = F.filter(
@@ -108,29 +112,26 @@ def _trimmed(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
-    """Every line long enough to compare, its hash and where it stands."""
+    """Every line long enough to compare, its length, its hash and where it stands."""
     places = texts.where("doc_id is not null and text is not null").select(
         *KEYS, F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
     )
     line = _trimmed(F.col("line"))
-    return places.select(F.struct("doc_id", "place", "text_key").alias("at"), line.alias("line")).where(
-        F.length("line") >= min_chars
-    ).withColumn("line_key", F.xxhash64("line"))
+    return (
+        places.select(F.struct("doc_id", "place", "text_key").alias("at"), line.alias("line"))
+        .withColumn("chars", F.length("line"))
+        .where(F.col("chars") >= min_chars)
+        .withColumn("line_key", F.xxhash64("line"))
+    )
 
 
-def _later_lines(lines: DataFrame, first: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _later_lines(lines: DataFrame, first: DataFrame, max_edits: int) -> DataFrame:
     """The ``line_key`` of every line that is near a different, earlier one."""
     most = max(max_edits, MOST_EDITS)
-    listed = F.struct("at.doc_id", F.length("line").alias("size"), _entries(most).alias("entries"))
-    distinct = (
-        _with_class(lines, max_edits, min_chars)
-        .select("line_key", "class", listed.alias("of"))
-        .groupBy("line_key", "class")
-        .agg(F.min("of").alias("of"))
-    )
+    one = F.struct("at.doc_id", "line_key", F.col("chars").alias("size"))
     entry = Window.partitionBy("entry")
     shared = saved(
-        distinct.select(F.explode("of.entries").alias("entry"), F.struct("of.doc_id", "line_key", "of.size").alias("one"))
+        first.select(F.explode("entries").alias("entry"), one.alias("one"))
         .withColumn("two", F.min("one").over(entry))
         .withColumn("n", F.count("*").over(entry))
         .where("n > 1")
@@ -138,7 +139,7 @@ def _later_lines(lines: DataFrame, first: DataFrame, max_edits: int, min_chars:
     )
     candidates = shared.select("one.line_key").distinct()
     texts = saved(lines.join(candidates, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")))
-    text = texts.join(first, "line_key").select("line_key", "line", "first")
+    text = texts.join(first, "line_key").select("line_key", "line", "at")
 
     def later(pairs: DataFrame) -> DataFrame:
         allowed = _allowed(F.least("one.size", "two.size"), max_edits)
@@ -153,7 +154,7 @@ def _later_lines(lines: DataFrame, first: DataFrame, max_edits: int, min_chars:
             .distinct()
             .join(text.toDF("a", "one", "a_first"), "a")
             .join(text.toDF("b", "two", "b_first"), "b")
-            .where(edit_distance("one", "two", most) <= F.col("allowed"))
+            .where(_ends_are_near("one", "two", most) & (edit_distance("one", "two", most) <= F.col("allowed")))
             .select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("line_key"))
             .distinct()
         )
@@ -185,9 +186,14 @@ def length_classes(max_edits: int, min_chars: int) -> list[LengthClass]:
     return classes
 
 
-def _with_class(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Each line with the length classes that a near, shorter line (or its equal) can be in."""
+def _entries(max_edits: int, min_chars: int) -> Column:
+    """The index entries of ``line``, of ``chars`` characters; near lines share one of them.
+
+    A line is listed in each length class that a near, shorter line (or its equal) can be in.
+    """
     classes = length_classes(max_edits, min_chars)
+    kind = "array<struct<number:int,edits:int,segment:int,part:int>>"
+    known = F.array(*[F.struct(*map(F.lit, (i, c.edits, c.segment, c.part))) for i, c in enumerate(classes)]).cast(kind)
 
     def number(chars: Column) -> Column:
         found = F.lit(0)
@@ -195,26 +201,44 @@ def _with_class(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             found = F.when(chars >= c.chars, i).otherwise(found)
         return found
 
-    size = F.length("line")
-    known = F.array(*[F.struct(*map(F.lit, (i, c.edits, c.segment, c.part))) for i, c in enumerate(classes)])
-    numbers = F.array_distinct(F.array(number(size), number(size - _allowed(size, max_edits))))
-    of_line = lines.select("*", F.explode(numbers).alias("class"))
-    return of_line.select("*", F.get(known, F.col("class")).cast("struct<number:int,edits:int,segment:int,part:int>").alias("of"))
-
-
-def _entries(most: int) -> Column:
-    """The index entries of ``line`` in one class; lines that are near enough share one of them."""
-    # Segment i (from 0) and how far it has moved; the first (t + 1) ** 2 places serve t edits.
-    places = [F.struct(F.lit(i), F.lit(shift)) for i in range(most + 1) for shift in range(-i, i + 1)]
-    used = F.slice(F.array(*places).cast("array<struct<i:int,shift:int>>"), 1, (F.col("of.edits") + 1) * (F.col("of.edits") + 1))
-    size, part = F.col("of.segment"), F.col("of.part")
-    segments = F.transform(
-        used, lambda p: F.struct(p.i.alias("i"), F.substring("line", size * p.i + p.shift + 1, size).alias("text"))
-    )
-    # The place of the first space depends on the segment only, not on where it stands.
-    return F.array_distinct(F.transform(segments, lambda s: F.xxhash64(
-        "of.number", s.i, F.substring(s.text, F.call_function("locate", F.lit(" "), s.text) % (size - part + 1), part)
-    )))
+    chars = F.col("chars")
+    numbers = F.array_distinct(F.array(number(chars), number(chars - _allowed(chars, max_edits))))
+    return F.flatten(F.transform(F.transform(numbers, lambda n: F.get(known, n)), _entries_of_class))
+
+
+def _entries_of_class(of: Column) -> Column:
+    size, part, edits = of.segment, of.part, of.edits
+
+    def around(i: Column) -> Column:
+        """Segment ``i`` with the characters that it can have moved by on both sides."""
+        moved = F.least(i, edits - i)
+        start = F.when(i <= edits - i, i * size).otherwise(F.col("chars") - (edits + 1 - i) * size)
+        return F.struct(
+            i.alias("i"), moved.alias("moved"), F.substring("line", start - moved + 1, size + moved * 2).alias("text")
+        )
+
+    def entries(w: Column) -> Column:
+        def part_start(place: Column) -> Column:
+            # The first space's place in the segment depends on the segment only, not on where it stands.
+            space = F.call_function("locate", F.lit(" "), F.substring(w.text, place, size))
+            return place - 1 + F.greatest(space % (size - part + 1), F.lit(1))
+
+        starts = F.array_distinct(F.transform(F.sequence(F.lit(1), w.moved * 2 + 1), part_start))
+        return F.transform(starts, lambda start: F.xxhash64(of.number, w.i, F.substring(w.text, start, part)))
+
+    return F.flatten(F.transform(F.transform(F.sequence(F.lit(0), edits), around), entries))
+
+
+def _ends_are_near(one: str, two: str, t: int) -> Column:
+    """False only if two texts differ by more than ``t`` edits; reads just their ends.
+
+    Starts of equal length have at most ``t`` edits, and ``t`` more that make up for moved letters.
+    """
+    near = F.lit(True)
+    for end in ("left", "right"):
+        a, b = (F.call_function(end, F.col(c), F.lit(ENDS)) for c in (one, two))
+        near = near & (F.call_function("levenshtein", a, b, F.lit(2 * t)) >= 0)
+    return near
 
 
 def edit_distance(one: str, two: str, t: int) -> Column:
