@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_marts.llm import words
@@ -167,18 +167,30 @@ def _words(text: str) -> Column:
 
 
 def train(docs: DataFrame, n_docs: int = 3000, n_words: int = 400) -> Model:
-    """Learn from the ``lang`` of at most ``n_docs`` documents, ``n_words`` words of each.
+    """Learn from the ``lang`` of at most ``n_docs`` documents, about ``n_words`` words of each.
 
-    The documents are those with the smallest hash of their ``doc_id``, so a rerun learns
-    the same. Rows with a null text or ``lang`` are passed over.
+    All languages have equally many documents, as far as they have any. Rows are chosen by the
+    smallest hash, so a rerun learns the same, and equal rows count once. Of longer texts,
+    stretches of words from the beginning to the end are taken. Rows with a null text or
+    ``lang`` are passed over.
     """
+    rows = docs.where("text is not null and lang is not null").select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("at")
+    )
+    in_turn = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
+    chosen = (
+        rows.select("lang", "at").distinct()
+        .withColumn("turn", in_turn).where(F.col("turn") <= n_docs)
+        .orderBy("turn", "at", "lang").limit(n_docs)
+    )
     sample = (
-        docs.where("text is not null and lang is not null")
-        .select("lang", F.slice(_words("text"), 1, n_words).alias("words"), F.xxhash64("doc_id").alias("at"))
-        .orderBy("at", "lang", "words")
-        .limit(n_docs)
+        rows.join(F.broadcast(chosen), ["lang", "at"])
+        .groupBy("lang", "at", "turn").agg(F.min("text").alias("text"))
+        .select("lang", "at", "turn", _words("text").alias("words"))
+        .select("lang", "at", "turn", _from_all_over("words", n_words).alias("words"))
         .collect()
     )
+    sample.sort(key=lambda r: (r.turn, r.at, r.lang))
     languages = sorted({r.lang for r in sample})
     model = Model(languages)
     if len(languages) > 1 and any(any(r.words) for r in sample):
@@ -186,6 +198,17 @@ def train(docs: DataFrame, n_docs: int = 3000, n_words: int = 400) -> Model:
     return model
 
 
+def _from_all_over(words: str, n: int) -> Column:
+    """The whole array if it has at most ``n`` elements, else evenly spread stretches of it."""
+    stretches = max(n // LENGTH, 2)
+    long = n // stretches
+    step = (F.size(words) - long) / (stretches - 1)
+    spread = F.transform(
+        F.sequence(F.lit(0), F.lit(stretches - 1)), lambda i: F.slice(words, F.floor(step * i).cast("int") + 1, long)
+    )
+    return F.when(F.size(words) <= n, F.col(words)).otherwise(F.flatten(spread))
+
+
 def identify(docs: DataFrame, model: Model, carry: str | None = None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the share of words in that language.
 

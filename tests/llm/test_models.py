@@ -49,6 +49,20 @@ def test_language_of_long_runs(spark):
     assert ["".join(w) for w in language.split_words(texts).to_pylist()] == ["".join(x[1].split()) for x in new]
 
 
+def test_languages_are_learned_from_whole_texts_and_in_equal_parts(spark):
+    """Made-up texts whose words stand behind 600 numbers; one language is rare, one row repeated."""
+    rng = random.Random(6)
+    kinds = {"xa": ["the", "ing", "er", "wh"], "xb": ["ção", "os", "nh", "ei"]}
+    rows = [(i, "7 " * 600 + sentence(rng, kinds["xa"], 600), "xa", 0.0) for i in range(90)]
+    rows += [(0, rows[0][1], "xa", 0.0)] * 60
+    rows += [(100 + i, "7 " * 600 + sentence(rng, kinds["xb"], 600), "xb", 0.0) for i in range(5)]
+    model = language.train(spark.createDataFrame(rows, DOC).repartition(5), n_docs=10)
+    assert model.languages == ["xa", "xb"]
+    new = [(i, sentence(rng, kinds[k], 12), k, 0.0) for i, k in enumerate(list(kinds) * 20)]
+    got = language.identify(spark.createDataFrame(new, DOC), model).collect()
+    assert sum(new[r.doc_id][2] == r.lang_pred for r in got) >= 36
+
+
 def test_forward_backward_equals_enumeration():
     import itertools
 
