@@ -33,11 +33,9 @@ from invoice_marts.sources.listing import is_curated_input
 from invoice_marts.session import local_path
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, **options) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
     """A streaming read of Parquet files: a folder, or one file given by its path."""
     reader = spark.readStream.schema(schema)
-    for key, value in options.items():
-        reader = reader.option(key, value)
     local = local_path(source)
     if local is not None and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
@@ -46,13 +44,16 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, **option
     return reader.parquet(source)
 
 
-def curated_stream(
-    spark: SparkSession, sources: Sequence[str], files_per_batch: int = 1
-) -> DataFrame:
-    """Curated lines from several sources as one stream, with each row's file path."""
+def curated_stream(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
+    """Curated lines from several sources as one stream, with each row's file path.
+
+    A batch takes all files that have arrived by then, however many. The cost of a batch and of
+    what follows it thus depends on how often the stream runs, not on how the lines are cut
+    into files.
+    """
     stream = None
     for source in sources:
-        one = file_stream(spark, source, CURATED_SCHEMA, maxFilesPerTrigger=files_per_batch)
+        one = file_stream(spark, source, CURATED_SCHEMA)
         one = one.select(*CONTRACT_COLUMNS, F.col("_metadata.file_path").alias("_file"))
         stream = one if stream is None else stream.unionByName(one)
     return stream
@@ -147,7 +148,7 @@ def streaming_landing_validation(
     a restart, is reported once.
     """
     fields = contract_fields_from_table(contract)
-    stream = file_stream(spark, listing_source, listing_schema, maxFilesPerTrigger=1)
+    stream = file_stream(spark, listing_source, listing_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         diffs = footer_differences(
