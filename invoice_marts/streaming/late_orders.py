@@ -11,8 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import TimerValues
@@ -31,36 +30,62 @@ class OrderHistory(StatefulProcessor):
     """Places each arriving order of a customer among the orders known by then.
 
     Orders that are ``known`` from the start give no event. The others arrive in the order of
-    ``arrival``, then of their invoice. State holds one entry per order, keyed by
-    ``(order_timestamp, invoice)``, so an arrival adds one entry and never rewrites the
-    customer's history. A batch brings the orders of one customer at a time into memory.
+    ``arrival``, then of their invoice. State holds one entry per customer and batch with the
+    orders that it brought, so a batch adds one entry and never rewrites the customer's
+    history. A batch brings the orders of one customer at a time into memory.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._orders = handle.getMapState("orders", "order_timestamp timestamp_ntz, invoice string", "known boolean")
+        self._orders = handle.getListState("orders", "order_timestamps array<timestamp_ntz>, invoices array<string>")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timer_values: TimerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values: TimerValues) -> Iterator[Row]:
         # Texts compare by code point, like the numbering of orders.
-        known = sorted(tuple(order) for order in self._orders.keys())
-        arriving = pd.concat(rows).sort_values(["known", "arrival", "invoice"], ascending=[False, True, True])
-        events = []
-        for row in arriving.itertuples():
-            order = (row.order_timestamp.to_pydatetime(), row.invoice)
-            place = bisect_left(known, order)
-            if known[place:place + 1] == [order]:
+        stored = {order for entry in self._orders.get() for order in zip(*entry)}
+        known, arriving = set(), []
+        for row in rows:
+            order = (row.order_timestamp, row.invoice)
+            if order in stored:
                 continue
-            if not row.known:
-                relabelled = known[0][1] if known and place == 0 else None
-                events.append((key[0], row.invoice, place + 1, len(known) - place, relabelled))
-            known.insert(place, order)
-            self._orders.updateValue(order, (row.known,))
-        yield pd.DataFrame(events, columns=["customer_id", "invoice", "customer_order_number", "renumbered_orders",
-                                            "relabelled_invoice"])
+            if row.known:
+                known.add(order)
+            else:
+                arriving.append((row.arrival, row.invoice, order))
+        # An order that comes again counts where it came first.
+        arrived = [order for order in dict.fromkeys(order for *_, order in sorted(arriving)) if order not in known]
+        if known or arrived:
+            times, invoices = zip(*known, *arrived)
+            self._orders.appendList([(list(times), list(invoices))])
+        for (_, invoice), event in zip(arrived, place_arrivals(sorted(stored | known), arrived)):
+            yield Row(customer_id=key[0], invoice=invoice, customer_order_number=event[0], renumbered_orders=event[1],
+                      relabelled_invoice=event[2])
 
     def close(self) -> None:
         pass
 
 
+def place_arrivals(known: list[tuple], arrived: list[tuple]) -> Iterator[tuple[int, int, str | None]]:
+    """Per arriving order its number, how many orders it renumbers, and the invoice it relabels.
+
+    ``known`` is sorted, ``arrived`` in the order of arrival. Earlier arrivals are counted in a
+    Fenwick tree over the sorted orders, so the time hardly grows with a customer's history.
+    """
+    rank = {order: i for i, order in enumerate(sorted(arrived), 1)}
+    tree = [0] * (len(arrived) + 1)
+    first = known[0] if known else None
+    for seen, order in enumerate(arrived):
+        place, i = bisect_left(known, order), rank[order] - 1
+        while i:
+            place += tree[i]
+            i &= i - 1
+        i = rank[order]
+        while i < len(tree):
+            tree[i] += 1
+            i += i & -i
+        yield place + 1, len(known) + seen - place, first[1] if first and not place else None
+        if not place:
+            first = order
+
+
 def order_arrivals(lines: DataFrame, late_lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """The orders of both deliveries with ``ARRIVAL_SCHEMA``, those of ``lines`` known from the start.
 
@@ -81,7 +106,7 @@ def order_arrivals(lines: DataFrame, late_lines: DataFrame, receipts: DataFrame)
 
 def order_events(arrivals: DataFrame) -> DataFrame:
     """One event per arriving order of a stream with ``ARRIVAL_SCHEMA``."""
-    return arrivals.groupBy("customer_id").transformWithStateInPandas(
+    return arrivals.groupBy("customer_id").transformWithState(
         statefulProcessor=OrderHistory(), outputStructType=EVENT_SCHEMA, outputMode="Append", timeMode="None"
     )
 

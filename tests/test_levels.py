@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
@@ -80,6 +81,16 @@ def test_order_events_over_several_batches_and_restarts(spark, tmp_path):
     assert late_orders.follow_order_events(spark, *places).count() == 90
 
 
+def test_many_late_orders_of_one_customer_are_placed_quickly():
+    """Made-up orders: one customer has many, and each arrival comes before all known ones."""
+    known = [(i, str(i)) for i in range(400_000, 800_000)]
+    arrived = [(i, str(i)) for i in reversed(range(400_000))]
+    start = time.process_time()
+    placed = list(late_orders.place_arrivals(known, arrived))
+    assert time.process_time() - start < 20
+    assert placed == [(1, 400_000 + i, str(400_000 - i)) for i in range(400_000)]
+
+
 def test_order_events_of_a_data_folder(spark, data_root):
     folder = os.path.join(data_root, "odd")
     arrivals = late_orders.order_arrivals(
