@@ -193,22 +193,39 @@ def distinct_per_key(rows: DataFrame, key: str | list[str], value: str, name: st
     )
 
 
+def with_distinct_counts(totals: DataFrame, sold: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``completed_orders`` and ``known_customers`` of the ``sold`` rows to totals per ``keys``.
+
+    Each count de-duplicates its own narrow pairs, so no task holds the other measures of
+    every order. NULL keys match one another.
+    """
+    for value, name in (("invoice", "completed_orders"), ("customer_id", "known_customers")):
+        counts = distinct_per_key(sold, keys, value, name).withColumnsRenamed({k: f"_{k}" for k in keys})
+        same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        totals = totals.join(counts, same_key, "left").drop(*[f"_{k}" for k in keys])
+    return totals.fillna(0, ["completed_orders", "known_customers"])
+
+
 def product_grain(lines: DataFrame) -> DataFrame:
-    """Lines reduced to one row per ``(stock_code, invoice, customer_id, description)``.
+    """The measures of every line behind the product report, still one row per line.
 
-    Every product measure follows from this grain: sums add up, exact distinct counts take
-    the rows with a sale, and the latest description is that of the row seen last.
+    A document rarely names a product twice, so grouping here would move and hold nearly all
+    lines without making them fewer. Rows of several deliveries add up like the lines.
     """
     sale, cancel = is_sale(), is_cancellation()
-    return lines.groupBy("stock_code", "invoice", "customer_id", "description").agg(
-        F.count_if(sale).alias("p_sale_rows"),
-        F.count_if(sale | cancel).alias("p_kept_rows"),
-        F.sum(F.when(sale, F.col("quantity").cast("long"))).alias("p_sale_quantity"),
-        F.sum(F.when(sale, exact_amount(F.col("line_amount")))).alias("p_sale_value"),
-        F.sum(F.when(cancel, abs_quantity())).alias("p_cancel_abs_quantity"),
-        F.sum(F.when(cancel, exact_amount(abs_amount()))).alias("p_cancel_abs_value"),
-        F.sum(exact_amount(F.col("line_amount"))).alias("p_net_value"),
-        F.max("invoice_timestamp").alias("p_last_seen"),
+    return lines.select(
+        "stock_code",
+        "invoice",
+        "customer_id",
+        "description",
+        F.when(sale, 1).otherwise(0).cast("long").alias("p_sale_rows"),
+        F.when(sale | cancel, 1).otherwise(0).cast("long").alias("p_kept_rows"),
+        F.when(sale, F.col("quantity").cast("long")).alias("p_sale_quantity"),
+        F.when(sale, exact_amount(F.col("line_amount"))).alias("p_sale_value"),
+        F.when(cancel, abs_quantity()).alias("p_cancel_abs_quantity"),
+        F.when(cancel, exact_amount(abs_amount())).alias("p_cancel_abs_value"),
+        exact_amount(F.col("line_amount")).alias("p_net_value"),
+        F.col("invoice_timestamp").alias("p_last_seen"),
     )
 
 
@@ -229,21 +246,32 @@ def products_from_grain(grain: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(col), F.lit(0)).cast("long")
 
     latest = F.max(F.when(F.col("description").isNotNull(), F.struct("p_last_seen", "description")))
-    return (
+    totals = (
         grain.groupBy("stock_code")
         .agg(
             F.coalesce(latest["description"], F.lit(MISSING_DESCRIPTION)).alias("description"),
             total("p_sale_quantity").alias("quantity_sold"),
             money_total(F.col("p_sale_value")).alias("gross_sales"),
-            distinct_when(_has("p_sale_rows"), "invoice").alias("completed_orders"),
-            distinct_when(_has("p_sale_rows"), "customer_id").alias("known_customers"),
             total("p_cancel_abs_quantity").alias("cancelled_quantity"),
             money_total(F.col("p_cancel_abs_value")).alias("cancellation_value"),
             money_total(F.col("p_net_value")).alias("net_recorded_value"),
             F.sum("p_kept_rows").alias("p_kept_rows"),
         )
         .where(_has("p_kept_rows"))
-        .drop("p_kept_rows")
+    )
+    return (
+        with_distinct_counts(totals, grain.where(_has("p_sale_rows")), ["stock_code"])
+        .select(
+            "stock_code",
+            "description",
+            "quantity_sold",
+            "gross_sales",
+            "completed_orders",
+            "known_customers",
+            "cancelled_quantity",
+            "cancellation_value",
+            "net_recorded_value",
+        )
         .orderBy(F.desc("gross_sales"), F.asc("stock_code"))
     )
 

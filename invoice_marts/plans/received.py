@@ -1,6 +1,6 @@
 """Partial results of every delivery received so far, from which all reports follow.
 
-Each delivery is reduced once to the two grains behind the reports (documents and products)
+Each delivery is brought once to the two grains behind the reports (documents and products)
 and written as ordinary Parquet to a folder of its own::
 
     <root>/delivery=<id>/attempt=<id>/documents
