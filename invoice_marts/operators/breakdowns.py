@@ -25,6 +25,7 @@ from invoice_marts.operators.reports import (
     grain_measures,
     invoice_grain,
     monthly_measures,
+    with_distinct_counts,
 )
 from invoice_marts.operators.ranking import top_n
 
@@ -189,13 +190,9 @@ def product_country_sales(lines: DataFrame) -> DataFrame:
     One row per ``(stock_code, country)`` with at least one sale line, for assortment
     decisions per market.
     """
-    return (
-        lines.where(is_sale())
-        .groupBy("stock_code", "country")
-        .agg(
-            F.sum(F.col("quantity").cast("long")).alias("quantity_sold"),
-            money(F.col("line_amount")).alias("gross_sales"),
-            F.count_distinct("invoice").cast("long").alias("completed_orders"),
-            F.count_distinct("customer_id").cast("long").alias("known_customers"),
-        )
+    sold, keys = lines.where(is_sale()), ["stock_code", "country"]
+    totals = sold.groupBy(*keys).agg(
+        F.sum(F.col("quantity").cast("long")).alias("quantity_sold"),
+        money(F.col("line_amount")).alias("gross_sales"),
     )
+    return with_distinct_counts(totals, sold, keys)
