@@ -16,6 +16,8 @@ from invoice_marts.operators.reports import invoice_grain
 
 _SOURCE = "_delivery"
 LOADED, LATE = 0, 1
+# At most this many invoices of a later delivery are broadcast to the tasks.
+MAX_BROADCAST_INVOICES = 100_000
 
 
 def tagged_union(loaded: DataFrame, late: DataFrame) -> DataFrame:
@@ -29,13 +31,15 @@ def late_batch_overlap(loaded: DataFrame, late: DataFrame) -> DataFrame:
     """Distinct lines present in both deliveries, with their occurrence counts in each.
 
     A line can only repeat a late line if it carries the same invoice, so the loaded lines
-    are first narrowed to the invoices of the later delivery with a semi join (broadcast
-    when the late invoices are few, and pruned early by Spark's runtime filters), instead
-    of shuffling every loaded line. One aggregation over the tagged candidates then groups
+    are first narrowed to the invoices of the later delivery with a semi join. The late
+    invoices are broadcast when they are few and otherwise hashed in parts, so the loaded
+    lines are never sorted. One aggregation over the tagged candidates then groups
     identical lines (NULL equal to NULL) and counts them per delivery, so no join on ten
     nullable columns is needed.
     """
     late_invoices = late.select("invoice").distinct()
+    few = late_invoices.limit(MAX_BROADCAST_INVOICES + 1).count() <= MAX_BROADCAST_INVOICES
+    late_invoices = late_invoices.hint("broadcast" if few else "shuffle_hash")
     candidates = loaded.join(late_invoices, on="invoice", how="left_semi")
     from_late = F.col(_SOURCE) == LATE
     return (
