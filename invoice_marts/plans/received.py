@@ -1,7 +1,7 @@
 """Partial results of every delivery received so far, from which all reports follow.
 
-Each delivery is brought once to the two grains behind the reports (documents and products)
-and written as ordinary Parquet to a folder of its own::
+Each delivery is brought once to the grains behind the reports asked for (documents, and products
+for the product report) and written as ordinary Parquet to a folder of its own::
 
     <root>/delivery=<id>/attempt=<id>/documents
     <root>/delivery=<id>/attempt=<id>/products
@@ -18,6 +18,7 @@ ignored and can be added again; one that is added twice, even at the same time,
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,21 @@ from invoice_marts.operators.orders import number_orders, order_rollup_from_grai
 from invoice_marts.plans.catalog import ReportModels
 
 _GRAINS = {"documents": reports.document_grain, "products": reports.product_grain}
-#: Written last: a delivery is complete when this grain is.
-_LAST = "products"
+#: All grains, as the whole report set needs them.
+GRAINS = tuple(_GRAINS)
 
 
 class ReceivedDeliveries:
-    """The deliveries kept under one folder; an empty or missing folder holds none."""
+    """The deliveries kept under one folder; an empty or missing folder holds none.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Only the ``grains`` named are kept, in this order: a delivery is complete when its last one
+    is. Monthly sales, the quality profile and the orders need nothing but ``documents``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grains: Sequence[str] = GRAINS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.grains = tuple(grains)
 
     def add(self, lines: DataFrame, delivery: str) -> bool:
         """Add the curated ``lines`` of one delivery; False if it is already there."""
@@ -45,8 +51,8 @@ class ReceivedDeliveries:
         if name in self._complete():
             return False
         attempt = f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
-        for grain, reduce in _GRAINS.items():
-            reduce(lines).write.parquet(f"{attempt}/{grain}")
+        for grain in self.grains:
+            _GRAINS[grain](lines).write.parquet(f"{attempt}/{grain}")
         return True
 
     def grain(self, name: str) -> DataFrame:
@@ -73,7 +79,7 @@ class ReceivedDeliveries:
     def _complete(self) -> dict[str, str]:
         """The first complete attempt of each delivery, listed through Spark's file system."""
         context = self.spark.sparkContext
-        pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/delivery=*/attempt=*/{_LAST}/_SUCCESS")
+        pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/delivery=*/attempt=*/{self.grains[-1]}/_SUCCESS")
         found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
         attempts = [status.getPath().getParent().getParent() for status in found or []]
         first: dict[str, str] = {}

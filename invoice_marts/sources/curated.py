@@ -155,6 +155,12 @@ def curated_scan(
     return _validated_scan(spark, names, allow_nullable)[0].select(*CONTRACT_COLUMNS)
 
 
+def curated_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The curated lines of exactly these files, each validated like those of :func:`curated_scan`."""
+    frame = spark.read.schema(CURATED_SCHEMA).option("recursiveFileLookup", "true").parquet(*map(literal_path, files))
+    return _validated([frame], allow_nullable=False)[0].select(*CONTRACT_COLUMNS)
+
+
 def key_prefix_scan(spark: SparkSession, prefix: str) -> DataFrame:
     """The curated lines of every Parquet object whose key starts with the text ``prefix``.
 

@@ -1,7 +1,7 @@
 """Keeping reports current while curated files keep arriving.
 
-Each job is a Structured Streaming query over one or more Parquet file sources. Every
-micro-batch is kept as one received delivery, named after the batch (see
+Each job is a Structured Streaming query over the names of arriving Parquet files. The lines of
+every micro-batch of files are kept as one received delivery, named after the batch (see
 :mod:`invoice_marts.plans.received`): a batch replayed after a restart is recognised, so
 nothing is lost or counted twice. Late rows need no watermark, however old they are.
 
@@ -13,57 +13,50 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from invoice_marts.contract import CONTRACT_COLUMNS, CURATED_SCHEMA
 from invoice_marts.plans.publish import current_reports, publish_reports
-from invoice_marts.plans.received import ReceivedDeliveries
+from invoice_marts.plans.received import GRAINS, ReceivedDeliveries
 from invoice_marts.plans.reconcile import reconciliation_checks
-from invoice_marts.sources.curated import validate_footers
+from invoice_marts.sources.curated import curated_files
 from invoice_marts.sources.footers import (
     contract_fields_from_table,
     footer_differences,
-    read_footers,
 )
 from invoice_marts.sources.listing import is_curated_input
 from invoice_marts.session import local_path
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
-    """A streaming read of Parquet files: a folder, or one file given by its path."""
-    reader = spark.readStream.schema(schema)
+#: The columns of Spark's binary-file source, which reads no content unless asked for it.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def file_stream(spark: SparkSession, source: str, schema: T.StructType | str, kind: str = "parquet") -> DataFrame:
+    """A streaming read of files: a folder, or one file given by its path."""
+    reader = spark.readStream.format(kind).schema(schema)
     local = local_path(source)
     if local is not None and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
+        return reader.option("pathGlobFilter", os.path.basename(local)).load(
             os.path.dirname(local)
         )
-    return reader.parquet(source)
+    return reader.load(source)
 
 
-def curated_stream(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
-    """Curated lines from several sources as one stream, with each row's file path.
+def arriving_files(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
+    """The ``path`` of every file that arrives in one of several sources, as one stream.
 
     A batch takes all files that have arrived by then, however many. The cost of a batch and of
     what follows it thus depends on how often the stream runs, not on how the lines are cut
-    into files.
+    into files. Lines are read from the files named, so each use reads only its own columns.
     """
-    stream = None
-    for source in sources:
-        one = file_stream(spark, source, CURATED_SCHEMA)
-        one = one.select(*CONTRACT_COLUMNS, F.col("_metadata.file_path").alias("_file"))
-        stream = one if stream is None else stream.unionByName(one)
-    return stream
-
-
-def _validate_batch_files(batch: DataFrame) -> DataFrame:
-    """Check the footers of the files a micro-batch came from; return the batch lines."""
-    files = batch.select(F.col("_file").alias("path")).distinct()
-    validate_footers(read_footers(files))
-    return batch.drop("_file")
+    return reduce(
+        DataFrame.unionByName,
+        [file_stream(spark, source, FILE_SCHEMA, "binaryFile").select("path") for source in sources],
+    )
 
 
 def run_until_caught_up(
@@ -86,16 +79,18 @@ def _receive(
     sources: Sequence[str],
     root: str,
     checkpoint: str,
+    grains: Sequence[str] = ("documents",),
     then: Callable[[ReceivedDeliveries], object] = lambda received: None,
 ) -> ReceivedDeliveries:
     """Keep every arriving batch as a delivery, and do something ``then``, also when resuming."""
-    received = ReceivedDeliveries(spark, root)
+    received = ReceivedDeliveries(spark, root, grains)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received.add(_validate_batch_files(batch), f"batch-{batch_id}")
+        files = sorted(row["path"] for row in batch.collect())
+        received.add(curated_files(spark, files), f"batch-{batch_id}")
         then(received)
 
-    run_until_caught_up(curated_stream(spark, sources), checkpoint, handle)
+    run_until_caught_up(arriving_files(spark, sources), checkpoint, handle)
     return received
 
 
@@ -126,7 +121,9 @@ def automatic_refresh(
     and the stream stops; started again, it resumes with the same files. Returns the eleven
     reconciliation rules over the reports as published.
     """
-    _receive(spark, sources, root, checkpoint, lambda received: publish_reports(spark, received.models(), published))
+    _receive(
+        spark, sources, root, checkpoint, GRAINS, lambda received: publish_reports(spark, received.models(), published)
+    )
     return reconciliation_checks(current_reports(spark, published)).drop("check_name")
 
 
