@@ -245,9 +245,14 @@ def products_from_grain(grain: DataFrame) -> DataFrame:
     def total(col: str) -> Column:
         return F.coalesce(F.sum(col), F.lit(0)).cast("long")
 
+    # A code has few descriptions. Each is a key first, as a greatest text would have all lines sorted.
+    sums = [c for c in grain.columns if c.startswith("p_") and c != "p_last_seen"]
+    described = grain.groupBy("stock_code", "description").agg(
+        F.max("p_last_seen").alias("p_last_seen"), *[F.sum(c).alias(c) for c in sums]
+    )
     latest = F.max(F.when(F.col("description").isNotNull(), F.struct("p_last_seen", "description")))
     totals = (
-        grain.groupBy("stock_code")
+        described.groupBy("stock_code")
         .agg(
             F.coalesce(latest["description"], F.lit(MISSING_DESCRIPTION)).alias("description"),
             total("p_sale_quantity").alias("quantity_sold"),
