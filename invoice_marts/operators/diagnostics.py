@@ -21,16 +21,21 @@ from invoice_marts.functions import (
     row_class,
     exact_amount,
 )
+from invoice_marts.session import saved
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines identical in all ten columns (NULL equal to NULL) that occur more than once.
 
-    Grouping treats NULLs as equal and compares text exactly; partial aggregation before
-    the shuffle collapses repeats of one line on each task.
+    Few lines repeat, so they are found by their hashes first, of which a task holds many more
+    than lines. Lines whose hash occurs again are then grouped by all columns, which treats
+    NULLs as equal and compares text exactly.
     """
+    hashed = lines.withColumn("_hash", F.xxhash64(*CONTRACT_COLUMNS))
+    again = saved(hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash"))
     return (
-        lines.groupBy(*CONTRACT_COLUMNS)
+        hashed.join(again, "_hash", "left_semi")
+        .groupBy(*CONTRACT_COLUMNS)
         .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
         .where(F.col("occurrences") >= 2)
     )
