@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from invoice_marts.functions import (
     money_total,
     month_start,
 )
+from invoice_marts.session import saved
 
 LEVEL_COLUMNS = ("transaction_month", "country", "stock_code")
 
@@ -21,62 +26,75 @@ def sales_at_every_level(lines: DataFrame) -> DataFrame:
     """Sales measures for every combination of month, market and product, and all totals.
 
     There is one row per level and combination with a line; columns outside its level are
-    NULL. Distinct counts are exact at every level, so they can't be added up from finer
-    levels. Instead, lines are first reduced to one row per month, market, product, document
-    and customer. Its sums are rolled up with grouping sets. Each document and customer is
-    kept once per level and combination, on every task first, and then counted as a row.
+    NULL. Sums are taken per month, market and product and then added up. Distinct counts are
+    exact at every level and can't be added up in general. But a document nearly always has a
+    single month and market, and a customer a single market, so its counts do add up over
+    those columns (see :func:`_counts`).
     """
     sale, cancel = is_sale(), is_cancellation()
-    grain = lines.groupBy(month_start().alias("transaction_month"), "country", "stock_code", "invoice", "customer_id").agg(
-        F.sum(F.when(sale, exact_amount(F.col("line_amount")))).alias("sale_value"),
-        F.sum(F.when(cancel, exact_amount(abs_amount()))).alias("cancel_value"),
-        F.sum(exact_amount(F.col("line_amount"))).alias("net_value"),
-        F.max(sale).alias("sold"),
-        F.max(cancel).alias("cancelled"),
-    )
-    # What a row stands for: its sums, or one document or customer to be counted.
-    parts = grain.select(
-        *LEVEL_COLUMNS,
-        F.inline(
-            F.array_compact(
-                F.array(
-                    _part("sums", None, "sale_value", "cancel_value", "net_value"),
-                    F.when(F.col("sold"), _part("order", "invoice")),
-                    F.when(F.col("cancelled"), _part("cancellation", "invoice")),
-                    F.when(F.col("sold") & F.col("customer_id").isNotNull(), _part("customer", "customer_id")),
-                )
-            )
-        ),
-    )
-    levels = [[F.col(c) for i, c in enumerate(LEVEL_COLUMNS) if chosen >> i & 1] for chosen in range(8)]
-    with_kind = [[*level, F.col("kind"), F.col("counted")] for level in levels]
-    once = parts.groupingSets(with_kind, *LEVEL_COLUMNS, "kind", "counted").agg(
-        F.grouping_id().alias("level"),
-        *[F.sum(c).alias(c) for c in ("sale_value", "cancel_value", "net_value")],
+    dated = lines.withColumn("transaction_month", month_start())
+    sums = dated.groupBy(*LEVEL_COLUMNS).agg(
+        F.sum(F.when(sale, exact_amount(F.col("line_amount")))).alias("gross_sales"),
+        F.sum(F.when(cancel, exact_amount(abs_amount()))).alias("cancellation_value"),
+        F.sum(exact_amount(F.col("line_amount"))).alias("net_recorded_value"),
     )
-    kind = F.col("kind")
+    parts = [
+        _with_totals(sums, LEVEL_COLUMNS),
+        *_counts(dated.where(sale), "invoice", ["transaction_month", "country"], "completed_orders"),
+        *_counts(dated.where(cancel), "invoice", ["transaction_month", "country"], "cancellation_documents"),
+        *_counts(dated.where(sale), "customer_id", ["country"], "known_customers"),
+    ]
+    values = ("gross_sales", "cancellation_value", "net_recorded_value")
+    counts = ("completed_orders", "cancellation_documents", "known_customers")
     return (
-        once.groupBy("level", *LEVEL_COLUMNS)
+        reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
+        .groupBy("level", *LEVEL_COLUMNS)
         .agg(
-            money_total(F.col("sale_value")).alias("gross_sales"),
-            money_total(F.col("cancel_value")).alias("cancellation_value"),
-            money_total(F.col("net_value")).alias("net_recorded_value"),
-            F.count_if(kind == "order").alias("completed_orders"),
-            F.count_if(kind == "cancellation").alias("cancellation_documents"),
-            F.count_if(kind == "customer").alias("known_customers"),
+            *[money_total(F.col(c)).alias(c) for c in values],
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
         )
         .drop("level")
     )
 
 
-def _part(kind: str, counted: str | None, *sums: str):
-    names = ("sale_value", "cancel_value", "net_value")
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        (F.col(counted) if counted else F.lit(None).cast("string")).alias("counted"),
-        *[(F.col(n) if n in sums else F.lit(None).cast("decimal(38,3)")).cast("decimal(38,3)").alias(n) for n in names],
+def _with_totals(rows: DataFrame, over: Sequence[str]) -> DataFrame:
+    """Every row as it is and once for each level without some of the columns ``over``.
+
+    ``level`` has a bit for each column that is part of a row's level; at first, all are.
+    """
+    bits = {c: 1 << i for i, c in enumerate(LEVEL_COLUMNS)}
+    level = F.col("level") if "level" in rows.columns else F.lit(sum(bits.values()))
+    levels = [
+        F.struct(
+            (level - sum(bits[c] for c in left_out)).alias("level"),
+            *[F.when(F.lit(c not in left_out), F.col(c)).alias(c) for c in LEVEL_COLUMNS],
+        )
+        for n in range(len(over) + 1)
+        for left_out in combinations(over, n)
+    ]
+    others = [c for c in rows.columns if c not in ("level", *LEVEL_COLUMNS)]
+    return rows.select(F.explode(F.array(*levels)).alias("to"), *others).select("to.*", *others)
+
+
+def _counts(lines: DataFrame, counted: str, fixed: list[str], name: str) -> list[DataFrame]:
+    """Exact distinct numbers of ``counted`` for every level, to be added up per level.
+
+    Something that has only one value in each of the ``fixed`` columns is counted once per
+    level with all of these; such counts add up over them. What has several values there is
+    counted at every level by itself.
+    """
+    seen = lines.where(F.col(counted).isNotNull()).select(*LEVEL_COLUMNS, counted)
+    several = saved(
+        seen.select(counted, *fixed).distinct().groupBy(counted).agg(F.count("*").alias("n")).where("n > 1").select(counted)
     )
 
+    def numbers(rows: DataFrame, fixed: list[str]) -> DataFrame:
+        free = [c for c in LEVEL_COLUMNS if c not in fixed]
+        once = _with_totals(rows, free).distinct()
+        return _with_totals(once.groupBy("level", *LEVEL_COLUMNS).agg(F.count("*").alias(name)), fixed)
+
+    return [numbers(seen.join(several, counted, "left_anti"), fixed), numbers(seen.join(several, counted, "left_semi"), [])]
+
 
 def monthly_customer_sketches(lines: DataFrame) -> DataFrame:
     """One small summary of the known buyers per market and month: ``country``, ``month``, ``buyers``.

@@ -29,6 +29,37 @@ def test_levels_equal_the_reports_they_contain(shop):
     assert levels.sales_at_every_level(shop.limit(0)).isEmpty()
 
 
+def test_levels_equal_plain_counting_also_across_months_and_markets(lines_of):
+    """Made-up lines: some documents span months and markets, some customers several markets."""
+    pick = random.Random(7)
+    rows = []
+    for n in range(300):
+        invoice, customer = pick.randrange(60), pick.choice(["ann", "bo", "cy", "di", None])
+        month = pick.choice([1, 2]) if invoice < 8 else invoice % 2 + 1
+        country = pick.choice(["Peru", "Chile"]) if invoice < 5 or customer == "ann" else "Peru"
+        prefix, quantity = pick.choice([("", 1), ("", 2), ("", 0), ("C", -1)])
+        rows.append(line(f"{prefix}{invoice}", pick.choice("TMP"), None, quantity, f"2023-0{month}-05 10:00:00", "2", customer, country))
+    found = lines_of(rows)
+    want = {}
+    for r in found.collect():
+        sold = not r.is_cancelled and r.quantity > 0
+        cell = (r.invoice_timestamp.date().replace(day=1), r.country, r.stock_code)
+        for kept in range(8):
+            level = tuple(v if kept >> i & 1 else None for i, v in enumerate(cell))
+            sums, orders_, cancelled, customers = want.setdefault(level, ([0, 0, 0], set(), set(), set()))
+            sums[0] += r.line_amount if sold else 0
+            sums[1] += abs(r.line_amount) if r.is_cancelled else 0
+            sums[2] += r.line_amount
+            (cancelled if r.is_cancelled else orders_ if sold else set()).add(r.invoice)
+            (customers if sold and r.customer_id else set()).add(r.customer_id)
+    got = levels.sales_at_every_level(found)
+    rows = [tuple(r) for r in got.collect()]
+    assert {r[:3]: r[3:] for r in rows} == {k: (*v[0], *map(len, v[1:])) for k, v in want.items()}
+    assert len(rows) == len(want)
+    # Sums are added up from the finest level, not taken from the lines once per level.
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_shared_customers_within_five_percent(lines_of):
     """Made-up buyers: enough for the summaries to estimate instead of counting."""
     pick = random.Random(1)
