@@ -31,19 +31,29 @@ from invoice_marts.plans.catalog import ReportModels
 _GRAINS = {"documents": reports.document_grain, "products": reports.product_grain}
 #: All grains, as the whole report set needs them.
 GRAINS = tuple(_GRAINS)
+#: The columns of ``documents`` that a single report needs.
+MONTHLY_COLUMNS = (
+    "transaction_month", "invoice", "customer_id",
+    "g_sale_rows", "g_cancel_rows", "g_sale_value", "g_cancel_abs_value", "g_net_value",
+)
+ORDER_COLUMNS = ("customer_id", "invoice", "g_sale_rows", "g_first_sale_ts", "g_sale_value")
 
 
 class ReceivedDeliveries:
     """The deliveries kept under one folder; an empty or missing folder holds none.
 
     Only the ``grains`` named are kept, in this order: a delivery is complete when its last one
-    is. Monthly sales, the quality profile and the orders need nothing but ``documents``.
+    is. Monthly sales, the quality profile and the orders need nothing but ``documents``, and of
+    these only some ``columns``. Measures that are left out are not computed either.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grains: Sequence[str] = GRAINS):
+    def __init__(
+        self, spark: SparkSession, root: str, grains: Sequence[str] = GRAINS, columns: Sequence[str] | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.grains = tuple(grains)
+        self.columns = columns
 
     def add(self, lines: DataFrame, delivery: str) -> bool:
         """Add the curated ``lines`` of one delivery; False if it is already there."""
@@ -52,12 +62,12 @@ class ReceivedDeliveries:
             return False
         attempt = f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
         for grain in self.grains:
-            _GRAINS[grain](lines).write.parquet(f"{attempt}/{grain}")
+            self._of(grain, lines).write.parquet(f"{attempt}/{grain}")
         return True
 
     def grain(self, name: str) -> DataFrame:
         """The rows of one grain over all complete deliveries."""
-        schema = _GRAINS[name](self.spark.createDataFrame([], CURATED_SCHEMA)).schema
+        schema = self._of(name, self.spark.createDataFrame([], CURATED_SCHEMA)).schema
         folders = [f"{attempt}/{name}" for attempt in self._complete().values()]
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -76,6 +86,10 @@ class ReceivedDeliveries:
     def customer_orders(self) -> DataFrame:
         return number_orders(order_rollup_from_grain(self.grain("documents")))
 
+    def _of(self, name: str, lines: DataFrame) -> DataFrame:
+        rows = _GRAINS[name](lines)
+        return rows.select(*self.columns) if self.columns and name == "documents" else rows
+
     def _complete(self) -> dict[str, str]:
         """The first complete attempt of each delivery, listed through Spark's file system."""
         context = self.spark.sparkContext

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from invoice_marts.plans.publish import current_reports, publish_reports
-from invoice_marts.plans.received import GRAINS, ReceivedDeliveries
+from invoice_marts.plans.received import GRAINS, MONTHLY_COLUMNS, ORDER_COLUMNS, ReceivedDeliveries
 from invoice_marts.plans.reconcile import reconciliation_checks
 from invoice_marts.sources.curated import curated_files
 from invoice_marts.sources.footers import (
@@ -81,9 +81,10 @@ def _receive(
     checkpoint: str,
     grains: Sequence[str] = ("documents",),
     then: Callable[[ReceivedDeliveries], object] = lambda received: None,
+    columns: Sequence[str] | None = None,
 ) -> ReceivedDeliveries:
     """Keep every arriving batch as a delivery, and do something ``then``, also when resuming."""
-    received = ReceivedDeliveries(spark, root, grains)
+    received = ReceivedDeliveries(spark, root, grains, columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = sorted(row["path"] for row in batch.collect())
@@ -96,12 +97,12 @@ def _receive(
 
 def streaming_monthly_sales(spark: SparkSession, sources: Sequence[str], root: str, checkpoint: str) -> DataFrame:
     """Monthly sales over everything that has arrived."""
-    return _receive(spark, sources, root, checkpoint).monthly_sales()
+    return _receive(spark, sources, root, checkpoint, columns=MONTHLY_COLUMNS).monthly_sales()
 
 
 def streaming_customer_orders(spark: SparkSession, sources: Sequence[str], root: str, checkpoint: str) -> DataFrame:
     """Numbered customer orders over everything that has arrived."""
-    return _receive(spark, sources, root, checkpoint).customer_orders()
+    return _receive(spark, sources, root, checkpoint, columns=ORDER_COLUMNS).customer_orders()
 
 
 def streaming_data_quality_summary(
