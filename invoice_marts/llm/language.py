@@ -214,9 +214,10 @@ def identify(docs: DataFrame, model: Model, carry: str | None = None) -> DataFra
 
     Whole texts are labelled. ``lang_pred`` is ``und`` with score 0 where the text is null or
     has no letter, or where the model knows no language. Only ``doc_id`` and ``text`` are read,
-    and the column named by ``carry``, which comes back as ``carried``.
+    and the column named by ``carry``, which comes back as ``carried`` after the ``text``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    taken = ["text", "carried"] if carry else []
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -234,13 +235,15 @@ def identify(docs: DataFrame, model: Model, carry: str | None = None) -> DataFra
             best = shares.argmax(axis=1)
             sure = np.where(total > 0, shares.max(axis=1) / np.maximum(total, 1), 0.0)
             names = [model.languages[b] if s > 0 else UNKNOWN for b, s in zip(best, sure, strict=True)]
-            carried = [x for x in batch.schema.names if x == "carried"]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.clip(sure, 0, 1))]
-                + [batch.column(x) for x in carried],
-                names=["doc_id", "lang_pred", "score", *carried],
+                + [batch.column(x) for x in taken],
+                names=["doc_id", "lang_pred", "score", *taken],
             )
 
     return words.keyed_texts(docs, carry).drop("text_key").mapInArrow(
-        emit, "doc_id long, lang_pred string, score double" + words.carried_type(docs, carry)
+        emit,
+        "doc_id long, lang_pred string, score double"
+        + (", text string" if carry else "")
+        + words.carried_type(docs, carry),
     )

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Pieces remembered per worker process before the memory is emptied (about 100 bytes each).
 REMEMBERED = 600_000
+#: New pieces encoded at a time, since encoding needs far more memory than its result.
+TOGETHER = 20_000
 
 
 class Remembered:
@@ -35,11 +37,12 @@ class Remembered:
         if len(self.known) > self.limit:
             self.known.clear()
         new = [x for x in distinct if x not in self.known]
-        if new:
-            values, counts = self.encode(new)
+        for at in range(0, len(new), TOGETHER):
+            some = new[at:at + TOGETHER]
+            values, counts = self.encode(some)
             data = np.ascontiguousarray(values, self.kind).tobytes()
             ends = (np.cumsum(counts) * self.kind.itemsize).tolist()
-            for piece, a, b in zip(new, [0, *ends], ends, strict=False):
+            for piece, a, b in zip(some, [0, *ends], ends, strict=False):
                 self.known[piece] = data[a:b]
         parts = [self.known[x] for x in distinct]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // self.kind.itemsize
